@@ -10,12 +10,14 @@ checkpoints put them in a fresh run folder inside the shared folder named by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlake import session
 from adlake.operators import approx, audits, quality, restatements, rollups, star, timeseries
 from adlake.operators.staging import stage, unified_from_raw
 from adlake.plans import marts
-from adlake.sources.feeds import FACEBOOK, GOOGLE, TIKTOK, read_feed, read_feeds
+from adlake.sources import csv_lines
+from adlake.sources.feeds import FACEBOOK, FEEDS, GOOGLE, TIKTOK, read_feed, read_feeds, read_table
 from adlake.sources.sinks import export_csv, write_table
 
 # ---------------------------------------------------------------- inputs
@@ -276,3 +278,71 @@ def export_marts_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     out = session.run_dir(spark, "exports")
     return export_csv(spark, {n: layers[n] for n in marts.MART_NAMES}, out)
 
+
+
+# ---------------------------------------------------------------- CSV uploads
+
+
+def _land(spark: SparkSession, base_dir: str, spec, run: str | None = None) -> DataFrame:
+    lines = read_table(spark, base_dir, "feed_lines")
+    path = f"{run or session.run_dir(spark, 'landing')}/{spec.table}"
+    write_table(csv_lines.land_feed_csv(lines, spec), path)
+    return spark.read.parquet(path)
+
+
+def land_facebook_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strictly loads facebook uploads into the facebook landing table."""
+    return _land(spark, base_dir, FACEBOOK)
+
+
+def land_google_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strictly loads google uploads into the google landing table."""
+    return _land(spark, base_dir, GOOGLE)
+
+
+def land_tiktok_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strictly loads tiktok uploads into the tiktok landing table."""
+    return _land(spark, base_dir, TIKTOK)
+
+
+def feed_file_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return csv_lines.feed_file_load_report(read_table(spark, base_dir, "feed_lines"))
+
+
+def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes bad lines to a quarantine table, lands the good files, returns the quarantine."""
+    run = session.run_dir(spark, "quarantine")
+    lines = read_table(spark, base_dir, "feed_lines")
+    write_table(csv_lines.quarantine_bad_lines(lines), f"{run}/quarantine")
+    for spec in FEEDS:
+        write_table(csv_lines.land_feed_csv(lines, spec), f"{run}/{spec.table}")
+    return spark.read.parquet(f"{run}/quarantine")
+
+
+def reconcile_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return csv_lines.reconcile_load_counts(
+        read_table(spark, base_dir, "feed_manifest"), read_table(spark, base_dir, "feed_lines")
+    )
+
+
+def load_csv_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loads every feed's uploads with inferred column types (date pinned).
+
+    Each feed's types are inferred by one aggregation over its lines; the typed
+    rows are written per feed, and the result lists every column's inferred
+    type with the number of rows loaded.
+    """
+    run = session.run_dir(spark, "inferred")
+    lines = read_table(spark, base_dir, "feed_lines")
+    reports = []
+    for spec in FEEDS:
+        inferred = csv_lines.infer_column_types(lines, spec)
+        types = {r["column_name"]: r["inferred_type"] for r in inferred.collect()}
+        write_table(csv_lines.load_csv_inferred(lines, spec, types), f"{run}/{spec.table}")
+        loaded = spark.read.parquet(f"{run}/{spec.table}")
+        rows = loaded.select(F.count(F.lit(1)).cast("long").alias("rows_loaded"))
+        reports.append(inferred.crossJoin(rows))
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out.orderBy("platform", "position")
