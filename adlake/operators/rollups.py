@@ -147,23 +147,33 @@ def agg_platform(unified: DataFrame) -> DataFrame:
     )
 
 
-def agg_platform_day(unified: DataFrame) -> DataFrame:
-    """Daily KPIs per platform with the platform's share of that day's spend."""
-    measures = needed_measures(STANDARD_SUMS, DAILY_KPIS)
-    grouped = (
-        with_social(unified).where(F.col("ad_date").isNotNull()).groupBy("platform", "ad_date").agg(*unit_sums(measures))
-    )
+PLATFORM_DAY_MEASURES = tuple(needed_measures(STANDARD_SUMS, DAILY_KPIS))
+
+
+def platform_day_sums(unified: DataFrame) -> DataFrame:
+    """Unit sums per platform and non-NULL day (the state a stream keeps)."""
+    dated = with_social(unified).where(F.col("ad_date").isNotNull())
+    return dated.groupBy("platform", "ad_date").agg(*unit_sums(PLATFORM_DAY_MEASURES))
+
+
+def platform_day_from_sums(sums: DataFrame) -> DataFrame:
+    """agg_platform_day from per platform-day unit sums."""
     share = share_within("spend", ["ad_date"], "spend_pct_of_day")
     return finish(
-        grouped.withColumn("spend_pct_of_day", share),
+        sums.withColumn("spend_pct_of_day", share),
         [keys.platform_key().alias("platform_key"), keys.date_key("ad_date").alias("date_key"), "platform", "ad_date"],
         PLATFORM_OUT_SUMS,
         DAILY_KPIS,
-        measures,
+        PLATFORM_DAY_MEASURES,
         ["spend_pct_of_day"],
     )
 
 
+def agg_platform_day(unified: DataFrame) -> DataFrame:
+    """Daily KPIs per platform with the platform's share of that day's spend."""
+    return platform_day_from_sums(platform_day_sums(unified))
+
+
 CAMPAIGN_KPIS = DAILY_KPIS
 
 

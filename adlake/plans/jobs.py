@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake import session
-from adlake.operators import approx, audits, quality, restatements, rollups, star, timeseries
+from adlake.operators import approx, audits, budget, quality, restatements, rollups, star, timeseries
 from adlake.operators.staging import stage, unified_from_raw
-from adlake.plans import marts
+from adlake.plans import incremental, marts
 from adlake.sources import csv_lines
 from adlake.sources.feeds import FACEBOOK, FEEDS, GOOGLE, TIKTOK, read_feed, read_feeds, read_table
 from adlake.sources.sinks import export_csv, write_table
+from adlake.streaming import feeds as stream_feeds
+from adlake.streaming import jobs as streaming
 
 # ---------------------------------------------------------------- inputs
 
@@ -346,3 +348,57 @@ def load_csv_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
     for r in reports[1:]:
         out = out.unionByName(r)
     return out.orderBy("platform", "position")
+
+
+# ---------------------------------------------------------------- incremental and streaming
+
+
+def incremental_fact_upsert(spark: SparkSession, base_dir: str, period: str = "quarter") -> DataFrame:
+    """Replays the feeds in loaded_at periods, merging each into the stored fact."""
+    run = session.run_dir(spark, "incremental")
+    return incremental.incremental_fact_upsert(
+        spark, read_feeds(spark, base_dir), f"{run}/fct_ad_performance", f"{run}/progress", period
+    )
+
+
+def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = session.run_dir(spark, name)
+    return f"{run}/table", f"{run}/checkpoint"
+
+
+def stream_platform_day_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    table, ckpt = _stream_run(spark, "stream_platform_day")
+    return streaming.stream_platform_day_kpis(spark, stream_feeds.table_streams(spark, base_dir), table, ckpt)
+
+
+def stream_campaign_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    table, ckpt = _stream_run(spark, "stream_campaign_spend")
+    return streaming.stream_campaign_spend(spark, stream_feeds.table_streams(spark, base_dir), table, ckpt)
+
+
+def stream_check_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    table, ckpt = _stream_run(spark, "stream_check_counts")
+    return streaming.stream_check_counts(spark, stream_feeds.table_streams(spark, base_dir), table, ckpt)
+
+
+def stream_upsert_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    table, ckpt = _stream_run(spark, "stream_upsert")
+    return streaming.stream_upsert_restatements(spark, stream_feeds.table_streams(spark, base_dir), table, ckpt)
+
+
+def stream_land_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    root, ckpt = _stream_run(spark, "stream_land")
+    schema = read_table(spark, base_dir, "feed_lines").schema
+    lines = stream_feeds.lines_stream(spark, base_dir, "feed_lines.parquet", schema)
+    return streaming.stream_land_feed_files(spark, lines, root, ckpt)
+
+
+# ---------------------------------------------------------------- budget
+
+
+def spend_response_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return budget.spend_response_fit(unified(spark, base_dir))
+
+
+def budget_reallocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return budget.budget_reallocation(budget.spend_response_fit(unified(spark, base_dir)))

@@ -57,7 +57,7 @@ NULL_TOKENS_SQL = ", ".join(_sql_str(t) for t in NULL_TOKENS)
 
 def _value_sql(i: int) -> str:
     """SQL for field i's value: quotes removed and unescaped; unquoted NULL tokens are NULL."""
-    raw = f"__fields[{i}]"
+    raw = f"get(__fields, {i})"
     return (
         f"CASE WHEN startswith({raw}, '\"') THEN replace(substring({raw}, 2, length({raw}) - 2), '\"\"', '\"') "
         f"WHEN {raw} IN ({NULL_TOKENS_SQL}) THEN CAST(NULL AS STRING) ELSE {raw} END"
