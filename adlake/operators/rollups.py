@@ -178,14 +178,26 @@ CAMPAIGN_KPIS = DAILY_KPIS
 
 
 def campaign_rollup(unified: DataFrame, measures: Sequence[str], with_ad_groups: bool = False) -> DataFrame:
-    """Unit sums per (platform, campaign_id) with the greatest name and objective."""
+    """Unit sums per (platform, campaign_id) with the greatest name and objective.
+
+    Hash aggregation cannot keep a string maximum in its buffer, so the rows
+    are first summed per campaign and name (and ad group) with the name as a
+    grouping key; only that much smaller result is then reduced per campaign.
+    """
+    fine_keys = ["platform", "campaign_id", "campaign_name"] + (["ad_group_id"] if with_ad_groups else [])
+    fine = unified.groupBy(*fine_keys).agg(*unit_sums(measures))
     extra = [F.max("campaign_name").alias("campaign_name")]
     if with_ad_groups:
         extra.append(F.count_distinct("ad_group_id").cast("long").alias("ad_group_count"))
-    grouped = unified.groupBy("platform", "campaign_id").agg(*extra, *unit_sums(measures))
+    grouped = fine.groupBy("platform", "campaign_id").agg(*extra, *resum(measures))
     return grouped.withColumn("campaign_objective", campaign_objective("campaign_name"))
 
 
+def total_spend_units(unified: DataFrame) -> Column:
+    """All rows' spend in exact units, as a scalar subquery over the spend column."""
+    return unified.select(F.sum(money_units("spend")).alias("t")).scalar()
+
+
 def agg_campaign(unified: DataFrame) -> DataFrame:
     """Full-period KPIs per campaign with its share of total spend.
 
@@ -194,7 +206,7 @@ def agg_campaign(unified: DataFrame) -> DataFrame:
     """
     measures = needed_measures(STANDARD_SUMS, CAMPAIGN_KPIS)
     grouped = campaign_rollup(with_social(unified), measures, with_ad_groups=True)
-    share = share_of_total(grouped, "spend", "spend_pct_of_total")
+    share = safe_ratio("spend", total_spend_units(unified)).alias("spend_pct_of_total")
     return finish(
         grouped.withColumn("spend_pct_of_total", share),
         [
@@ -285,15 +297,20 @@ def kpi_by_category(unified: DataFrame) -> DataFrame:
 
 
 def kpi_by_ad_group(unified: DataFrame) -> DataFrame:
-    """Full-period KPIs per (platform, campaign_id, ad_group_id)."""
-    return kpi_rollup(
-        unified,
-        ["platform", "campaign_id", "ad_group_id"],
-        extra=[
-            F.max("ad_group_name").alias("ad_group_name"),
-            F.count_distinct("ad_date").cast("long").alias("days"),
-        ],
-    )
+    """Full-period KPIs per (platform, campaign_id, ad_group_id), NULLs grouped together.
+
+    Sums are taken per ad group and day first (hash aggregation), so the day
+    count is a plain count; the greatest name comes from the distinct names
+    and is attached by a null-safe join at ad-group grain.
+    """
+    keys_ = ["platform", "campaign_id", "ad_group_id"]
+    measures = needed_measures(CORE_SUMS, CORE_KPIS)
+    per_day = unified.groupBy(*keys_, "ad_date").agg(*unit_sums(measures))
+    per_group = per_day.groupBy(*keys_).agg(F.count("ad_date").cast("long").alias("days"), *resum(measures))
+    names = unified.select(*keys_, "ad_group_name").distinct().groupBy(*keys_).agg(F.max("ad_group_name").alias("ad_group_name"))
+    cond = [per_group[k].eqNullSafe(names[k]) for k in keys_]
+    joined = per_group.join(names, cond, "left").select(*[per_group[k] for k in keys_], names["ad_group_name"], "days", *measures)
+    return finish(joined, [*keys_, "ad_group_name", "days"], CORE_SUMS, CORE_KPIS, measures)
 
 
 def platform_summary(unified: DataFrame, total_label: str = "Total") -> DataFrame:

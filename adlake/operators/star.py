@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from adlake.functions import keys
 from adlake.functions.calendar import calendar_columns
 from adlake.functions.classify import campaign_objective, platform_attribute_columns
-from adlake.functions.kpis import KPIS, measure_sum, social_engagement_rate_as_written, social_engagements
-from adlake.functions.ratios import money_sum, safe_ratio
+from adlake.functions.kpis import KPIS, social_engagement_rate_as_written, social_engagements
+from adlake.functions.ratios import money_units, safe_ratio, units_to_money
 
 FACT_COLUMNS: tuple[str, ...] = (
     "ad_performance_key", "date_key", "platform_key", "campaign_key", "ad_group_id", "ad_group_name",
@@ -82,25 +82,28 @@ def dim_platform(unified: DataFrame) -> DataFrame:
     )
 
 
-def campaign_aggregates(unified: DataFrame) -> list[Column]:
-    """The campaign dimension's aggregates over a (platform, campaign_id) group."""
-    return [
-        F.max("campaign_name").alias("campaign_name"),
-        F.count_distinct("ad_group_id").alias("ad_group_count"),
-        F.min("ad_date").alias("first_active_date"),
-        F.max("ad_date").alias("last_active_date"),
-        money_sum("spend").alias("total_spend"),
-        F.sum("conversions").cast("long").alias("total_conversions"),
-    ]
-
-
 def dim_campaign(unified: DataFrame) -> DataFrame:
     """One row per (platform, campaign_id), a NULL id being one group.
 
     The name is the greatest reported name (binary, i.e. code-point order), and
-    the objective is classified from that name.
+    the objective is classified from that name.  Rows are first reduced per
+    campaign, name and ad group by hash aggregation (names as keys), so the
+    string maximum and the distinct count run on that small result only.
     """
-    grouped = unified.groupBy("platform", "campaign_id").agg(*campaign_aggregates(unified))
+    fine = unified.groupBy("platform", "campaign_id", "campaign_name", "ad_group_id").agg(
+        F.min("ad_date").alias("first_active_date"),
+        F.max("ad_date").alias("last_active_date"),
+        F.sum(money_units("spend")).cast("long").alias("spend_units"),
+        F.sum("conversions").cast("long").alias("total_conversions"),
+    )
+    grouped = fine.groupBy("platform", "campaign_id").agg(
+        F.max("campaign_name").alias("campaign_name"),
+        F.count_distinct("ad_group_id").cast("long").alias("ad_group_count"),
+        F.min("first_active_date").alias("first_active_date"),
+        F.max("last_active_date").alias("last_active_date"),
+        units_to_money(F.sum("spend_units")).alias("total_spend"),
+        F.sum("total_conversions").cast("long").alias("total_conversions"),
+    )
     return grouped.select(
         keys.campaign_key().alias("campaign_key"),
         keys.platform_key().alias("platform_key"),
@@ -108,7 +111,7 @@ def dim_campaign(unified: DataFrame) -> DataFrame:
         "campaign_id",
         "campaign_name",
         campaign_objective("campaign_name").alias("campaign_objective"),
-        F.col("ad_group_count").cast("long").alias("ad_group_count"),
+        "ad_group_count",
         "first_active_date",
         "last_active_date",
         "total_spend",
@@ -138,5 +141,5 @@ def star_view(fct: DataFrame, d_date: DataFrame, d_platform: DataFrame, d_campai
 
 __all__ = [
     "FACT_COLUMNS", "FACT_METRICS", "fct_ad_performance", "dim_date", "dim_platform", "dim_campaign",
-    "with_dimension", "star_view", "measure_sum",
+    "with_dimension", "star_view",
 ]

@@ -117,8 +117,9 @@ def daily_objective_spend_share(unified: DataFrame) -> DataFrame:
     it is spread to the campaign's daily sums by a window over the campaign's
     (already aggregated) days, so no join is needed.
     """
-    per_day = unified.groupBy("platform", "campaign_id", "ad_date").agg(
-        F.max("campaign_name").alias("name"), *unit_sums(["spend"])
+    # Names are grouping keys here (hash aggregation); the window takes their maximum.
+    per_day = unified.groupBy("platform", "campaign_id", "ad_date", F.col("campaign_name").alias("name")).agg(
+        *unit_sums(["spend"])
     )
     name = F.max("name").over(Window.partitionBy("platform", "campaign_id"))
     tagged = per_day.withColumn("campaign_objective", campaign_objective(name)).where(F.col("ad_date").isNotNull())
