@@ -24,13 +24,21 @@ from adlake.sources.feeds import FEEDS, FeedSpec
 
 
 def feed_stream(
-    spark: SparkSession, folder: str, spec: FeedSpec, file_glob: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    folder: str,
+    spec: FeedSpec,
+    file_glob: str | None = None,
+    max_files: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
     """A stream of one feed's landed rows from the Parquet files in ``folder``.
 
-    ``file_glob`` restricts the files (for a folder shared by several feeds).
+    ``file_glob`` restricts the files (for a folder shared by several feeds);
+    ``recursive`` also picks up files in sub-folders (such as one per load day).
     """
     reader = spark.readStream.schema(spec.landing_schema())
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
@@ -46,7 +54,7 @@ def table_streams(spark: SparkSession, base_dir: str, max_files: int | None = No
 def folder_streams(spark: SparkSession, folders: Mapping[str, str], max_files: int | None = 1) -> dict[str, DataFrame]:
     """Streams of feeds whose rows arrive as files in one folder per platform."""
     by_platform = {f.platform: f for f in FEEDS}
-    return {p: feed_stream(spark, path, by_platform[p], None, max_files) for p, path in folders.items()}
+    return {p: feed_stream(spark, path, by_platform[p], "*.parquet", max_files, recursive=True) for p, path in folders.items()}
 
 
 def run_to_completion(
