@@ -62,6 +62,12 @@ def build_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def star_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact with the attributes of all three dimensions, for BI tools."""
+    u = unified(spark, base_dir)
+    return star.star_view(star.fct_ad_performance(u), star.dim_date(u), star.dim_platform(u), star.dim_campaign(u))
+
+
 def build_dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return star.dim_date(unified(spark, base_dir))
 
