@@ -8,10 +8,13 @@ diminishing returns.
 
 Reallocation splits a total daily budget into equal increments and hands each
 increment to the platform whose next increment buys the most conversions,
-i.e. the lowest marginal CPA.  For concave curves this greedy procedure is
-optimal, and it is written declaratively: every platform's candidate
+i.e. the lowest marginal CPA.  For concave curves (beta <= 1) this greedy
+procedure is optimal and each platform's marginal gains fall with every
+increment, so it can be written declaratively: every platform's candidate
 increments and their marginal gains are generated, the best ``steps`` of them
 are taken with a distributed top-k, and the winners are counted per platform.
+A fitted beta above 1 (increasing returns) breaks that assumption; the
+``diminishing_returns`` flag of the fit shows where it holds.
 """
 
 from __future__ import annotations
