@@ -15,7 +15,6 @@ per file) joined back to the lines.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from adlake.sources.feeds import FEEDS, FeedSpec
 
 # One CSV field: either a quoted field ("" escapes a quote) or unquoted text.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+FIELD_PATTERN = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
 # Unquoted fields with this text are NULL.
 NULL_TOKENS = ("", "NULL", "null")
 BYTE_ORDER_MARK = "﻿"
@@ -90,6 +89,50 @@ def typed_sql(v: str, type_name: str) -> tuple[str, str | None]:
 ERROR_WORDS = {"date": "not a valid yyyy-mm-dd date", "bigint": "count is not a whole number"}
 
 
+def _split_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Data lines with their raw fields and their file's header field count."""
+    split = lines.select(*keep, clean_line(F.col("text")).alias("__clean")).withColumn(
+        "__fields", raw_fields(F.col("__clean"))
+    )
+    headers = split.where(F.col("line_no") == 1).groupBy("file_name").agg(F.max(F.size("__fields")).alias("__expected"))
+    return split.where(F.col("line_no") > 1).join(headers, "file_name", "left")
+
+
+def _values(data: DataFrame, keep: list[str], width: int) -> DataFrame:
+    return data.selectExpr(
+        *keep,
+        "__expected",
+        "size(__fields) AS __n",
+        "array_join(__fields, ',') = __clean AS __well_formed",
+        *[f"{_value_sql(i)} AS __v{i}" for i in range(width)],
+    )
+
+
+def _reason_sql(spec: FeedSpec, flags: dict[int, str] | None = None) -> str:
+    """SQL for the reason a line of this feed is bad (NULL when it is good).
+
+    ``flags`` maps field positions to already computed error flag columns;
+    without it the error conditions are written inline.
+    """
+    messages = []
+    for i, (name, type_name) in enumerate(spec.columns):
+        _, bad = typed_sql(f"__v{i}", type_name)
+        if bad is None:
+            continue
+        cond = flags[i] if flags and i in flags else f"({bad})"
+        word = ERROR_WORDS.get(type_name, "number does not parse")
+        messages.append(f"CASE WHEN {cond} THEN format_string({_sql_str(name + ': ' + word + ' (%s)')}, __v{i}) END")
+    ncols = len(spec.columns)
+    shape_error = (
+        "CASE WHEN __expected IS NULL THEN 'file has no header line' "
+        "WHEN __n != __expected THEN format_string('has %d fields, header has %d', __n, __expected) "
+        f"WHEN __n != {ncols} THEN format_string('has %d fields, feed has {ncols} columns', __n) "
+        "WHEN NOT __well_formed THEN 'malformed quoting' END"
+    )
+    value_errors = f"concat_ws('; ', array({', '.join(messages)}))" if messages else "''"
+    return f"coalesce({shape_error}, CASE WHEN {value_errors} != '' THEN {value_errors} END)"
+
+
 def parse_feed_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     """Every data line of one feed's files, typed, with a reason when it is bad.
 
@@ -99,43 +142,64 @@ def parse_feed_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     (written as SQL expressions); Catalyst fuses them into one codegen stage.
     """
     keep = [c for c in ("line_id", "file_name", "line_no", "text", "received_at") if c in lines.columns]
-    mine = lines.where(F.col("file_name").startswith(f"{spec.platform}/"))
-    split = mine.select(*keep, clean_line(F.col("text")).alias("__clean")).withColumn(
-        "__fields", raw_fields(F.col("__clean"))
-    )
-    headers = split.where(F.col("line_no") == 1).groupBy("file_name").agg(F.max(F.size("__fields")).alias("__expected"))
-    data = split.where(F.col("line_no") > 1).join(headers, "file_name", "left")
+    data = _split_lines(lines.where(F.col("file_name").startswith(f"{spec.platform}/")), keep)
     names = [name for name, _ in spec.columns]
-    values = data.selectExpr(
-        *keep,
-        "__expected",
-        "size(__fields) AS __n",
-        "array_join(__fields, ',') = __clean AS __well_formed",
-        *[f"{_value_sql(i)} AS __v{i}" for i in range(len(names))],
-    )
+    values = _values(data, keep, len(names))
     typed_exprs: list[str] = []
     flag_exprs: list[str] = []
-    messages: list[str] = []
+    flags: dict[int, str] = {}
     for i, (name, type_name) in enumerate(spec.columns):
         typed, bad = typed_sql(f"__v{i}", type_name)
         typed_exprs.append(f"{typed} AS `{name}`")
         if bad is not None:
             flag_exprs.append(f"{bad} AS __bad{i}")
-            word = ERROR_WORDS.get(type_name, "number does not parse")
-            messages.append(f"CASE WHEN __bad{i} THEN format_string({_sql_str(name + ': ' + word + ' (%s)')}, __v{i}) END")
+            flags[i] = f"__bad{i}"
     typed = values.selectExpr(
         *keep, "__expected", "__n", "__well_formed", *[f"__v{i}" for i in range(len(names))], *typed_exprs, *flag_exprs
     )
-    ncols = len(spec.columns)
+    return typed.selectExpr(*keep, *[f"`{n}`" for n in names], f"{_reason_sql(spec, flags)} AS reason")
+
+
+def judge_lines(lines: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
+    """Every data line of every feed with the reason it is bad (NULL when good), in one pass.
+
+    The feed of a line comes from its file name; lines of an unknown feed are
+    bad.  One scan of the lines and one header join serve all feeds: each
+    field position looks up its feed's column name and type, and one generic
+    check per position and type does the rest.
+    """
+    keep = ["line_id", "file_name", "line_no", "text"]
+    data = _split_lines(lines, keep).withColumn("__feed", platform_of("file_name"))
+    width = max(len(f.columns) for f in feeds)
+    values = _values(data, keep + ["__feed"], width)
+    known = ", ".join(_sql_str(f.platform) for f in feeds)
+    ncols = " ".join(f"WHEN {_sql_str(f.platform)} THEN {len(f.columns)}" for f in feeds)
+    lookups = [f"CASE __feed {ncols} END AS __ncols"]
+    for i in range(width):
+        names = " ".join(f"WHEN {_sql_str(f.platform)} THEN {_sql_str(f.columns[i][0])}" for f in feeds if i < len(f.columns))
+        types = " ".join(f"WHEN {_sql_str(f.platform)} THEN {_sql_str(f.columns[i][1])}" for f in feeds if i < len(f.columns))
+        lookups += [f"CASE __feed {names} END AS __name{i}", f"CASE __feed {types} END AS __type{i}"]
+    typed = values.selectExpr(*keep, "__feed", "__expected", "__n", "__well_formed", *[f"__v{i}" for i in range(width)], *lookups)
+    type_names = sorted({t for f in feeds for _, t in f.columns} - {"string"})
+    flags = []
+    for i in range(width):
+        branches = []
+        for t in type_names:
+            _, bad = typed_sql(f"__v{i}", t)
+            word = ERROR_WORDS.get(t, "number does not parse")
+            branches.append(f"WHEN {_sql_str(t)} THEN CASE WHEN {bad} THEN format_string('%s: {word} (%s)', __name{i}, __v{i}) END")
+        flags.append(f"CASE __type{i} {' '.join(branches)} END AS __err{i}")
+    checked = typed.selectExpr(*keep, "__feed", "__expected", "__n", "__well_formed", "__ncols", *flags)
     shape_error = (
-        "CASE WHEN __expected IS NULL THEN 'file has no header line' "
+        f"CASE WHEN __feed NOT IN ({known}) THEN 'unknown feed' "
+        "WHEN __expected IS NULL THEN 'file has no header line' "
         "WHEN __n != __expected THEN format_string('has %d fields, header has %d', __n, __expected) "
-        f"WHEN __n != {ncols} THEN format_string('has %d fields, feed has {ncols} columns', __n) "
+        "WHEN __n != __ncols THEN format_string('has %d fields, feed has %d columns', __n, __ncols) "
         "WHEN NOT __well_formed THEN 'malformed quoting' END"
     )
-    value_errors = f"concat_ws('; ', array({', '.join(messages)}))" if messages else "''"
+    value_errors = f"concat_ws('; ', array({', '.join(f'__err{i}' for i in range(width))}))"
     reason = f"coalesce({shape_error}, CASE WHEN {value_errors} != '' THEN {value_errors} END) AS reason"
-    return typed.selectExpr(*keep, *[f"`{n}`" for n in names], reason)
+    return checked.selectExpr(*keep, reason)
 
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:
@@ -157,24 +221,10 @@ def land_feed_csv(lines: DataFrame, spec: FeedSpec, loaded_at: Column | None = N
     )
 
 
-def parse_all_feeds(lines: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
-    """Data lines of every feed with their verdict (line_id, file_name, line_no, text, reason).
-
-    Lines of files whose feed is unknown are bad.
-    """
-    keep = ["line_id", "file_name", "line_no", "text", "reason"]
-    parts = [parse_feed_lines(lines, f).select(*keep) for f in feeds]
-    known = [f.platform for f in feeds]
-    unknown = lines.where((F.col("line_no") > 1) & ~platform_of("file_name").isin(*known)).select(
-        "line_id", "file_name", "line_no", "text", F.lit("unknown feed").alias("reason")
-    )
-    return reduce(lambda a, b: a.unionByName(b), parts + [unknown])
-
-
 def feed_file_load_report(lines: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
     """Per uploaded file: platform, data rows, bad rows and whether it is accepted."""
     files = lines.select("file_name").distinct()
-    verdicts = file_verdicts(parse_all_feeds(lines, feeds))
+    verdicts = file_verdicts(judge_lines(lines, feeds))
     return files.join(verdicts, "file_name", "left").select(
         "file_name",
         platform_of("file_name").alias("platform"),
@@ -186,7 +236,7 @@ def feed_file_load_report(lines: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -
 
 def quarantine_bad_lines(lines: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
     """Every data line that cannot be loaded, with the reason in words."""
-    bad = parse_all_feeds(lines, feeds).where(F.col("reason").isNotNull())
+    bad = judge_lines(lines, feeds).where(F.col("reason").isNotNull())
     return bad.select("line_id", "file_name", F.col("line_no").cast("int").alias("line_no"), "text", "reason")
 
 
