@@ -43,3 +43,14 @@ def date_key(d: Column | str = "ad_date") -> Column:
     """yyyymmdd as an int; NULL for a NULL date."""
     d = col_of(d)
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+
+
+def surrogate_key_sql(*parts: str) -> str:
+    """SQL for ``surrogate_key`` over column names."""
+    texts = [f"coalesce(CAST(`{p}` AS STRING), '{NULL_KEY_PART}')" for p in parts]
+    return f"md5(concat_ws('-', {', '.join(texts)}))"
+
+
+def date_key_sql(d: str = "ad_date") -> str:
+    """SQL for ``date_key`` over a date column name."""
+    return f"CAST(year(`{d}`) * 10000 + month(`{d}`) * 100 + dayofmonth(`{d}`) AS INT)"

@@ -26,6 +26,11 @@ class Kpi:
     def column(self) -> Column:
         return safe_ratio(self.numerator, self.denominator, self.scale).alias(self.name)
 
+    def sql(self) -> str:
+        """The same ratio as a SQL expression (without alias)."""
+        r = f"try_divide(CAST(`{self.numerator}` AS DOUBLE), CAST(`{self.denominator}` AS DOUBLE))"
+        return f"{r} * {float(self.scale)!r}D" if self.scale is not None else r
+
 
 KPIS: dict[str, Kpi] = {
     k.name: k
@@ -114,6 +119,12 @@ def social_engagement_rate_as_written() -> Column:
     return F.coalesce(F.col("likes"), F.lit(0)) + F.coalesce(F.col("shares"), F.lit(0)) + part
 
 
+SOCIAL_ENGAGEMENTS_SQL = "CAST(coalesce(likes, 0) + coalesce(shares, 0) + coalesce(comments, 0) AS BIGINT)"
+SOCIAL_RATE_AS_WRITTEN_SQL = (
+    "coalesce(likes, 0) + coalesce(shares, 0) + try_divide(CAST(coalesce(comments, 0) AS DOUBLE), CAST(impressions AS DOUBLE))"
+)
+
+
 def measure_sum(measure: str) -> Column:
     if measure in MONEY_MEASURES:
         return money_sum(measure).alias(measure)

@@ -24,14 +24,13 @@ def stage(raw: DataFrame, spec: FeedSpec, keep: tuple[str, ...] = ()) -> DataFra
     ``keep`` names extra raw columns (such as ``loaded_at``) to carry along
     unchanged after the staged ones.
     """
-    cols = [F.lit(spec.platform).alias("platform")]
+    exprs = [f"'{spec.platform}' AS platform"]
     for raw_name, _ in spec.columns:
         if raw_name in spec.dropped:
             continue
         name = spec.unified_name(raw_name)
-        cols.append(F.col(raw_name).cast(UNIFIED_TYPES[name]).alias(name))
-    cols += [F.col(k) for k in keep]
-    return raw.select(*cols)
+        exprs.append(f"CAST(`{raw_name}` AS {UNIFIED_TYPES[name]}) AS `{name}`")
+    return raw.selectExpr(*exprs, *[f"`{k}`" for k in keep])
 
 
 def conform(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -51,6 +50,26 @@ def unify(staged: Mapping[str, DataFrame] | list[DataFrame], keep: tuple[str, ..
     return reduce(lambda a, b: a.unionByName(b), conformed)
 
 
+def conformed_sql(spec: FeedSpec, keep: tuple[str, ...] = ()) -> list[str]:
+    """One projection (as SQL) that stages a feed and conforms it to the unified schema."""
+    reported = {spec.unified_name(raw): raw for raw, _ in spec.columns if raw not in spec.dropped}
+    exprs = []
+    for name, t in UNIFIED_COLUMNS:
+        if name == "platform":
+            exprs.append(f"'{spec.platform}' AS platform")
+        elif name in reported:
+            exprs.append(f"CAST(`{reported[name]}` AS {t}) AS `{name}`")
+        else:
+            exprs.append(f"CAST(NULL AS {t}) AS `{name}`")
+    return exprs + [f"`{k}`" for k in keep]
+
+
 def unified_from_raw(raw_feeds: Mapping[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
-    """Stage every landed feed (keyed by platform) and unify them."""
-    return unify([stage(df, FEEDS_BY_PLATFORM[p], keep) for p, df in raw_feeds.items()], keep)
+    """Stage every landed feed (keyed by platform) and unify them.
+
+    Each feed is staged and conformed in a single projection written as SQL,
+    which keeps plan construction cheap; the result equals ``unify`` of
+    ``stage`` for every feed.
+    """
+    conformed = [df.selectExpr(*conformed_sql(FEEDS_BY_PLATFORM[p], keep)) for p, df in raw_feeds.items()]
+    return reduce(lambda a, b: a.unionByName(b), conformed)

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from adlake.functions import keys
 from adlake.functions.calendar import calendar_columns
 from adlake.functions.classify import campaign_objective, platform_attribute_columns
-from adlake.functions.kpis import KPIS, social_engagement_rate_as_written, social_engagements
+from adlake.functions.kpis import (
+    KPIS,
+    SOCIAL_ENGAGEMENTS_SQL,
+    SOCIAL_RATE_AS_WRITTEN_SQL,
+    social_engagement_rate_as_written,
+    social_engagements,
+)
 from adlake.functions.ratios import money_units, safe_ratio, units_to_money
 
 FACT_COLUMNS: tuple[str, ...] = (
@@ -63,9 +69,30 @@ def fact_columns(as_written: bool = False, carry: tuple[str, ...] = ()) -> list[
     return [exprs[n].alias(n) for n in FACT_COLUMNS] + [F.col(c) for c in carry]
 
 
+def fact_sql(as_written: bool = False, carry: tuple[str, ...] = ()) -> list[str]:
+    """The fact's columns as SQL expressions over a unified relation (see ``fact_columns``)."""
+    exprs = {
+        "ad_performance_key": keys.surrogate_key_sql("platform", "ad_date", "campaign_id", "ad_group_id"),
+        "date_key": keys.date_key_sql("ad_date"),
+        "platform_key": keys.surrogate_key_sql("platform"),
+        "campaign_key": keys.surrogate_key_sql("platform", "campaign_id"),
+        "social_engagements": SOCIAL_ENGAGEMENTS_SQL,
+        "social_engagement_rate": (
+            SOCIAL_RATE_AS_WRITTEN_SQL
+            if as_written
+            else f"try_divide(CAST({SOCIAL_ENGAGEMENTS_SQL} AS DOUBLE), CAST(impressions AS DOUBLE))"
+        ),
+    }
+    out = []
+    for name in FACT_COLUMNS:
+        e = exprs.get(name) or (KPIS[name].sql() if name in KPIS else f"`{name}`")
+        out.append(f"{e} AS `{name}`")
+    return out + [f"`{c}`" for c in carry]
+
+
 def fct_ad_performance(unified: DataFrame, as_written: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """One fact row per unified row: keys, measures and row-level ratios."""
-    return unified.select(*fact_columns(as_written, carry))
+    return unified.selectExpr(*fact_sql(as_written, carry))
 
 
 def dim_date(unified: DataFrame, date_col: str = "ad_date") -> DataFrame:
