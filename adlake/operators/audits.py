@@ -3,20 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlake.functions.classify import campaign_objective
+from adlake.functions.frames import union_all
 from adlake.functions.ratios import safe_ratio
 from adlake.sources.feeds import FEEDS_BY_PLATFORM
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def raw_feed_not_null_violations(raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
     """NULL counts of the date, campaign id and ad-group id of each landed feed."""
     parts = []
@@ -113,3 +109,18 @@ def video_funnel_by_campaign(raw_video_feed: DataFrame) -> DataFrame:
         *stages,
         *[safe_ratio(s, "video_views").alias(f"rate_{s.rsplit('_', 1)[1]}") for s in stages[1:]],
     )
+
+
+def load_row_counts(feeds: Mapping[str, DataFrame], expected: Mapping[str, int]) -> DataFrame:
+    """Rows loaded per feed against the expected counts (a feed missing on either side shows NULL).
+
+    The counts come from one aggregation over the tagged union of the feeds.
+    """
+    spark = next(iter(feeds.values())).sparkSession
+    tagged = union_all([df.select(F.lit(name).alias("feed")) for name, df in feeds.items()])
+    loaded = tagged.groupBy("feed").agg(F.count(F.lit(1)).cast("long").alias("loaded_rows"))
+    wanted = spark.createDataFrame([(k, int(v)) for k, v in expected.items()], "feed string, expected_rows bigint")
+    both = loaded.join(wanted, "feed", "full_outer")
+    return both.select(
+        "feed", "loaded_rows", "expected_rows", F.coalesce(F.col("loaded_rows") == F.col("expected_rows"), F.lit(False)).alias("matches")
+    )

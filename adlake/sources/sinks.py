@@ -30,6 +30,14 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: s
     return spark.createDataFrame(counts, "mart string, row_count bigint")
 
 
+def land_raw(spark: SparkSession, landed: Mapping[str, DataFrame], target: str) -> DataFrame:
+    """Creates or replaces the landing tables (one per feed, named by the feed spec) under ``target``."""
+    from adlake.sources.feeds import FEEDS_BY_PLATFORM
+
+    tables = {FEEDS_BY_PLATFORM[p].table: df for p, df in landed.items()}
+    return write_tables(spark, tables, target).withColumnRenamed("mart", "table")
+
+
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
 
 
