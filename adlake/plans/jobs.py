@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake import session
+from adlake.functions.frames import spread
 from adlake.operators import approx, audits, budget, quality, restatements, rollups, star, timeseries
 from adlake.operators.staging import stage, unified_from_raw
 from adlake.plans import incremental, marts
@@ -58,7 +59,7 @@ def build_unified(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the fact table (replaced on each run) and returns it as stored."""
     path = f"{session.run_dir(spark, 'fact')}/fct_ad_performance"
-    write_table(star.fct_ad_performance(unified(spark, base_dir)), path)
+    write_table(star.fct_ad_performance(spread(unified(spark, base_dir))), path)
     return spark.read.parquet(path)
 
 

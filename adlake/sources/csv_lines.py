@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlake.functions.frames import spread
 from adlake.sources.feeds import FEEDS, FeedSpec
 
 # One CSV field: either a quoted field ("" escapes a quote) or unquoted text.
@@ -89,19 +90,6 @@ def typed_sql(v: str, type_name: str) -> tuple[str, str | None]:
 ERROR_WORDS = {"date": "not a valid yyyy-mm-dd date", "bigint": "count is not a whole number"}
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spreads a small line table over all cores before the CPU-heavy parsing.
-
-    Large inputs already arrive in many partitions and are left as they are
-    (no shuffle); an input read as fewer partitions than the default
-    parallelism (say, one row group) is redistributed round-robin.
-    """
-    parallelism = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < parallelism:
-        return lines.repartition(parallelism)
-    return lines
-
-
 def _split_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
     """Data lines with their raw fields and their file's header field count."""
     lines = spread(lines)

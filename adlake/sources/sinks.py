@@ -10,6 +10,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adlake.functions.frames import union_all
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -20,14 +23,23 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     w.parquet(path)
 
 
+def count_written(readers: Mapping[str, DataFrame], name_col: str, count_col: str) -> DataFrame:
+    """Row counts of written tables, all counted in one job."""
+    parts = [
+        df.agg(F.count(F.lit(1)).cast("long").alias(count_col)).select(F.lit(name).alias(name_col), count_col)
+        for name, df in readers.items()
+    ]
+    return union_all(parts)
+
+
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> DataFrame:
-    """Writes each table to ``target/<name>`` and returns (mart, row_count)."""
-    counts = []
+    """Writes each table to ``target/<name>`` and returns (mart, row_count) as written."""
+    paths = {}
     for name, df in tables.items():
-        path = f"{target.rstrip('/')}/{name}"
-        write_table(df, path)
-        counts.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "mart string, row_count bigint")
+        paths[name] = f"{target.rstrip('/')}/{name}"
+        write_table(df, paths[name])
+    counts = count_written({n: spark.read.parquet(p) for n, p in paths.items()}, "mart", "row_count").collect()
+    return spark.createDataFrame([tuple(r) for r in counts], "mart string, row_count bigint")
 
 
 def land_raw(spark: SparkSession, landed: Mapping[str, DataFrame], target: str) -> DataFrame:
@@ -48,14 +60,14 @@ def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: st
     empty field, and there is no index column.  ``single_file`` coalesces to
     one part file, which only suits small tables.
     """
-    counts = []
+    readers = {}
     for name, df in tables.items():
         path = f"{out_dir.rstrip('/')}/{name}"
         out = df.coalesce(1) if single_file else df
         out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-        written = spark.read.options(**CSV_OPTIONS).schema(df.schema).csv(path).count()
-        counts.append((name, written))
-    return spark.createDataFrame(counts, "mart string, rows_written bigint")
+        readers[name] = read_csv_export(spark, path, df.schema)
+    counts = count_written(readers, "mart", "rows_written").collect()
+    return spark.createDataFrame([tuple(r) for r in counts], "mart string, rows_written bigint")
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
