@@ -349,8 +349,8 @@ def load_csv_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
         types = {r["column_name"]: r["inferred_type"] for r in inferred.collect()}
         write_table(csv_lines.load_csv_inferred(lines, spec, types), f"{run}/{spec.table}")
         loaded = spark.read.parquet(f"{run}/{spec.table}")
-        rows = loaded.select(F.count(F.lit(1)).cast("long").alias("rows_loaded"))
-        reports.append(inferred.crossJoin(rows))
+        rows = loaded.select(F.count(F.lit(1)).cast("long")).scalar()
+        reports.append(inferred.withColumn("rows_loaded", rows))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
