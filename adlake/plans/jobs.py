@@ -161,7 +161,7 @@ def check_grain_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_key_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     u = unified(spark, base_dir)
-    return quality.key_duplicates(star.fct_ad_performance(u), star.dim_campaign(u))
+    return quality.key_duplicates(u, star.dim_campaign(u))
 
 
 def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
