@@ -175,7 +175,7 @@ def check_range_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     u = unified(spark, base_dir)
-    return quality.orphan_keys(star.fct_ad_performance(u), star.dim_date(u), star.dim_platform(u), star.dim_campaign(u))
+    return quality.orphan_keys(u, star.dim_date(u), star.dim_platform(u), star.dim_campaign(u))
 
 
 def check_business_rules(spark: SparkSession, base_dir: str) -> DataFrame:
