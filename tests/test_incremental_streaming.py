@@ -127,3 +127,15 @@ def test_plans_stay_on_the_jvm_and_avoid_needless_shuffles(spark, base):
     campaign_plan = rollups.agg_campaign(u)._jdf.queryExecution().executedPlan().toString()
     # The spend total is a scalar subquery over partial sums, not a window over all campaigns.
     assert "Window" not in campaign_plan and "Subquery" in campaign_plan
+
+
+def test_stream_landing_restart_lands_nothing_twice(spark, base, tmp_path):
+    from adlake.sources.feeds import read_table
+
+    lines = read_table(spark, base, "feed_lines")
+    root, ckpt = str(tmp_path / "land"), str(tmp_path / "land_ck")
+    first = streaming.stream_land_feed_files(spark, stream_feeds.lines_stream(spark, base, "feed_lines.parquet", lines.schema), root, ckpt)
+    n = first.count()
+    again = streaming.stream_land_feed_files(spark, stream_feeds.lines_stream(spark, base, "feed_lines.parquet", lines.schema), root, ckpt)
+    assert again.count() == n
+    assert again.select("file_name", "line_no").distinct().count() == n
