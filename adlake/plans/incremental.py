@@ -59,10 +59,16 @@ def merge_latest(
     if not table_exists(spark, path):
         fresh.write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return
-    touched = fresh.select(F.col(partition_col).alias("__part")).distinct()
-    stored = spark.read.parquet(path).withColumn(partition_col, F.col(partition_col).cast("string"))
-    # Null-safe match, so the partition of rows without a reporting day merges too.
-    stored = stored.join(touched, stored[partition_col].eqNullSafe(touched["__part"]), "left_semi").select(*columns)
+    # The months a batch touches are few (bounded by the calendar), so they are
+    # gathered and used as a literal filter: Parquet partition pruning then
+    # reads only those partitions of the stored table.
+    touched = [r[0] for r in fresh.select(partition_col).distinct().collect()]
+    months = [m for m in touched if m is not None]
+    keep = F.col(partition_col).isin(*months) if months else F.lit(False)
+    if len(months) < len(touched):
+        keep = keep | F.col(partition_col).isNull()
+    stored = spark.read.parquet(path).where(keep).withColumn(partition_col, F.col(partition_col).cast("string"))
+    stored = stored.select(*columns)
     merged = latest_per_grain(stored.unionByName(fresh), tuple(keys), order_col).select(*columns)
     merged = merged.checkpoint(eager=True)
     (
