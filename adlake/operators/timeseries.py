@@ -131,3 +131,26 @@ def daily_objective_spend_share(unified: DataFrame) -> DataFrame:
         units_to_money("spend").alias("spend"),
         safe_ratio("spend", day_total).alias("spend_pct_of_day"),
     )
+
+
+def monthly_platform_spend_share(unified: DataFrame) -> DataFrame:
+    """Each platform's spend and share of the month's spend: the budget mix over time.
+
+    Spend is summed exactly per platform and calendar month of the reporting
+    day (rows without a day are left out); the share divides by the month's
+    spend over all platforms, NULL when that is 0 or NULL.
+    """
+    monthly = (
+        unified.where(F.col("ad_date").isNotNull())
+        .groupBy(F.trunc("ad_date", "month").alias("month_start"), "platform")
+        .agg(*unit_sums(["spend", "conversions"]))
+    )
+    month_total = F.sum("spend").over(Window.partitionBy("month_start"))
+    return monthly.select(
+        "month_start",
+        "platform",
+        units_to_money("spend").alias("spend"),
+        "conversions",
+        safe_ratio(units_to_money("spend"), "conversions").alias("cpa"),
+        safe_ratio("spend", month_total).alias("spend_pct_of_month"),
+    )

@@ -409,3 +409,8 @@ def spend_response_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def budget_reallocation(spark: SparkSession, base_dir: str) -> DataFrame:
     return budget.budget_reallocation(budget.spend_response_fit(unified(spark, base_dir)))
+
+
+def monthly_platform_spend_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each platform's share of each month's spend, with spend, conversions and CPA."""
+    return timeseries.monthly_platform_spend_share(unified(spark, base_dir))
