@@ -7,7 +7,8 @@ from what was written, so a report states what actually landed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +33,28 @@ def count_written(readers: Mapping[str, DataFrame], name_col: str, count_col: st
     return union_all(parts)
 
 
-def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> DataFrame:
-    """Writes each table to ``target/<name>`` and returns (mart, row_count) as written."""
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{target.rstrip('/')}/{name}"
-        write_table(df, paths[name])
+def run_concurrently(actions: Mapping[str, Callable[[], None]], workers: int) -> None:
+    """Runs independent Spark actions from a few threads, so small jobs share the cluster.
+
+    The first failure is raised after all submitted actions have finished.
+    """
+    if workers <= 1 or len(actions) <= 1:
+        for act in actions.values():
+            act()
+        return
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(act) for act in actions.values()]
+        for f in futures:
+            f.result()
+
+
+def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: str, workers: int = 4) -> DataFrame:
+    """Writes each table to ``target/<name>`` and returns (mart, row_count) as written.
+
+    Independent tables are written by up to ``workers`` concurrent jobs.
+    """
+    paths = {name: f"{target.rstrip('/')}/{name}" for name in tables}
+    run_concurrently({n: (lambda n=n: write_table(tables[n], paths[n])) for n in tables}, workers)
     counts = count_written({n: spark.read.parquet(p) for n, p in paths.items()}, "mart", "row_count").collect()
     return spark.createDataFrame([tuple(r) for r in counts], "mart string, row_count bigint")
 
@@ -53,19 +70,23 @@ def land_raw(spark: SparkSession, landed: Mapping[str, DataFrame], target: str)
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
 
 
-def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str, single_file: bool = False) -> DataFrame:
+def export_csv(
+    spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str, single_file: bool = False, workers: int = 4
+) -> DataFrame:
     """Writes each table as headed CSV under ``out_dir/<name>`` and returns (mart, rows_written).
 
     Text is quoted with '"' where needed (doubled quotes inside), NULL is an
     empty field, and there is no index column.  ``single_file`` coalesces to
     one part file, which only suits small tables.
     """
-    readers = {}
-    for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        out = df.coalesce(1) if single_file else df
-        out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-        readers[name] = read_csv_export(spark, path, df.schema)
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
+
+    def write(name: str) -> None:
+        out = tables[name].coalesce(1) if single_file else tables[name]
+        out.write.mode("overwrite").options(**CSV_OPTIONS).csv(paths[name])
+
+    run_concurrently({n: (lambda n=n: write(n)) for n in tables}, workers)
+    readers = {n: read_csv_export(spark, paths[n], tables[n].schema) for n in tables}
     counts = count_written(readers, "mart", "rows_written").collect()
     return spark.createDataFrame([tuple(r) for r in counts], "mart string, rows_written bigint")
 
