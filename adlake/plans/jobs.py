@@ -19,7 +19,7 @@ from adlake.operators.staging import stage, unified_from_raw
 from adlake.plans import incremental, marts
 from adlake.sources import csv_lines
 from adlake.sources.feeds import FACEBOOK, FEEDS, GOOGLE, TIKTOK, read_feed, read_feeds, read_table
-from adlake.sources.sinks import export_csv, write_table
+from adlake.sources.sinks import export_csv, write_table, write_tables
 from adlake.streaming import feeds as stream_feeds
 from adlake.streaming import jobs as streaming
 
@@ -322,9 +322,9 @@ def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes bad lines to a quarantine table, lands the good files, returns the quarantine."""
     run = session.run_dir(spark, "quarantine")
     lines = read_table(spark, base_dir, "feed_lines")
-    write_table(csv_lines.quarantine_bad_lines(lines), f"{run}/quarantine")
-    for spec in FEEDS:
-        write_table(csv_lines.land_feed_csv(lines, spec), f"{run}/{spec.table}")
+    tables = {"quarantine": csv_lines.quarantine_bad_lines(lines)}
+    tables.update({spec.table: csv_lines.land_feed_csv(lines, spec) for spec in FEEDS})
+    write_tables(spark, tables, run)
     return spark.read.parquet(f"{run}/quarantine")
 
 
