@@ -32,6 +32,11 @@ def month_of(date_col: str = "ad_date") -> F.Column:
     return F.date_format(F.col(date_col), "yyyy-MM")
 
 
+def wall_clock(moment) -> F.Column:
+    """A zone-free timestamp literal, independent of the session and process time zones."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -126,15 +131,15 @@ def incremental_fact_upsert(
     for start, end in load_batches(spark, raw_feeds, period):
         if done_until is not None and end is not None and end <= done_until:
             continue
-        window = F.col("loaded_at") >= F.lit(start)
+        window = F.col("loaded_at") >= wall_clock(start)
         if end is not None:
-            window = window & (F.col("loaded_at") < F.lit(end))
+            window = window & (F.col("loaded_at") < wall_clock(end))
         batch = {p: df.where(window) for p, df in raw_feeds.items()}
         updates = fact_updates(unified_from_raw(batch, keep=("loaded_at",)))
         merge_latest(spark, updates, fact_path, ["ad_performance_key"])
         last = unified_from_raw(batch, keep=("loaded_at",)).agg(F.max("loaded_at").alias("last_merged_loaded_at"))
         record = last.select(
-            F.lit(end if end is not None else start).cast("timestamp").alias("merged_until"), "last_merged_loaded_at"
+            wall_clock(end if end is not None else start).alias("merged_until"), "last_merged_loaded_at"
         )
         if end is None:
             record = last.select(F.col("last_merged_loaded_at").alias("merged_until"), "last_merged_loaded_at")

@@ -14,6 +14,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Where a local session without spark.checkpoint.dir keeps its private folder
+# (spark.checkpoint.dir itself cannot be changed once the session runs).
+LOCAL_FALLBACK_CONF = "adlake.local.shared.dir"
 
 
 def local_session(app: str = "adlake", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
@@ -36,12 +39,12 @@ def local_session(app: str = "adlake", cores: int = 8, shuffle_partitions: int =
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints, from the session's settings."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_FALLBACK_CONF, None)
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="adlake-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        spark.conf.set(LOCAL_FALLBACK_CONF, path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

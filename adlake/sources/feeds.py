@@ -87,7 +87,8 @@ class FeedSpec:
     def landing_schema(self, with_loaded_at: bool = True) -> T.StructType:
         fields = [T.StructField(c, spark_type(t)) for c, t in self.columns]
         if with_loaded_at:
-            fields.append(T.StructField("loaded_at", T.TimestampType()))
+            # Load times are wall-clock times without a zone, as stored.
+            fields.append(T.StructField("loaded_at", T.TimestampNTZType()))
         return T.StructType(fields)
 
 

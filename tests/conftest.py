@@ -6,12 +6,11 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
 
-from adlake.session import local_session
+from adlake.session import local_session, shared_dir
 
 TABLES = ("raw_facebook_ads", "raw_google_ads", "raw_tiktok_ads", "feed_lines", "feed_manifest")
 
@@ -23,8 +22,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = local_session("adlake-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="adlake-tests-"))
+    shared_dir(s)  # the cluster's folder, or a private one for a local session without it
     yield s
 
 
