@@ -217,9 +217,10 @@ def land_feed_csv(lines: DataFrame, spec: FeedSpec, loaded_at: Column | None = N
     parsed = parse_feed_lines(lines, spec)
     rejected = parsed.where(F.col("reason").isNotNull()).select("file_name").distinct()
     good = parsed.join(rejected, "file_name", "left_anti")
-    stamp = loaded_at if loaded_at is not None else F.current_timestamp()
+    # Load times are zone-free wall-clock times, like those of the landed tables.
+    stamp = loaded_at if loaded_at is not None else F.localtimestamp()
     return good.select(
-        "file_name", F.col("line_no").cast("int").alias("line_no"), *spec.raw_names, stamp.cast("timestamp").alias("loaded_at")
+        "file_name", F.col("line_no").cast("int").alias("line_no"), *spec.raw_names, stamp.cast("timestamp_ntz").alias("loaded_at")
     )
 
 
