@@ -5,11 +5,15 @@ Each function takes (spark, folder) and returns one row per input row.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlake.llm.bpe import Vocabulary, decode, encode
 from adlake.llm.mixing import mix_sizes
 from adlake.llm.quality_rules import judge_quality
+from adlake.llm.simhash_dedup import near_duplicate_groups
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +30,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word and repetition counts of every document, and whether it is kept."""
     return judge_quality(documents(spark, folder))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near copies it belongs to."""
+    groups = near_duplicate_groups(documents(spark, folder), shingle=4, max_bits=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encodes every document to tokens and back, with digests of both.
+
+    ``tokenizer_dir`` holds byte_bpe_50k.json; it defaults to TOKENIZER_DIR.
+    """
+    vocabulary = Vocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = documents(spark, folder).select("doc_id", encode("text", vocabulary).alias("ids"))
+    return encoded.select("doc_id", "ids", decode("ids", vocabulary).alias("decoded")).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
