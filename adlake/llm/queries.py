@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.llm.bpe import Vocabulary, decode, encode
+from adlake.llm.html_text import extract_text
+from adlake.llm.language_id import fit_languages, language
 from adlake.llm.mixing import mix_sizes
 from adlake.llm.quality_rules import judge_quality
 from adlake.llm.simhash_dedup import near_duplicate_groups
@@ -51,3 +53,19 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    docs = documents(spark, folder)
+    model = fit_languages(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), language("text", model).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected"
+    )

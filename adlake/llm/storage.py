@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adlake.session import shared_dir
 
@@ -14,3 +15,11 @@ def stored(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)  # sets the context's checkpoint folder where it is unset
     return df.checkpoint()
+
+
+def sent_to_all(df: DataFrame, most_rows: int) -> DataFrame:
+    """A stored table marked for broadcast while it has up to most_rows rows, else as it is.
+
+    Beyond that, Spark shuffles both sides of the join.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
