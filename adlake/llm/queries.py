@@ -15,6 +15,7 @@ from adlake.llm.html_text import extract_text
 from adlake.llm.language_id import fit_languages, language
 from adlake.llm.mixing import mix_sizes
 from adlake.llm.quality_rules import judge_quality
+from adlake.llm.secrets import KINDS, is_certain, listed, scan_secrets
 from adlake.llm.simhash_dedup import near_duplicate_groups
 
 
@@ -69,3 +70,16 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), language("text", model).alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected"
     )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document: how many of each certain kind, and all spans."""
+    spans = F.col("spans")
+    certain = [kind for kind in KINDS if kind.certain]
+    counts = [
+        F.size(F.filter(spans, lambda s, i=KINDS.index(kind): s["kind"] == i)).cast("long").alias(f"n_{kind.name}")
+        for kind in certain
+    ]
+    return scan_secrets(documents(spark, folder)).select(
+        "doc_id", *counts, F.sha2(listed(F.filter(spans, is_certain)), 256).alias("base_sha256"), listed(spans).alias("spans")
+    )
