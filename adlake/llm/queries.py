@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.llm.bpe import Vocabulary, decode, encode
+from adlake.llm.byte_dedup import drop_repeated_bytes
 from adlake.llm.html_text import extract_text
 from adlake.llm.language_id import fit_languages, language
 from adlake.llm.mixing import mix_sizes
+from adlake.llm.passage_dedup import drop_repeated_passages
 from adlake.llm.quality_rules import judge_quality
 from adlake.llm.secrets import KINDS, is_certain, listed, scan_secrets
 from adlake.llm.simhash_dedup import near_duplicate_groups
@@ -83,3 +85,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return scan_secrets(documents(spark, folder)).select(
         "doc_id", *counts, F.sha2(listed(F.filter(spans, is_certain)), 256).alias("base_sha256"), listed(spans).alias("spans")
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that an earlier document has."""
+    kept = drop_repeated_passages(documents(spark, folder))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without long strings that occur anywhere else."""
+    kept = drop_repeated_bytes(documents(spark, folder))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
