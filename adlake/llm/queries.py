@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adlake.llm.bpe import Vocabulary, decode, encode
 from adlake.llm.byte_dedup import drop_repeated_bytes
+from adlake.llm.hamming_search import nearest_codes, sign_code
 from adlake.llm.html_text import extract_text
 from adlake.llm.language_id import fit_languages, language
 from adlake.llm.mixing import mix_sizes
@@ -97,3 +98,9 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without long strings that occur anywhere else."""
     kept = drop_repeated_bytes(documents(spark, folder))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k nearest rows, by the signs of their vectors, of every twentieth embedding."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest_codes(vectors, F.col("vec_id") % 20 == 0, k, "vec_id", sign_code("embedding"))
