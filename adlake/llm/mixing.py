@@ -8,7 +8,7 @@ uniform number u and ranks by
     (u / (1 - u)) / (p / (1 - p))
 
 where p is its inclusion probability; the sample is the lowest ranks.  Here p
-grows with a document's length up to ``full_odds_words``, so that scraps are
+grows with a document's length up to FULL_ODDS_WORDS, so that scraps are
 taken less often than full documents.  The sample's size is fixed in words: it
 ends at the document that brings the source nearest to its target.
 
@@ -27,11 +27,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from adlake.llm.storage import stored
+from adlake.llm.storage import sent_to_all, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_COPIES = 2
 BINS = 1 << 14
+#: Documents of this many words or more are all as likely to be sampled.
+FULL_ODDS_WORDS = 50
 BROADCAST_SOURCES = 100_000
 
 
@@ -94,33 +96,38 @@ def by_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFram
     return left.join(right, left["source"].eqNullSafe(right["_source"]), how).drop("_source")
 
 
-def sample_copies(docs: DataFrame, targets: DataFrame, full_odds_words: int = 50, bins: int = BINS) -> DataFrame:
-    """Adds source_size, target and ``copies`` to docs: how often the mix takes each row.
+def inclusion(size: Column) -> tuple[Column, Column]:
+    """The probability and Pareto rank of a row joined with its source's plan."""
+    probability = F.least(extent(size) * F.col("rest") / F.col("extent_words"), F.lit(1.0))
+    return probability, F.when(probability > 0, pareto_rank(probability, F.col("draw")))
 
-    ``docs`` has source, size and draw (uniform in (0, 1)); ``targets`` has
-    one row per source: source, source_size and target.
+
+def extent(size: Column) -> Column:
+    """A document's weight in the draw: it grows with its length up to FULL_ODDS_WORDS."""
+    return F.least(size / FULL_ODDS_WORDS, F.lit(1.0))
+
+
+def sampling_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """One row per source: how many copies every document gets, and the last rank that gets one more.
+
+    ``sized`` has source, size and draw (uniform in (0, 1)) of each document;
+    ``targets`` has source, source_size and target.
     """
-    # Tables of a row per source go to every task while they are small, and are shuffled beyond that.
-    small = F.broadcast if targets.count() <= BROADCAST_SOURCES else lambda df: df
-    extent = F.least(F.col("size") / full_odds_words, F.lit(1.0))
+    size = F.col("size")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(rate + 1e-9)
-    extents = docs.groupBy("source").agg(F.sum(extent * F.col("size")).alias("extent_words"))
+    # Summed over a source, probability * size is what it still needs, save where probabilities stop at 1.
+    extents = sized.groupBy("source").agg(F.sum(extent(size) * size).alias("extent_words"))
     plan = by_source(targets.select("source", "source_size", "target"), extents).withColumns(
         {"whole": whole, "rest": F.greatest(F.col("target") - whole * F.col("source_size"), F.lit(0.0))}
     )
-    # Summed over a source, p * size is what the source still needs, save where p stops at 1.
-    ranked = (
-        by_source(docs, small(plan))
-        .withColumn("p", F.least(extent * F.col("rest") / F.col("extent_words"), F.lit(1.0)))
-        .withColumn("rank", F.when(F.col("p") > 0, pareto_rank(F.col("p"), F.col("draw"))))
-        .withColumn("bin", F.floor(F.col("rank") * bins))
-    )
+    plan = sent_to_all(stored(plan), BROADCAST_SOURCES)
+    probability, rank = inclusion(size)
+    ranked = by_source(sized, plan).where(probability > 0).withColumn("rank", rank).withColumn("bin", F.floor(F.col("rank") * BINS))
 
     before = Window.partitionBy("source").rowsBetween(Window.unboundedPreceding, -1)
     cut_bins = (
-        ranked.where("p > 0")
-        .groupBy("source", "bin")
+        ranked.groupBy("source", "bin")
         .agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
         .withColumn("before", F.coalesce(F.sum("words").over(before.orderBy("bin")), F.lit(0)))
         .where("before < rest and before + words >= rest")
@@ -129,18 +136,33 @@ def sample_copies(docs: DataFrame, targets: DataFrame, full_odds_words: int = 50
     # Within the bin of the cut, a row belongs to the sample if most of it lies before the target.
     words_before = F.col("before") + F.coalesce(F.sum("size").over(before.orderBy("rank")), F.lit(0))
     cuts = (
-        by_source(ranked, small(cut_bins))
-        .where("p > 0 and bin = cut_bin")
-        .withColumn("inside", words_before + F.col("size") / 2 <= F.col("rest"))
+        by_source(ranked, sent_to_all(stored(cut_bins), BROADCAST_SOURCES))
+        .where("bin = cut_bin")
+        .withColumn("inside", words_before + size / 2 <= F.col("rest"))
         .groupBy("source", "cut_bin")
-        .agg(F.max(F.when(F.col("inside"), F.col("rank"))).alias("last_rank"))
+        .agg(F.max(F.when(F.col("inside"), F.col("rank"))).alias("last_in_bin"))
     )
+    return by_source(plan, cuts, "left")
+
+
+def planned_copies(size: Column) -> Column:
+    """How often the mix takes a row that is joined with its source's plan."""
+    _, rank = inclusion(size)
     # Without a cut the whole source is needed.
-    sampled = F.expr("p > 0 and (cut_bin is null or bin < cut_bin or (bin = cut_bin and rank <= last_rank))")
-    copies = F.col("whole") + F.when(sampled, 1).otherwise(0)
-    return by_source(ranked, small(cuts), "left").select(
-        *docs.columns, "source_size", "target", copies.cast("int").alias("copies")
-    )
+    inside = F.col("cut_bin").isNull() | (F.floor(rank * BINS) < F.col("cut_bin")) | (rank <= F.col("last_in_bin"))
+    sampled = F.coalesce(rank.isNotNull() & inside, F.lit(False))
+    return (F.col("whole") + F.when(sampled, 1).otherwise(0)).cast("int")
+
+
+def plan_mix(sized: DataFrame, share: float, cycle: tuple[float, ...]) -> DataFrame:
+    sources = cycled_weights(sized.groupBy("source").agg(F.sum("size").alias("source_size")), cycle)
+    plan = stored(sampling_plan(sized, stored(word_targets(sources, share))))
+    return sent_to_all(plan, BROADCAST_SOURCES)
+
+
+def draw_of(id_col: str, text_col: str, seed: int) -> Column:
+    """A number in (0, 1) that depends on the row's id and text."""
+    return (F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed)), 11) + 0.5) / float(1 << 53)
 
 
 def mix_sizes(
@@ -156,14 +178,34 @@ def mix_sizes(
 
     ``share`` is the size of the mix over the size of the corpus.
     """
-    draw = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed)), 11) + 0.5) / float(1 << 53)
     sized = stored(
         docs.select(
             F.col(id_col).alias("id"),
             F.col(source_col).alias("source"),
             word_count(text_col).alias("size"),
-            draw.alias("draw"),
+            draw_of(id_col, text_col, seed).alias("draw"),
         )
     )
-    sources = cycled_weights(sized.groupBy("source").agg(F.sum("size").alias("source_size")), cycle)
-    return sample_copies(sized, stored(word_targets(sources, share)))
+    return by_source(sized, plan_mix(sized, share, cycle)).select(
+        "id", "source", "size", "source_size", "target", planned_copies(F.col("size")).alias("copies")
+    )
+
+
+def mix_documents(
+    docs: DataFrame,
+    share: float = 1.5,
+    cycle: tuple[float, ...] = (3, 1, 2),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    seed: int = 17,
+) -> DataFrame:
+    """The mix itself: each document as often as the mix takes it, with its columns unchanged.
+
+    Only the plan, a row per source, is joined; texts aren't shuffled.
+    """
+    sizes = {"source": F.col(source_col), "size": word_count(text_col), "draw": draw_of(id_col, text_col, seed)}
+    rows = docs.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in sizes.items()))
+    planned = by_source(rows, plan_mix(stored(rows.select("source", "size", "draw")), share, cycle))
+    copies = F.explode(F.array_repeat("row", planned_copies(F.col("size"))))
+    return planned.select(copies.alias("row")).select("row.*")
