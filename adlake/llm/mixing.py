@@ -98,7 +98,8 @@ def by_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFram
 
 def inclusion(size: Column) -> tuple[Column, Column]:
     """The probability and Pareto rank of a row joined with its source's plan."""
-    probability = F.least(extent(size) * F.col("rest") / F.col("extent_words"), F.lit(1.0))
+    share = F.least(extent(size) * F.col("rest") / F.col("extent_words"), F.lit(1.0))
+    probability = F.when(F.col("extent_words") > 0, share).otherwise(0.0)
     return probability, F.when(probability > 0, pareto_rank(probability, F.col("draw")))
 
 
