@@ -21,16 +21,3 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     query = " UNION ALL ".join(f"SELECT {cols} FROM {{{n}}}" for n in names)
     return frames[0].sparkSession.sql(query, **names)
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a small input over all cores before CPU-heavy per-row work.
-
-    Large inputs already arrive in many partitions and are left as they are
-    (no shuffle); an input read as fewer partitions than the default
-    parallelism (say, a few single-row-group files) is redistributed
-    round-robin.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df

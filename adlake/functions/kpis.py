@@ -57,22 +57,6 @@ KPIS: dict[str, Kpi] = {
 
 # Additive measures: counts are summed as bigint, money exactly (see ratios).
 MONEY_MEASURES = frozenset({"spend", "conversion_value"})
-COUNT_MEASURES = frozenset(
-    {
-        "impressions",
-        "clicks",
-        "conversions",
-        "video_views",
-        "video_watch_25",
-        "video_watch_50",
-        "video_watch_75",
-        "video_watch_100",
-        "likes",
-        "shares",
-        "comments",
-        "social_engagements",
-    }
-)
 
 # The measures every standard rollup sums, and the KPI sets of the rollups.
 STANDARD_SUMS = (
@@ -96,9 +80,6 @@ DAILY_KPIS = (
     "ctr", "cpc", "cpm", "cvr", "cpa", "roas", "aov", "revenue_per_click", "cpv", "vtr",
     "hook_rate", "hold_rate", "video_completion_rate", "social_engagement_rate",
 )
-FACT_KPIS = (
-    "ctr", "cpc", "cpm", "cvr", "cpa", "roas", "aov", "revenue_per_click",
-)
 
 
 def social_engagements(likes="likes", shares="shares", comments="comments") -> Column:
@@ -108,29 +89,14 @@ def social_engagements(likes="likes", shares="shares", comments="comments") -> C
     ).cast("long")
 
 
-def social_engagement_rate_as_written() -> Column:
-    """likes + shares + comments / impressions, the unparenthesized formula.
-
-    This is what a textual ``safe_divide(likes + shares + comments,
-    impressions)`` macro evaluates to (NULL counts as 0, NULL when impressions
-    is NULL or 0); kept only to reproduce outputs computed that way.
-    """
-    part = safe_ratio(F.coalesce(F.col("comments"), F.lit(0)), "impressions")
-    return F.coalesce(F.col("likes"), F.lit(0)) + F.coalesce(F.col("shares"), F.lit(0)) + part
-
-
 SOCIAL_ENGAGEMENTS_SQL = "CAST(coalesce(likes, 0) + coalesce(shares, 0) + coalesce(comments, 0) AS BIGINT)"
+# likes + shares + comments / impressions: the rate where a macro pastes the sum in without
+# parentheses; kept only to reproduce outputs computed that way.
 SOCIAL_RATE_AS_WRITTEN_SQL = (
     "coalesce(likes, 0) + coalesce(shares, 0) + try_divide(CAST(coalesce(comments, 0) AS DOUBLE), CAST(impressions AS DOUBLE))"
 )
 
 
-def measure_sum(measure: str) -> Column:
-    if measure in MONEY_MEASURES:
-        return money_sum(measure).alias(measure)
-    return F.sum(F.col(measure)).cast("long").alias(measure)
-
-
 def kpi_columns(names: Iterable[str]) -> list[Column]:
     return [KPIS[n].column() for n in names]
 

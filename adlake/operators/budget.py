@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlake.functions.ratios import safe_ratio, units_to_money
+from adlake.functions.ratios import money_sum, safe_ratio, units_to_money
 from adlake.operators.rollups import unit_sums
 
 
@@ -124,3 +124,34 @@ def budget_reallocation(fit: DataFrame, budget_scale: float = 1.0, steps: int =
     return out.withColumn("spend_change", F.col("recommended_daily_spend") - F.col("current_daily_spend")).withColumn(
         "recommended_share", safe_ratio("recommended_daily_spend", F.sum("recommended_daily_spend").over(total))
     )
+
+
+def budget_by_campaign(unified: DataFrame, min_share: float = 0.2) -> DataFrame:
+    """The total budget shared out among campaigns for the most conversions.
+
+    A budget b yields conversions * sqrt(b / spend).  The best split gives each
+    campaign conversions**2 / spend times one common level, or ``min_share`` of
+    its spend where that is more.  Raising some to their minimum leaves less for
+    the others, so the level falls until no more campaigns are at theirs; only
+    a row of totals per turn comes to the driver.
+    """
+    sums = unified.groupBy("platform", "campaign_id").agg(money_sum("spend").alias("spend"), F.sum("conversions").alias("conversions"))
+    sums = sums.checkpoint()
+    spending = F.coalesce(F.col("spend") > 0, F.lit(False))
+    yielding = F.when(F.col("conversions") > 0, F.col("conversions")).otherwise(0).cast("double")
+    pull, least = yielding * yielding / F.col("spend"), F.col("spend") * min_share
+    active = sums.where(spending)
+    budget, total_pull = active.agg(F.sum("spend"), F.sum(pull)).first()
+    new_spend = F.col("spend")
+    if total_pull:
+        level = budget / total_pull
+        while True:
+            at_least = pull * level <= least
+            reserved, open_pull = active.agg(F.sum(F.when(at_least, least).otherwise(0.0)), F.sum(F.when(~at_least, pull))).first()
+            lower = (budget - reserved) / open_pull
+            if lower >= level * (1 - 1e-14):
+                break
+            level = lower
+        new_spend = F.when(spending, F.greatest(pull * level, least)).otherwise(F.col("spend"))
+    expected = F.when(spending, yielding * F.sqrt(new_spend / F.col("spend"))).otherwise(F.col("conversions"))
+    return sums.select("*", new_spend.alias("new_spend"), expected.cast("double").alias("expected_conversions"))

@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlake.functions.kpis import MONEY_MEASURES
+from adlake.functions.ratios import money_units, safe_ratio, units_to_money
+from adlake.operators.rollups import resum, unit_sums
 from adlake.sources.feeds import GRAIN, UNIFIED_COLUMNS
 
 CURRENT_COLUMNS = tuple(c for c, _ in UNIFIED_COLUMNS) + ("loaded_at",)
@@ -49,3 +52,31 @@ def restatement_report(unified_loaded: DataFrame) -> DataFrame:
         F.col("f.conversions").alias("first_conversions"),
         F.col("l.conversions").alias("last_conversions"),
     )
+
+
+def reported_and_final_kpis(unified_loaded: DataFrame) -> DataFrame:
+    """Monthly figures as reported, all rows counted, against each row's final version.
+
+    A row's final value of a measure is the greatest non-NULL one of its latest load.
+    """
+    measures = ["spend", "conversions", "conversion_value"]
+    dated = unified_loaded.where(F.col("ad_date").isNotNull())
+    per_load = dated.groupBy(*GRAIN, "loaded_at").agg(
+        *unit_sums(measures), *(F.max(money_units(m) if m in MONEY_MEASURES else F.col(m)).alias(f"final_{m}") for m in measures)
+    )
+    final = [f"final_{m}" for m in measures]
+    per_row = per_load.groupBy(*GRAIN).agg(*resum(measures), F.max(F.struct("loaded_at", *final)).alias("last"))
+    month = [F.year("ad_date").alias("year"), F.month("ad_date").alias("month")]
+    sums = per_row.select("*", "last.*").groupBy("platform", *month).agg(*resum(measures), *resum(final))
+    out = sums.select(
+        "platform",
+        "year",
+        "month",
+        *(
+            (units_to_money(prefix + m) if m in MONEY_MEASURES else F.col(prefix + m)).alias(f"{kind}_{m}")
+            for m in measures
+            for kind, prefix in (("reported", ""), ("final", "final_"))
+        ),
+    )
+    cpas = [safe_ratio(f"{kind}_spend", f"{kind}_conversions").alias(f"{kind}_cpa") for kind in ("reported", "final")]
+    return out.select("*", *cpas)

@@ -9,13 +9,14 @@ that results do not depend on partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlake.functions import keys
 from adlake.functions.classify import campaign_objective, platform_attribute_columns
+from adlake.functions.frames import union_all
 from adlake.functions.kpis import (
     CORE_KPIS,
     CORE_SUMS,
@@ -56,6 +57,20 @@ def from_units(measures: Sequence[str]) -> list[Column]:
     return [(units_to_money(m) if m in MONEY_MEASURES else F.col(m)).alias(m) for m in measures]
 
 
+DAILY_SUM_KEYS = ("platform", "ad_date", "campaign_id", "campaign_name", "ad_group_id")
+
+
+def daily_sums(unified: DataFrame) -> DataFrame:
+    """The measures per platform, day, campaign, name and ad group.
+
+    The columns keep their names and meaning, so every rollup and dimension can
+    be built from this table instead of the feeds, with the same result.
+    """
+    measures = needed_measures(STANDARD_SUMS, DAILY_KPIS)
+    sums = with_social(unified).groupBy(*DAILY_SUM_KEYS).agg(*unit_sums(measures))
+    return sums.select(*DAILY_SUM_KEYS, *from_units(measures))
+
+
 def finish(df: DataFrame, leading: Sequence[Column | str], sums: Sequence[str], kpis: Sequence[str], measures: Sequence[str], trailing: Sequence[Column | str] = ()) -> DataFrame:
     """Converts unit sums and derives the KPIs; output is leading, sums, kpis, trailing."""
     converted = df.select(*[c for c in df.columns if c not in measures], *from_units(measures))
@@ -296,21 +311,50 @@ def kpi_by_category(unified: DataFrame) -> DataFrame:
     return kpi_rollup(unified, [platform_category("platform").alias("platform_category")])
 
 
+def kpi_by_week_and_category(unified: DataFrame) -> DataFrame:
+    """Weekly KPIs per platform category, Search versus Social."""
+    from adlake.functions.calendar import week_start
+    from adlake.functions.classify import platform_category
+
+    dated = unified.where(F.col("ad_date").isNotNull())
+    return kpi_rollup(dated, [platform_category("platform").alias("platform_category"), week_start("ad_date").alias("week_start")])
+
+
 def kpi_by_ad_group(unified: DataFrame) -> DataFrame:
     """Full-period KPIs per (platform, campaign_id, ad_group_id), NULLs grouped together.
 
-    Sums are taken per ad group and day first (hash aggregation), so the day
-    count is a plain count; the greatest name comes from the distinct names
-    and is attached by a null-safe join at ad-group grain.
+    One pass sums per ad group, day and name (hash aggregation, the name being a
+    key); the day count and the greatest name come from that smaller result.
     """
     keys_ = ["platform", "campaign_id", "ad_group_id"]
     measures = needed_measures(CORE_SUMS, CORE_KPIS)
-    per_day = unified.groupBy(*keys_, "ad_date").agg(*unit_sums(measures))
-    per_group = per_day.groupBy(*keys_).agg(F.count("ad_date").cast("long").alias("days"), *resum(measures))
-    names = unified.select(*keys_, "ad_group_name").distinct().groupBy(*keys_).agg(F.max("ad_group_name").alias("ad_group_name"))
-    cond = [per_group[k].eqNullSafe(names[k]) for k in keys_]
-    joined = per_group.join(names, cond, "left").select(*[per_group[k] for k in keys_], names["ad_group_name"], "days", *measures)
-    return finish(joined, [*keys_, "ad_group_name", "days"], CORE_SUMS, CORE_KPIS, measures)
+    per_name = unified.groupBy(*keys_, "ad_date", "ad_group_name").agg(*unit_sums(measures))
+    per_day = per_name.groupBy(*keys_, "ad_date").agg(F.max("ad_group_name").alias("ad_group_name"), *resum(measures))
+    extra = [F.max("ad_group_name").alias("ad_group_name"), F.count("ad_date").cast("long").alias("days")]
+    per_group = per_day.groupBy(*keys_).agg(*extra, *resum(measures))
+    return finish(per_group, [*keys_, "ad_group_name", "days"], CORE_SUMS, CORE_KPIS, measures)
+
+
+def rollup_totals(fct: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
+    """Whether each rollup adds up to the fact, per core measure, and by how much it doesn't."""
+    exact = "decimal(38,4)"
+
+    def totals(name: str, df: DataFrame) -> DataFrame:
+        named = {m: next(c for c in (m, f"total_{m}", "total_revenue") if c in df.columns) for m in CORE_SUMS}
+        sums = df.agg(*(F.sum(F.col(column).cast(exact)).cast(exact).alias(m) for m, column in named.items()))
+        pairs = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("total")) for m in CORE_SUMS))
+        return sums.select(F.lit(name).alias("rollup"), F.inline(pairs))
+
+    of_fact = totals("fact", fct).select("measure", F.col("total").alias("fact_total"))
+    of_marts = union_all([totals(name, df) for name, df in marts.items()]).withColumnRenamed("total", "rollup_total")
+    return of_marts.join(F.broadcast(of_fact), "measure").select(  # a row per measure
+        "rollup",
+        "measure",
+        "fact_total",
+        "rollup_total",
+        (F.col("fact_total") - F.col("rollup_total")).cast(exact).alias("difference"),
+        F.col("fact_total").eqNullSafe(F.col("rollup_total")).alias("passed"),
+    )
 
 
 def platform_summary(unified: DataFrame, total_label: str = "Total") -> DataFrame:

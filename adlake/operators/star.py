@@ -8,7 +8,7 @@ grouping, once per dimension row rather than once per fact row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlake.functions import keys
@@ -18,10 +18,8 @@ from adlake.functions.kpis import (
     KPIS,
     SOCIAL_ENGAGEMENTS_SQL,
     SOCIAL_RATE_AS_WRITTEN_SQL,
-    social_engagement_rate_as_written,
-    social_engagements,
 )
-from adlake.functions.ratios import money_units, safe_ratio, units_to_money
+from adlake.functions.ratios import money_units, units_to_money
 
 FACT_COLUMNS: tuple[str, ...] = (
     "ad_performance_key", "date_key", "platform_key", "campaign_key", "ad_group_id", "ad_group_name",
@@ -47,30 +45,12 @@ DIM_CAMPAIGN_COLUMNS = (
 )
 
 
-def fact_columns(as_written: bool = False, carry: tuple[str, ...] = ()) -> list[Column]:
-    """Expressions of the fact's columns over a unified relation.
+def fact_sql(as_written: bool = False, carry: tuple[str, ...] = ()) -> list[str]:
+    """The fact's columns as SQL expressions over a unified relation.
 
     ``as_written`` reproduces the unparenthesized social engagement rate.
     ``carry`` names unified columns (such as ``platform``) to keep after them.
     """
-    exprs: dict[str, Column] = {
-        "ad_performance_key": keys.ad_performance_key(),
-        "date_key": keys.date_key("ad_date"),
-        "platform_key": keys.platform_key(),
-        "campaign_key": keys.campaign_key(),
-        "social_engagements": social_engagements(),
-        "social_engagement_rate": (
-            social_engagement_rate_as_written() if as_written else safe_ratio(social_engagements(), "impressions")
-        ),
-    }
-    for name in FACT_COLUMNS:
-        if name not in exprs:
-            exprs[name] = KPIS[name].column() if name in KPIS else F.col(name)
-    return [exprs[n].alias(n) for n in FACT_COLUMNS] + [F.col(c) for c in carry]
-
-
-def fact_sql(as_written: bool = False, carry: tuple[str, ...] = ()) -> list[str]:
-    """The fact's columns as SQL expressions over a unified relation (see ``fact_columns``)."""
     exprs = {
         "ad_performance_key": keys.surrogate_key_sql("platform", "ad_date", "campaign_id", "ad_group_id"),
         "date_key": keys.date_key_sql("ad_date"),
@@ -146,8 +126,35 @@ def dim_campaign(unified: DataFrame) -> DataFrame:
     )
 
 
+def campaign_history(unified_loaded: DataFrame) -> DataFrame:
+    """Every name a campaign carried, with its objective and the days it was valid.
+
+    A day's name is that of its latest load (the greatest name on a tie); a
+    version is a run of days with one name, and lasts until the next one begins.
+    """
+    campaign = ["platform", "campaign_id"]
+    complete = unified_loaded.dropna(subset=["campaign_id", "ad_date", "campaign_name"])
+    per_name = complete.groupBy(*campaign, "ad_date", "campaign_name").agg(F.max("loaded_at").alias("loaded_at"))
+    latest = F.max(F.struct("loaded_at", "campaign_name"))["campaign_name"]
+    days = per_name.groupBy(*campaign, "ad_date").agg(latest.alias("campaign_name"))
+    by_date = Window.partitionBy(*campaign).orderBy("ad_date")
+    changed = ~F.col("campaign_name").eqNullSafe(F.lag("campaign_name").over(by_date))
+    versions = days.withColumn("changed", changed).where("changed").withColumnRenamed("ad_date", "valid_from")
+    by_start = Window.partitionBy(*campaign).orderBy("valid_from")
+    following = F.lead("valid_from").over(by_start)
+    return versions.select(
+        *campaign,
+        F.row_number().over(by_start).alias("version"),
+        "campaign_name",
+        campaign_objective("campaign_name").alias("campaign_objective"),
+        "valid_from",
+        F.date_sub(following, 1).alias("valid_to"),
+        following.isNull().alias("is_current"),
+    )
+
+
 def with_dimension(df: DataFrame, dim: DataFrame, key: str, columns: list[str], small: bool = False) -> DataFrame:
-    """Inner many-to-one join adding dimension columns by key.
+    """Many-to-one join adding dimension columns by key; rows without a match keep NULLs.
 
     ``small`` marks a dimension whose size is bounded by configuration (such as
     the platform dimension) and may be broadcast; other dimensions are left to
@@ -155,11 +162,11 @@ def with_dimension(df: DataFrame, dim: DataFrame, key: str, columns: list[str],
     the threshold.
     """
     d = dim.select(key, *columns)
-    return df.join(F.broadcast(d) if small else d, key, "inner")
+    return df.join(F.broadcast(d) if small else d, key, "left")
 
 
 def star_view(fct: DataFrame, d_date: DataFrame, d_platform: DataFrame, d_campaign: DataFrame) -> DataFrame:
-    """The fact with all three dimensions' attributes attached."""
+    """Every fact row with the attributes of all three dimensions."""
     out = with_dimension(fct, d_date, "date_key", [c for c in DIM_DATE_COLUMNS if c != "date_key"])
     out = with_dimension(out, d_platform, "platform_key", [c for c in DIM_PLATFORM_COLUMNS if c != "platform_key"], small=True)
     camp = [c for c in DIM_CAMPAIGN_COLUMNS if c not in ("campaign_key", "platform_key", "platform")]

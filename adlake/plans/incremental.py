@@ -1,48 +1,54 @@
 """Incremental upserts into stored tables: the latest version of each key wins.
 
-Parquet tables cannot be updated in place, so a merge rewrites only the
-partitions that the new rows touch: the stored table is partitioned by month
-of the reporting day, the affected partitions are read back (partition
-pruning keeps the rest untouched), merged with the new rows by keeping the
-greatest ``loaded_at`` per key, and written with dynamic partition overwrite.
-The merged rows are checkpointed into the shared folder first, because the
-write replaces the very files they were read from.
-
-A merge is idempotent: replaying a batch after a failure yields the same
-table, so a restarted job neither loses nor double-counts rows.
+A stored table is split into parts (such as months of the reporting day).  A
+merge reads back only the parts that the new rows touch, keeps the greatest
+``loaded_at`` per key, and writes those parts into a new version folder beside
+the old ones.  A small file then names the current version of every part.  Until
+it is there, readers see the table as it was; so a merge that stops half-way
+loses nothing, and replaying a batch gives the same table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from adlake.operators.restatements import latest_per_grain
 from adlake.operators.staging import unified_from_raw
-from adlake.operators.star import FACT_COLUMNS, fact_columns
-from adlake.session import shared_dir
+from adlake.operators.star import FACT_COLUMNS, fct_ad_performance
+from adlake.sources.sinks import table_exists
 
 PARTITION_COLUMN = "ad_month"
 
 
-def month_of(date_col: str = "ad_date") -> F.Column:
-    return F.date_format(F.col(date_col), "yyyy-MM")
+def month_of(date_col: str = "ad_date") -> Column:
+    return F.coalesce(F.date_format(date_col, "yyyy_MM"), F.lit("undated"))
 
 
-def wall_clock(moment) -> F.Column:
-    """A zone-free timestamp literal, independent of the session and process time zones."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+def bucket_of(*columns: str, buckets: int = 64) -> Column:
+    """One of a fixed number of parts, by hash."""
+    return F.format_string("b%02d", F.pmod(F.xxhash64(*columns), F.lit(buckets)))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+def current_parts(spark: SparkSession, path: str) -> tuple[int, dict[str, int]]:
+    """The last version, and the version that holds each part."""
+    if not table_exists(spark, f"{path}/current"):
+        return 0, {}
+    rows = spark.read.schema("part string, version int, at int").parquet(f"{path}/current").collect()  # a row per part and merge
+    last = max(row["at"] for row in rows)
+    return last, {row["part"]: row["version"] for row in rows if row["at"] == last}
+
+
+def read_merged(spark: SparkSession, path: str, parts: dict[str, int] | None = None, part_col: str = PARTITION_COLUMN) -> DataFrame:
+    """The current rows of a merged table, or of some of its parts."""
+    parts = current_parts(spark, path)[1] if parts is None else parts
+    chosen = F.lit(False)
+    for version in sorted(set(parts.values())):
+        chosen = chosen | ((F.col("version") == version) & F.col(part_col).isin([p for p, v in parts.items() if v == version]))
+    return spark.read.parquet(f"{path}/data").where(chosen).drop("version")
 
 
 def merge_latest(
@@ -51,37 +57,25 @@ def merge_latest(
     path: str,
     keys: Sequence[str],
     order_col: str = "loaded_at",
-    partition_col: str = PARTITION_COLUMN,
+    part_col: str = PARTITION_COLUMN,
 ) -> None:
     """Upserts ``updates`` into the table at ``path``: per key, the greatest order_col wins.
 
-    ``updates`` must carry ``partition_col``; rows of one key must always map
-    to the same partition.
+    ``updates`` must carry ``part_col``, a text; rows of one key must always map
+    to the same part.
     """
-    shared_dir(spark)
-    columns = updates.columns
-    fresh = latest_per_grain(updates, tuple(keys), order_col).select(*columns)
-    if not table_exists(spark, path):
-        fresh.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    touched = [row[0] for row in updates.select(part_col).distinct().collect()]  # bounded by the calendar or the buckets
+    if not touched:
         return
-    # The months a batch touches are few (bounded by the calendar), so they are
-    # gathered and used as a literal filter: Parquet partition pruning then
-    # reads only those partitions of the stored table.
-    touched = [r[0] for r in fresh.select(partition_col).distinct().collect()]
-    months = [m for m in touched if m is not None]
-    keep = F.col(partition_col).isin(*months) if months else F.lit(False)
-    if len(months) < len(touched):
-        keep = keep | F.col(partition_col).isNull()
-    stored = spark.read.parquet(path).where(keep).withColumn(partition_col, F.col(partition_col).cast("string"))
-    stored = stored.select(*columns)
-    merged = latest_per_grain(stored.unionByName(fresh), tuple(keys), order_col).select(*columns)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    last, parts = current_parts(spark, path)
+    rows = updates
+    if stored := {part: parts[part] for part in touched if part in parts}:
+        rows = rows.unionByName(read_merged(spark, path, stored, part_col).select(*updates.columns))
+    merged = latest_per_grain(rows, tuple(keys), order_col)
+    merged.write.mode("overwrite").partitionBy(part_col).parquet(f"{path}/data/version={last + 1}")
+    parts |= dict.fromkeys(touched, last + 1)
+    current = spark.createDataFrame(sorted(parts.items()), "part string, version int")
+    current.coalesce(1).write.mode("overwrite").parquet(f"{path}/current/at={last + 1}")
 
 
 # ---------------------------------------------------------------- the incremental fact
@@ -91,26 +85,20 @@ FACT_TABLE_EXTRAS = ("loaded_at", PARTITION_COLUMN)
 
 def fact_updates(unified_loaded: DataFrame) -> DataFrame:
     """Fact rows of new unified rows, with loaded_at and the partition column kept."""
-    with_month = unified_loaded.withColumn(PARTITION_COLUMN, month_of("ad_date"))
-    return with_month.select(*fact_columns(carry=FACT_TABLE_EXTRAS))
-
-
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The stored incremental fact in the fact's columns."""
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return fct_ad_performance(unified_loaded.withColumn(PARTITION_COLUMN, month_of()), carry=FACT_TABLE_EXTRAS)
 
 
-def load_batches(spark: SparkSession, raw_feeds: dict[str, DataFrame], period: str = "quarter") -> list[tuple]:
-    """Boundaries [start, end) of the loaded_at periods present, oldest first.
+def load_periods(raw_feeds: dict[str, DataFrame], period: str = "quarter") -> list[tuple[dt.date, dt.date | None]]:
+    """Boundaries [start, end) of the loading periods present, oldest first.
 
-    Only the distinct period starts reach the driver (a few per year).
+    Only the distinct first days reach the driver.  They are dates, so the
+    session's time zone plays no part.
     """
-    starts = None
-    for raw in raw_feeds.values():
-        s = raw.select(F.date_trunc(period, "loaded_at").alias("start")).distinct()
-        starts = s if starts is None else starts.union(s)
-    rows = sorted(r["start"] for r in starts.distinct().collect() if r["start"] is not None)
-    return [(a, b) for a, b in zip(rows, rows[1:] + [None])]
+    loaded = F.to_date("loaded_at")
+    first_day = loaded if period == "day" else F.trunc(loaded, period)
+    days = {row[0] for raw in raw_feeds.values() for row in raw.select(first_day).distinct().collect()} - {None}
+    starts = sorted(days)
+    return list(zip(starts, [*starts[1:], None]))
 
 
 def incremental_fact_upsert(
@@ -120,28 +108,21 @@ def incremental_fact_upsert(
     progress_path: str,
     period: str = "quarter",
 ) -> DataFrame:
-    """Merges the feeds into the stored fact one loaded_at period at a time.
+    """Merges the feeds into the stored fact one loading period at a time.
 
     After each merged period the last merged loaded_at is appended to a small
-    progress table; a restarted run skips periods already recorded there.
+    progress table; a restarted run skips periods that ended before it.
     """
-    done_until = None
+    done = None
     if table_exists(spark, progress_path):
-        done_until = spark.read.parquet(progress_path).agg(F.max("merged_until")).first()[0]
-    for start, end in load_batches(spark, raw_feeds, period):
-        if done_until is not None and end is not None and end <= done_until:
+        done = spark.read.parquet(progress_path).agg(F.to_date(F.max("last_merged_loaded_at"))).first()[0]
+    for start, end in load_periods(raw_feeds, period):
+        if done is not None and end is not None and end <= done:
             continue
-        window = F.col("loaded_at") >= wall_clock(start)
+        within = F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz")
         if end is not None:
-            window = window & (F.col("loaded_at") < wall_clock(end))
-        batch = {p: df.where(window) for p, df in raw_feeds.items()}
-        updates = fact_updates(unified_from_raw(batch, keep=("loaded_at",)))
-        merge_latest(spark, updates, fact_path, ["ad_performance_key"])
-        last = unified_from_raw(batch, keep=("loaded_at",)).agg(F.max("loaded_at").alias("last_merged_loaded_at"))
-        record = last.select(
-            wall_clock(end if end is not None else start).alias("merged_until"), "last_merged_loaded_at"
-        )
-        if end is None:
-            record = last.select(F.col("last_merged_loaded_at").alias("merged_until"), "last_merged_loaded_at")
-        record.write.mode("append").parquet(progress_path)
-    return read_fact(spark, fact_path)
+            within = within & (F.col("loaded_at") < F.lit(end).cast("timestamp_ntz"))
+        rows = unified_from_raw({platform: raw.where(within) for platform, raw in raw_feeds.items()}, keep=("loaded_at",))
+        merge_latest(spark, fact_updates(rows), fact_path, ["ad_performance_key"])
+        rows.agg(F.max("loaded_at").alias("last_merged_loaded_at")).write.mode("append").parquet(progress_path)
+    return read_merged(spark, fact_path).select(*FACT_COLUMNS)

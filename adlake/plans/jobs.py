@@ -2,27 +2,33 @@
 
 Each job takes a SparkSession and the folder holding the landed Parquet tables
 (``raw_facebook_ads``, ``raw_google_ads``, ``raw_tiktok_ads``, ``feed_lines``,
-``feed_manifest``) and returns a DataFrame.  Jobs that store tables or
-checkpoints put them in a fresh run folder inside the shared folder named by
-``spark.checkpoint.dir``.
+``feed_manifest``, ``feed_files``) and returns a DataFrame.  Jobs that store
+tables or checkpoints keep them inside the shared folder named by
+``spark.checkpoint.dir``, in a place that depends on the job and its input folder
+only: a second run replaces the tables of the first, or goes on from them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake import session
-from adlake.functions.frames import spread
+from adlake.functions.frames import union_all
 from adlake.operators import approx, audits, budget, quality, restatements, rollups, star, timeseries
 from adlake.operators.staging import stage, unified_from_raw
 from adlake.plans import incremental, marts
-from adlake.sources import csv_lines
-from adlake.sources.feeds import FACEBOOK, FEEDS, GOOGLE, TIKTOK, read_feed, read_feeds, read_table
-from adlake.sources.sinks import export_csv, write_table, write_tables
+from adlake.plans.folders import job_dir, state_dir
+from adlake.sources import csv_files, csv_lines
+from adlake.session import shared_dir
+from adlake.sources.feeds import FACEBOOK, FEEDS, GOOGLE, GRAIN, TIKTOK, FeedSpec, read_feed, read_feeds, read_table
+from adlake.sources.sinks import export_csv, land_raw, write_table, write_tables
 from adlake.streaming import feeds as stream_feeds
 from adlake.streaming import jobs as streaming
 
+FEED_TABLES = tuple(spec.table for spec in FEEDS)
+
 # ---------------------------------------------------------------- inputs
 
 
@@ -58,8 +64,8 @@ def build_unified(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the fact table (replaced on each run) and returns it as stored."""
-    path = f"{session.run_dir(spark, 'fact')}/fct_ad_performance"
-    write_table(star.fct_ad_performance(spread(unified(spark, base_dir))), path)
+    path = f"{job_dir(spark, 'fact', base_dir)}/fct_ad_performance"
+    write_table(star.fct_ad_performance(unified(spark, base_dir)), path)
     return spark.read.parquet(path)
 
 
@@ -187,7 +193,7 @@ def raw_feed_not_null_violations(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.run_quality_report(read_feeds(spark, base_dir))
+    return marts.run_quality_report(spark, read_feeds(spark, base_dir), job_dir(spark, "checked", base_dir))
 
 
 # ---------------------------------------------------------------- audits
@@ -217,10 +223,11 @@ def video_funnel_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Writes the current-state table (one row per grain) and returns it as stored."""
-    path = f"{session.run_dir(spark, 'current')}/ads_current"
-    write_table(restatements.merge_restatements(unified(spark, base_dir, keep=("loaded_at",))), path)
-    return spark.read.parquet(path)
+    """Merges the report rows into the stored current-state table (one row per grain) and returns it."""
+    path = f"{state_dir(spark, 'current', base_dir, FEED_TABLES)}/ads_current"
+    rows = unified(spark, base_dir, keep=("loaded_at",)).withColumn(incremental.PARTITION_COLUMN, incremental.month_of())
+    incremental.merge_latest(spark, rows, path, GRAIN)
+    return incremental.read_merged(spark, path).select(*restatements.CURRENT_COLUMNS)
 
 
 def restatement_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -273,28 +280,50 @@ def approx_top_campaigns_by_spend(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def rebuild_marts(spark: SparkSession, base_dir: str) -> DataFrame:
-    target = f"{session.run_dir(spark, 'marts')}"
-    return marts.rebuild_marts(spark, read_feeds(spark, base_dir), target)
+    return marts.rebuild_marts(spark, read_feeds(spark, base_dir), job_dir(spark, "marts", base_dir))
+
+
+def publish_named_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores the nine marts under their names and describes every column found there."""
+    target = job_dir(spark, "marts", base_dir)
+    marts.rebuild_marts(spark, read_feeds(spark, base_dir), target)
+    marts.open_named_marts(spark, target)
+    return marts.describe_marts(spark)
+
+
+def build_marts_from_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From uploaded report files to the nine stored marts; returns the daily KPIs per platform."""
+    root = job_dir(spark, "uploads", base_dir)
+    files = read_table(spark, base_dir, "feed_files")
+    landed = {spec.platform: csv_files.load_feed_files(files, spec) for spec in FEEDS}
+    land_raw(spark, landed, root)
+    raw = {spec.platform: spark.read.parquet(f"{root}/{spec.table}") for spec in FEEDS}
+    marts.rebuild_marts(spark, raw, f"{root}/marts")
+    return spark.read.parquet(f"{root}/marts/agg_platform_day")
+
+
+def check_rollup_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    layers = marts.build_layers(read_feeds(spark, base_dir), f"{job_dir(spark, 'totals', base_dir)}/daily_sums")
+    return rollups.rollup_totals(layers["fct_ad_performance"], {name: layers[name] for name in marts.ROLLUPS})
 
 
 def gated_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = session.run_dir(spark, "gated")
-    return marts.gated_build(spark, read_feeds(spark, base_dir), f"{run}/marts", f"{run}/exports")
+    run = job_dir(spark, "gated", base_dir)
+    return marts.gated_build(spark, read_feeds(spark, base_dir), f"{run}/work", f"{run}/marts", f"{run}/exports")
 
 
 def export_marts_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    layers = marts.build_layers(read_feeds(spark, base_dir))
-    out = session.run_dir(spark, "exports")
-    return export_csv(spark, {n: layers[n] for n in marts.MART_NAMES}, out)
-
+    out = job_dir(spark, "exports", base_dir)
+    layers = marts.build_layers(read_feeds(spark, base_dir), f"{out}/daily_sums")
+    return export_csv(spark, {n: layers[n] for n in marts.MART_NAMES}, f"{out}/csv")
 
 
 # ---------------------------------------------------------------- CSV uploads
 
 
-def _land(spark: SparkSession, base_dir: str, spec, run: str | None = None) -> DataFrame:
+def _land(spark: SparkSession, base_dir: str, spec: FeedSpec) -> DataFrame:
     lines = read_table(spark, base_dir, "feed_lines")
-    path = f"{run or session.run_dir(spark, 'landing')}/{spec.table}"
+    path = f"{job_dir(spark, 'landing', base_dir)}/{spec.table}"
     write_table(csv_lines.land_feed_csv(lines, spec), path)
     return spark.read.parquet(path)
 
@@ -320,7 +349,7 @@ def feed_file_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes bad lines to a quarantine table, lands the good files, returns the quarantine."""
-    run = session.run_dir(spark, "quarantine")
+    run = job_dir(spark, "quarantine", base_dir)
     lines = read_table(spark, base_dir, "feed_lines")
     tables = {"quarantine": csv_lines.quarantine_bad_lines(lines)}
     tables.update({spec.table: csv_lines.land_feed_csv(lines, spec) for spec in FEEDS})
@@ -341,7 +370,7 @@ def load_csv_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
     rows are written per feed, and the result lists every column's inferred
     type with the number of rows loaded.
     """
-    run = session.run_dir(spark, "inferred")
+    run = job_dir(spark, "inferred", base_dir)
     lines = read_table(spark, base_dir, "feed_lines")
     reports = []
     for spec in FEEDS:
@@ -351,10 +380,12 @@ def load_csv_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
         loaded = spark.read.parquet(f"{run}/{spec.table}")
         rows = loaded.select(F.count(F.lit(1)).cast("long")).scalar()
         reports.append(inferred.withColumn("rows_loaded", rows))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out.orderBy("platform", "position")
+    return union_all(reports).orderBy("platform", "position")
+
+
+def load_csv_strict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed rows of all accepted report files, plain or compressed."""
+    return csv_files.load_csv_strict(read_table(spark, base_dir, "feed_files"))
 
 
 # ---------------------------------------------------------------- incremental and streaming
@@ -362,42 +393,38 @@ def load_csv_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def incremental_fact_upsert(spark: SparkSession, base_dir: str, period: str = "quarter") -> DataFrame:
     """Replays the feeds in loaded_at periods, merging each into the stored fact."""
-    run = session.run_dir(spark, "incremental")
+    run = state_dir(spark, "incremental", base_dir, FEED_TABLES)
     return incremental.incremental_fact_upsert(
         spark, read_feeds(spark, base_dir), f"{run}/fct_ad_performance", f"{run}/progress", period
     )
 
 
-def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
-    run = session.run_dir(spark, name)
-    return f"{run}/table", f"{run}/checkpoint"
+def _stream_feeds(spark: SparkSession, base_dir: str, job: Callable[..., DataFrame]) -> DataFrame:
+    """Runs a streaming job on the landed feeds, from where its last run stopped."""
+    run = state_dir(spark, job.__name__, base_dir, FEED_TABLES)
+    return job(spark, stream_feeds.table_streams(spark, base_dir), f"{run}/table", f"{run}/checkpoint")
 
 
 def stream_platform_day_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    table, ckpt = _stream_run(spark, "stream_platform_day")
-    return streaming.stream_platform_day_kpis(spark, stream_feeds.table_streams(spark, base_dir), table, ckpt)
+    return _stream_feeds(spark, base_dir, streaming.stream_platform_day_kpis)
 
 
 def stream_campaign_spend(spark: SparkSession, base_dir: str) -> DataFrame:
-    table, ckpt = _stream_run(spark, "stream_campaign_spend")
-    return streaming.stream_campaign_spend(spark, stream_feeds.table_streams(spark, base_dir), table, ckpt)
+    return _stream_feeds(spark, base_dir, streaming.stream_campaign_spend)
 
 
 def stream_check_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    table, ckpt = _stream_run(spark, "stream_check_counts")
-    return streaming.stream_check_counts(spark, stream_feeds.table_streams(spark, base_dir), table, ckpt)
+    return _stream_feeds(spark, base_dir, streaming.stream_check_counts)
 
 
 def stream_upsert_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
-    table, ckpt = _stream_run(spark, "stream_upsert")
-    return streaming.stream_upsert_restatements(spark, stream_feeds.table_streams(spark, base_dir), table, ckpt)
+    return _stream_feeds(spark, base_dir, streaming.stream_upsert_restatements)
 
 
 def stream_land_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    root, ckpt = _stream_run(spark, "stream_land")
-    schema = read_table(spark, base_dir, "feed_lines").schema
-    lines = stream_feeds.lines_stream(spark, base_dir, "feed_lines.parquet", schema)
-    return streaming.stream_land_feed_files(spark, lines, root, ckpt)
+    run = state_dir(spark, "stream_land_feed_files", base_dir, ["feed_lines"])
+    lines = stream_feeds.table_stream(spark, base_dir, "feed_lines")
+    return streaming.stream_land_feed_files(spark, lines, f"{run}/table", f"{run}/checkpoint")
 
 
 # ---------------------------------------------------------------- budget
@@ -414,3 +441,20 @@ def budget_reallocation(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_platform_spend_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each platform's share of each month's spend, with spend, conversions and CPA."""
     return timeseries.monthly_platform_spend_share(unified(spark, base_dir))
+
+
+def budget_reallocation_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return budget.budget_by_campaign(unified(spark, base_dir))
+
+
+def kpi_rollup_by_week_and_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollups.kpi_by_week_and_category(unified(spark, base_dir))
+
+
+def dim_campaign_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return star.campaign_history(unified(spark, base_dir, keep=("loaded_at",)))
+
+
+def reported_vs_final_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return restatements.reported_and_final_kpis(unified(spark, base_dir, keep=("loaded_at",)))

@@ -1,11 +1,10 @@
-"""Uploaded CSV files read from a folder, as a table of lines.
+"""Uploaded CSV files, plain or gzip-compressed, as a table of records.
 
-The strict loaders in ``adlake.sources.csv_lines`` work on a table of lines
-(file name, line number, text, arrival time).  This module produces that
-table from files: each file is read whole (``wholetext``), so its lines can be
-numbered exactly, and split into lines inside the task that read it.  A
-report file is one platform's report for a few days, so one file fits in a
-task comfortably; the files themselves are spread over all tasks.
+The strict loaders in ``adlake.sources.csv_lines`` work on records (file name,
+number, text).  Here a table of files (name and content) is cut into records: a
+line break within double quotes is text.  Each file is unpacked and cut by one
+task, since neither a compressed nor a quoted file can be entered in the middle,
+but its records leave the task in batches, so no file's records are held at once.
 
 File names are kept relative to the folder, so a layout of
 ``<folder>/<platform>/<report day>/<name>.csv`` yields names starting with the
@@ -15,12 +14,22 @@ platform, which is how the loaders tell the feeds apart.
 from __future__ import annotations
 
 import os
+import re
+import zlib
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlake.functions.frames import union_all
 from adlake.sources import csv_lines
-from adlake.sources.feeds import FeedSpec
+from adlake.sources.feeds import FEEDS, UNIFIED_COLUMNS, FeedSpec
+
+# Fields in double quotes (only a field's first character opens them), other fields, and commas.
+RECORD = re.compile(r'(?:(?<![^,\n])"[^"]*+(?:""[^"]*+)*+"|[^,\n]++|,)*+')
+RECORDS_AT_ONCE = 20_000
+RECORD_TYPE = "file_name string, line_no int, text string, received_at timestamp"
 
 
 def _local_path(uri):
@@ -28,51 +37,73 @@ def _local_path(uri):
     return F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.-]*:(//)?(?=/)", "")
 
 
-def read_upload_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """All lines of the CSV files under ``folder`` (recursively).
-
-    Columns: line_id (a hash of file name and line number), file_name
-    (relative to the folder), line_no (1-based), text (without the line feed)
-    and received_at (the file's modification time).
-    """
+def read_upload_files(spark: SparkSession, folder: str, pattern: str = "*.{csv,csv.gz}") -> DataFrame:
+    """The files under ``folder`` (recursively): file_name, relative to it, content and uploaded_at."""
     root = folder.rstrip("/")
     if "://" not in root and not root.startswith("/") and ":" not in root.split("/")[0]:
         root = os.path.abspath(root)
-    files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
-        .text(root, wholetext=True)
-        .select(
-            _local_path(F.col("_metadata.file_path")).alias("path"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.col("value"),
-        )
-    )
-    prefix = _local_path(F.lit(root))
-    named = files.withColumn("root", prefix).selectExpr(
-        "substring(path, length(root) + 2) AS file_name", "received_at", "value"
-    )
-    lines = named.select(
-        "file_name",
-        "received_at",
-        F.posexplode(F.split("value", "\n")).alias("pos", "text"),
-        F.size(F.split("value", "\n")).alias("n"),
-    )
-    # A final line feed leaves an empty last element, which is not a line.
-    lines = lines.where(~((F.col("pos") == F.col("n") - 1) & (F.col("text") == "")))
-    return lines.select(
-        F.xxhash64("file_name", "pos").alias("line_id"),
-        "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        "text",
-        F.col("received_at").cast("timestamp").alias("received_at"),
-    )
-
-
-def load_csv_strict(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
-    """Typed rows of one feed's accepted CSV files under ``folder``.
-
-    Same rules as the line-table loader: header skipped, quoting and NULL
-    tokens honoured, and a file with any bad line rejected whole.
-    """
-    return csv_lines.land_feed_csv(read_upload_files(spark, folder), spec)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).load(root)
+    name = F.substr(_local_path(F.col("path")), F.length(_local_path(F.lit(root))) + 2)
+    return files.select(name.alias("file_name"), "content", F.col("modificationTime").alias("uploaded_at"))
+
+
+def unpacked(name: str, content: bytes) -> str:
+    """The file's text.  A gzip file may hold several members, one after the other."""
+    if not name.endswith(".gz"):
+        return content.decode("utf-8", "replace")
+    parts = []
+    while content:
+        member = zlib.decompressobj(wbits=31)
+        parts.append(member.decompress(content))
+        content = member.unused_data
+    return b"".join(parts).decode("utf-8", "replace")
+
+
+def cut_records(text: str) -> Iterator[str]:
+    """The records of a file; a final line feed ends the last one."""
+    at = 1 if text.startswith(csv_lines.BYTE_ORDER_MARK) else 0
+    while at < len(text):
+        found = RECORD.match(text, at)
+        yield found[0]
+        at = found.end() + 1
+
+
+def file_records(files: DataFrame) -> DataFrame:
+    """All records of a table of files: file_name, line_no (from 1), text and received_at."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, content, received in zip(batch["file_name"], batch["content"], batch["received_at"]):
+                rows = []
+                for number, text in enumerate(cut_records(unpacked(name, content)), 1):
+                    rows.append((name, number, text, received))
+                    if len(rows) == RECORDS_AT_ONCE:
+                        yield pd.DataFrame(rows, columns=["file_name", "line_no", "text", "received_at"])
+                        rows = []
+                yield pd.DataFrame(rows, columns=["file_name", "line_no", "text", "received_at"])
+
+    received = F.col("uploaded_at").cast("timestamp").alias("received_at")
+    records = files.select("file_name", "content", received).mapInPandas(cut, RECORD_TYPE)
+    return records.select(F.xxhash64("file_name", "line_no").alias("line_id"), "*")
+
+
+def load_feed_files(files: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Typed rows of one feed's accepted files, by the rules of the line-table loader."""
+    return csv_lines.land_feed_csv(file_records(csv_lines.of_feed(files, spec)), spec)
+
+
+def load_csv_strict(files: DataFrame, feeds: tuple[FeedSpec, ...] = FEEDS) -> DataFrame:
+    """Accepted rows of all feeds in the unified columns, with their file_name; money stays exact."""
+    parts = []
+    for spec in feeds:
+        rows = load_feed_files(files, spec)
+        own = {spec.renames.get(name, name): name for name in spec.raw_names if name not in spec.dropped}
+        money = {"spend", "conversion_value"}
+        columns = [
+            (F.lit(spec.platform) if name == "platform" else F.col(own[name]) if name in own else F.lit(None))
+            .cast("decimal(18,4)" if name in money else kind)
+            .alias(name)
+            for name, kind in UNIFIED_COLUMNS
+        ]
+        parts.append(rows.select("file_name", *columns))
+    return union_all(parts)

@@ -1,15 +1,14 @@
-"""Strict loading of uploaded CSV report files, line by line.
-
-Uploads arrive as a table of lines (file name, line number, text).  Each file's
-first line is its header.  A data line is split into fields with a CSV-aware
-regular expression (fields may be enclosed in double quotes, where a doubled
-quote stands for one quote and commas are text), and every field is checked
-against its feed's column type.  A file loads all or nothing: one bad line
-rejects the whole file.
-
-Everything is a built-in Spark expression evaluated on the executors: there is
-no Python per line, and the only shuffles are the per-file verdicts (one row
-per file) joined back to the lines.
+"""Strict loading of uploaded CSV report files, record by record.
+
+Uploads arrive as a table of records (file name, number, text); the first one of
+each file is its header.  A record is split into fields with a CSV-aware regular
+expression: fields may be enclosed in double quotes, where a doubled quote stands
+for one quote and commas are text.  Every field is checked against its feed's
+column type.  A file loads all or nothing: one bad record rejects the whole file.
+
+Everything is a built-in Spark expression evaluated on the executors.  The only
+shuffles are the per-file headers and verdicts, one row per file, joined back to
+the records.
 """
 
 from __future__ import annotations
@@ -19,227 +18,151 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlake.functions.frames import spread
 from adlake.sources.feeds import FEEDS, FeedSpec
 
-# One CSV field: either a quoted field ("" escapes a quote) or unquoted text.
-FIELD_PATTERN = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# A comma and the field behind it: quoted text, text that doesn't begin with a quote, or nothing.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
 # Unquoted fields with this text are NULL.
 NULL_TOKENS = ("", "NULL", "null")
 BYTE_ORDER_MARK = "﻿"
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+ERROR_WORDS = {"date": "not a valid yyyy-mm-dd date", "bigint": "count is not a whole number"}
+RECORD_COLUMNS = ("line_id", "file_name", "line_no", "text", "received_at")
 
 
 def platform_of(file_name: Column | str = "file_name") -> Column:
     """The feed a file belongs to: the file name up to its first '/'."""
-    c = F.col(file_name) if isinstance(file_name, str) else file_name
-    return F.substring_index(c, "/", 1)
+    return F.substring_index(file_name, "/", 1)
 
 
-def clean_line(text: Column) -> Column:
-    """The line without a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(text, f"^{BYTE_ORDER_MARK}", ""), "\r$", "")
+def clean_record(text: Column, line_no: Column) -> Column:
+    """The record without a file's leading byte-order mark and a trailing carriage return."""
+    unmarked = F.when((line_no == 1) & text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(unmarked.endswith("\r"), F.left(unmarked, F.length(unmarked) - 1)).otherwise(unmarked)
 
 
 def raw_fields(clean: Column) -> Column:
-    """The line's fields as written (quotes included)."""
-    return F.regexp_extract_all(clean, F.lit(FIELD_PATTERN), 1)
-
+    """The record's fields as written (quotes included)."""
+    return F.regexp_extract_all(F.concat(F.lit(","), clean), F.lit(FIELD_PATTERN), F.lit(1))
 
-def _sql_str(text: str) -> str:
-    """A Spark SQL string literal for text (backslashes and quotes escaped)."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
+def field_value(raw: Column) -> Column:
+    """A field's text: quotes removed and unescaped; unquoted NULL tokens are NULL."""
+    unquoted = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(raw.startswith('"'), unquoted).when(~raw.isin(*NULL_TOKENS), raw)
 
-NULL_TOKENS_SQL = ", ".join(_sql_str(t) for t in NULL_TOKENS)
-
-
-def _value_sql(i: int) -> str:
-    """SQL for field i's value: quotes removed and unescaped; unquoted NULL tokens are NULL."""
-    raw = f"get(__fields, {i})"
-    return (
-        f"CASE WHEN startswith({raw}, '\"') THEN replace(substring({raw}, 2, length({raw}) - 2), '\"\"', '\"') "
-        f"WHEN {raw} IN ({NULL_TOKENS_SQL}) THEN CAST(NULL AS STRING) ELSE {raw} END"
-    )
 
-
-def _value(fields: Column, i: int) -> Column:
-    """Field i's value (fields in a column named ``__fields``)."""
-    return F.expr(_value_sql(i))
-
-
-def typed_sql(v: str, type_name: str) -> tuple[str, str | None]:
-    """(typed value, error condition) as SQL over a string column v; no check for text."""
+def typed(value: Column, type_name: str) -> Column:
+    """A field's value in its column's type, NULL if it has none."""
     if type_name == "string":
-        return v, None
+        return value
     if type_name == "date":
-        return (
-            f"try_to_date({v}, 'yyyy-MM-dd')",
-            f"{v} IS NOT NULL AND (NOT ({v} RLIKE {_sql_str(DATE_PATTERN)}) OR try_to_date({v}, 'yyyy-MM-dd') IS NULL)",
-        )
-    number = f"CASE WHEN {v} RLIKE {_sql_str(NUMBER_PATTERN)} THEN {v} END"
+        return F.when(value.rlike(DATE_PATTERN), F.try_to_date(value, "yyyy-MM-dd"))
+    number = F.when(value.rlike(NUMBER_PATTERN), value)
     if type_name == "bigint":
-        exact = f"try_cast({number} AS decimal(38,10))"
-        typed = f"try_cast(CASE WHEN {exact} = floor({exact}) THEN {exact} END AS bigint)"
-    else:
-        typed = f"try_cast({number} AS {type_name})"
-    return typed, f"{v} IS NOT NULL AND {typed} IS NULL"
-
-
-ERROR_WORDS = {"date": "not a valid yyyy-mm-dd date", "bigint": "count is not a whole number"}
+        exact = number.try_cast("decimal(38,10)")
+        return F.when(exact == F.floor(exact), exact).try_cast("bigint")
+    return number.try_cast(type_name)
 
 
-def _split_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
-    """Data lines with their raw fields and their file's header field count."""
-    lines = spread(lines)
-    split = lines.select(*keep, clean_line(F.col("text")).alias("__clean")).withColumn(
-        "__fields", raw_fields(F.col("__clean"))
-    )
-    headers = split.where(F.col("line_no") == 1).groupBy("file_name").agg(F.max(F.size("__fields")).alias("__expected"))
-    return split.where(F.col("line_no") > 1).join(headers, "file_name", "left")
+def _columns_of_feed(feeds: Sequence[FeedSpec]) -> Column:
+    """The (name, type) of every column of the feed named by ``feed``; NULL for an unknown feed."""
+    listed = F.lit(None)
+    for spec in feeds:
+        columns = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(kind).alias("type")) for name, kind in spec.columns))
+        listed = F.when(F.col("feed") == spec.platform, columns).otherwise(listed)
+    return listed
 
 
-def _values(data: DataFrame, keep: list[str], width: int) -> DataFrame:
-    return data.selectExpr(
-        *keep,
-        "__expected",
-        "size(__fields) AS __n",
-        "array_join(__fields, ',') = __clean AS __well_formed",
-        *[f"{_value_sql(i)} AS __v{i}" for i in range(width)],
-    )
+def _field_error(value: Column, column: Column, types: Sequence[str]) -> Column:
+    """What is wrong with a field, NULL if nothing is."""
+    error = F.lit(None).cast("string")
+    for kind in types:
+        words = ERROR_WORDS.get(kind, "number does not parse")
+        broken = (column["type"] == kind) & value.isNotNull() & typed(value, kind).isNull()
+        error = F.when(broken, F.format_string(f"%s: {words} (%s)", column["name"], value)).otherwise(error)
+    return error
 
 
-def _reason_sql(spec: FeedSpec, flags: dict[int, str] | None = None) -> str:
-    """SQL for the reason a line of this feed is bad (NULL when it is good).
+def judge_records(records: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
+    """Every data record with its field ``values`` and the ``reason`` it is bad (NULL when good).
 
-    ``flags`` maps field positions to already computed error flag columns;
-    without it the error conditions are written inline.
+    One pass serves all feeds: the field checks are written once and applied to
+    (value, column) pairs, so the generated code doesn't grow with the columns.
     """
-    messages = []
-    for i, (name, type_name) in enumerate(spec.columns):
-        _, bad = typed_sql(f"__v{i}", type_name)
-        if bad is None:
-            continue
-        cond = flags[i] if flags and i in flags else f"({bad})"
-        word = ERROR_WORDS.get(type_name, "number does not parse")
-        messages.append(f"CASE WHEN {cond} THEN format_string({_sql_str(name + ': ' + word + ' (%s)')}, __v{i}) END")
-    ncols = len(spec.columns)
-    shape_error = (
-        "CASE WHEN __expected IS NULL THEN 'file has no header line' "
-        "WHEN __n != __expected THEN format_string('has %d fields, header has %d', __n, __expected) "
-        f"WHEN __n != {ncols} THEN format_string('has %d fields, feed has {ncols} columns', __n) "
-        "WHEN NOT __well_formed THEN 'malformed quoting' END"
+    keep = [c for c in RECORD_COLUMNS if c in records.columns]
+    split = (
+        records.withColumn("clean", clean_record(F.col("text"), F.col("line_no")))
+        .withColumn("raw", raw_fields(F.col("clean")))
+        .select(*keep, "raw", (F.array_join("raw", ",") == F.col("clean")).alias("well_formed"))
     )
-    value_errors = f"concat_ws('; ', array({', '.join(messages)}))" if messages else "''"
-    return f"coalesce({shape_error}, CASE WHEN {value_errors} != '' THEN {value_errors} END)"
-
-
-def parse_feed_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Every data line of one feed's files, typed, with a reason when it is bad.
-
-    Columns: line_id, file_name, line_no, text, received_at (when present),
-    the feed's raw columns in file order, and ``reason`` (NULL for a good line).
-    The work is staged as a few projections with named intermediate columns
-    (written as SQL expressions); Catalyst fuses them into one codegen stage.
-    """
-    keep = [c for c in ("line_id", "file_name", "line_no", "text", "received_at") if c in lines.columns]
-    data = _split_lines(lines.where(F.col("file_name").startswith(f"{spec.platform}/")), keep)
-    names = [name for name, _ in spec.columns]
-    values = _values(data, keep, len(names))
-    typed_exprs: list[str] = []
-    flag_exprs: list[str] = []
-    flags: dict[int, str] = {}
-    for i, (name, type_name) in enumerate(spec.columns):
-        typed, bad = typed_sql(f"__v{i}", type_name)
-        typed_exprs.append(f"{typed} AS `{name}`")
-        if bad is not None:
-            flag_exprs.append(f"{bad} AS __bad{i}")
-            flags[i] = f"__bad{i}"
-    typed = values.selectExpr(
-        *keep, "__expected", "__n", "__well_formed", *[f"__v{i}" for i in range(len(names))], *typed_exprs, *flag_exprs
+    headers = split.where("line_no = 1").groupBy("file_name").agg(F.max(F.size("raw")).alias("expected"))
+    data = (
+        split.where("line_no > 1")
+        .join(headers, "file_name", "left")
+        .withColumn("feed", platform_of())
+        .withColumn("columns", _columns_of_feed(feeds))
+        .withColumn("values", F.transform("raw", field_value))
+    )
+    types = sorted({kind for spec in feeds for _, kind in spec.columns} - {"string"})
+    errors = F.concat_ws("; ", F.zip_with("values", "columns", lambda value, column: _field_error(value, column, types)))
+    n, expected = F.size("raw"), F.col("expected")
+    reason = (
+        F.when(F.col("columns").isNull(), "unknown feed")
+        .when(expected.isNull(), "file has no header line")
+        .when(~F.col("well_formed"), "malformed quoting")
+        .when(n != expected, F.format_string("has %d fields, header has %d", n, expected))
+        .when(n != F.size("columns"), F.format_string("has %d fields, feed has %d columns", n, F.size("columns")))
+        .otherwise(F.nullif(errors, F.lit("")))
     )
-    return typed.selectExpr(*keep, *[f"`{n}`" for n in names], f"{_reason_sql(spec, flags)} AS reason")
+    return data.select(*keep, "feed", "values", reason.alias("reason"))
 
 
-def judge_lines(lines: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
-    """Every data line of every feed with the reason it is bad (NULL when good), in one pass.
+def accepted_records(records: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
+    """The judged records of all files without a bad one."""
+    judged = judge_records(records, feeds)
+    rejected = judged.where("reason is not null").select("file_name").distinct()
+    return judged.join(rejected, "file_name", "left_anti")
 
-    The feed of a line comes from its file name; lines of an unknown feed are
-    bad.  One scan of the lines and one header join serve all feeds: each
-    field position looks up its feed's column name and type, and one generic
-    check per position and type does the rest.
-    """
-    keep = ["line_id", "file_name", "line_no", "text"]
-    data = _split_lines(lines, keep).withColumn("__feed", platform_of("file_name"))
-    width = max(len(f.columns) for f in feeds)
-    values = _values(data, keep + ["__feed"], width)
-    known = ", ".join(_sql_str(f.platform) for f in feeds)
-    ncols = " ".join(f"WHEN {_sql_str(f.platform)} THEN {len(f.columns)}" for f in feeds)
-    lookups = [f"CASE __feed {ncols} END AS __ncols"]
-    for i in range(width):
-        names = " ".join(f"WHEN {_sql_str(f.platform)} THEN {_sql_str(f.columns[i][0])}" for f in feeds if i < len(f.columns))
-        types = " ".join(f"WHEN {_sql_str(f.platform)} THEN {_sql_str(f.columns[i][1])}" for f in feeds if i < len(f.columns))
-        lookups += [f"CASE __feed {names} END AS __name{i}", f"CASE __feed {types} END AS __type{i}"]
-    typed = values.selectExpr(*keep, "__feed", "__expected", "__n", "__well_formed", *[f"__v{i}" for i in range(width)], *lookups)
-    type_names = sorted({t for f in feeds for _, t in f.columns} - {"string"})
-    flags = []
-    for i in range(width):
-        branches = []
-        for t in type_names:
-            _, bad = typed_sql(f"__v{i}", t)
-            word = ERROR_WORDS.get(t, "number does not parse")
-            branches.append(f"WHEN {_sql_str(t)} THEN CASE WHEN {bad} THEN format_string('%s: {word} (%s)', __name{i}, __v{i}) END")
-        flags.append(f"CASE __type{i} {' '.join(branches)} END AS __err{i}")
-    checked = typed.selectExpr(*keep, "__feed", "__expected", "__n", "__well_formed", "__ncols", *flags)
-    shape_error = (
-        f"CASE WHEN __feed NOT IN ({known}) THEN 'unknown feed' "
-        "WHEN __expected IS NULL THEN 'file has no header line' "
-        "WHEN __n != __expected THEN format_string('has %d fields, header has %d', __n, __expected) "
-        "WHEN __n != __ncols THEN format_string('has %d fields, feed has %d columns', __n, __ncols) "
-        "WHEN NOT __well_formed THEN 'malformed quoting' END"
-    )
-    value_errors = f"concat_ws('; ', array({', '.join(f'__err{i}' for i in range(width))}))"
-    reason = f"coalesce({shape_error}, CASE WHEN {value_errors} != '' THEN {value_errors} END) AS reason"
-    return checked.selectExpr(*keep, reason)
+
+def typed_columns(spec: FeedSpec) -> list[Column]:
+    """The feed's raw columns from the ``values`` of its good records."""
+    return [typed(F.get("values", F.lit(i)), kind).alias(name) for i, (name, kind) in enumerate(spec.columns)]
 
 
-def file_verdicts(parsed: DataFrame) -> DataFrame:
-    """One row per file with data lines: data_rows, bad_rows, accepted."""
-    return parsed.groupBy("file_name").agg(
-        F.count(F.lit(1)).cast("long").alias("data_rows"),
-        F.count_if(F.col("reason").isNotNull()).cast("long").alias("bad_rows"),
-    ).withColumn("accepted", F.col("bad_rows") == 0)
+def of_feed(records: DataFrame, spec: FeedSpec) -> DataFrame:
+    return records.where(F.col("file_name").startswith(f"{spec.platform}/"))
 
 
 def land_feed_csv(lines: DataFrame, spec: FeedSpec, loaded_at: Column | None = None) -> DataFrame:
     """Typed rows of the feed's accepted files (a file with any bad line is rejected)."""
-    parsed = parse_feed_lines(lines, spec)
-    rejected = parsed.where(F.col("reason").isNotNull()).select("file_name").distinct()
-    good = parsed.join(rejected, "file_name", "left_anti")
+    good = accepted_records(of_feed(lines, spec), (spec,))
     # Load times are zone-free wall-clock times, like those of the landed tables.
     stamp = loaded_at if loaded_at is not None else F.localtimestamp()
-    return good.select(
-        "file_name", F.col("line_no").cast("int").alias("line_no"), *spec.raw_names, stamp.cast("timestamp_ntz").alias("loaded_at")
-    )
+    line_no = F.col("line_no").cast("int").alias("line_no")
+    return good.select("file_name", line_no, *typed_columns(spec), stamp.cast("timestamp_ntz").alias("loaded_at"))
 
 
 def feed_file_load_report(lines: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
     """Per uploaded file: platform, data rows, bad rows and whether it is accepted."""
     files = lines.select("file_name").distinct()
-    verdicts = file_verdicts(judge_lines(lines, feeds))
+    verdicts = judge_records(lines, feeds).groupBy("file_name").agg(
+        F.count("*").alias("data_rows"), F.count_if(F.col("reason").isNotNull()).alias("bad_rows")
+    )
+    data_rows, bad_rows = (F.coalesce(c, F.lit(0)).cast("long") for c in ("data_rows", "bad_rows"))
     return files.join(verdicts, "file_name", "left").select(
         "file_name",
-        platform_of("file_name").alias("platform"),
-        F.coalesce("data_rows", F.lit(0)).cast("long").alias("data_rows"),
-        F.coalesce("bad_rows", F.lit(0)).cast("long").alias("bad_rows"),
-        F.coalesce("accepted", F.lit(True)).alias("accepted"),
+        platform_of().alias("platform"),
+        data_rows.alias("data_rows"),
+        bad_rows.alias("bad_rows"),
+        (bad_rows == 0).alias("accepted"),
     )
 
 
 def quarantine_bad_lines(lines: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
     """Every data line that cannot be loaded, with the reason in words."""
-    bad = judge_lines(lines, feeds).where(F.col("reason").isNotNull())
+    bad = judge_records(lines, feeds).where(F.col("reason").isNotNull())
     return bad.select("line_id", "file_name", F.col("line_no").cast("int").alias("line_no"), "text", "reason")
 
 
@@ -260,45 +183,34 @@ def reconcile_load_counts(manifest: DataFrame, lines: DataFrame, feeds: Sequence
 
 # ---------------------------------------------------------------- inferred loading
 
-INFERRED_ORDER = ("bigint", "double", "string")
+# Numbers that come back unchanged from a bigint or double; anything else, such
+# as an id with leading zeros or of twenty digits, stays text.
+WHOLE_PATTERN = r"^(0|-?[1-9]\d{0,17})$"
+DECIMAL_PATTERN = r"^-?(0|[1-9]\d{0,14})(\.\d+)?([eE][+-]?\d{1,2})?$"
 
 
 def infer_column_types(lines: DataFrame, spec: FeedSpec, pinned: dict[str, str] | None = None) -> DataFrame:
-    """Infers each column's type from its values: bigint, else double, else string.
+    """Infers each column's type from the good lines: bigint, else double, else string.
 
     One distributed aggregation decides, per column, whether every non-NULL
     value is a whole number or a number; ``pinned`` columns keep their type.
-    Returns (column_name, inferred_type) in file order.
+    Returns (platform, position, column_name, inferred_type) in file order.
     """
-    pinned = pinned if pinned is not None else {"date": "date"}
-    split = lines.where(F.col("file_name").startswith(f"{spec.platform}/") & (F.col("line_no") > 1)).withColumn(
-        "__fields", raw_fields(clean_line(F.col("text")))
+    pinned = {"date": "date"} if pinned is None else pinned
+    good = judge_records(of_feed(lines, spec), (spec,)).where("reason is null")
+    per_column = good.select(F.posexplode("values").alias("position", "value")).groupBy("position").agg(
+        F.bool_and(F.col("value").rlike(WHOLE_PATTERN)).alias("whole"), F.bool_and(F.col("value").rlike(DECIMAL_PATTERN)).alias("number")
     )
-    aggs = []
-    for i, (name, _) in enumerate(spec.columns):
-        v = _value(F.col("__fields"), i)
-        aggs.append(F.bool_and(v.isNull() | v.rlike(r"^[+-]?\d+$")).alias(f"{name}__int"))
-        aggs.append(F.bool_and(v.isNull() | v.rlike(NUMBER_PATTERN)).alias(f"{name}__num"))
-    flags = split.agg(*aggs)
-    rows = []
-    for i, (name, _) in enumerate(spec.columns):
-        t = (
-            F.lit(pinned[name])
-            if name in pinned
-            else F.when(F.col(f"{name}__int"), "bigint").when(F.col(f"{name}__num"), "double").otherwise("string")
-        )
-        rows.append(F.struct(F.lit(i).alias("position"), F.lit(name).alias("column_name"), t.alias("inferred_type")))
-    return flags.select(F.lit(spec.platform).alias("platform"), F.inline(F.array(*rows)))
+    names = F.array(*(F.lit(name) for name in spec.raw_names))
+    kind = F.when(F.col("whole"), "bigint").when(F.col("number"), "double").otherwise("string")
+    for name, pinned_type in pinned.items():
+        kind = F.when(F.col("column_name") == name, pinned_type).otherwise(kind)
+    named = per_column.withColumn("column_name", F.get(names, F.col("position")))
+    return named.select(F.lit(spec.platform).alias("platform"), "position", "column_name", kind.alias("inferred_type"))
 
 
 def load_csv_inferred(lines: DataFrame, spec: FeedSpec, types: dict[str, str]) -> DataFrame:
-    """The feed's data lines typed with the given (inferred) types; unparsable values become NULL."""
-    split = lines.where(F.col("file_name").startswith(f"{spec.platform}/") & (F.col("line_no") > 1)).withColumn(
-        "__fields", raw_fields(clean_line(F.col("text")))
-    )
-    cols = []
-    for i, (name, _) in enumerate(spec.columns):
-        v = _value(F.col("__fields"), i)
-        t = types.get(name, "string")
-        cols.append((F.try_to_date(v, "yyyy-MM-dd") if t == "date" else v.try_cast(t) if t != "string" else v).alias(name))
-    return split.select("file_name", F.col("line_no").cast("int").alias("line_no"), *cols)
+    """The feed's good lines, typed with the given (inferred) types."""
+    good = judge_records(of_feed(lines, spec), (spec,)).where("reason is null")
+    columns = [typed(F.get("values", F.lit(i)), types.get(name, "string")).alias(name) for i, name in enumerate(spec.raw_names)]
+    return good.select("file_name", F.col("line_no").cast("int").alias("line_no"), *columns)

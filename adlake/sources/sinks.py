@@ -1,8 +1,8 @@
 """Sinks: stored tables and CSV exports.
 
 Both are written by the executors in parallel (a folder of part files per
-table); nothing is funnelled through the driver.  Row counts are read back
-from what was written, so a report states what actually landed.
+table); nothing is funnelled through the driver.  Row counts of exports are taken
+by the write itself, those of tables from what was written.
 """
 
 from __future__ import annotations
@@ -10,12 +10,21 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.functions.frames import union_all
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replaces the Parquet table at ``path`` with ``df``."""
     w = df.write.mode("overwrite")
@@ -67,7 +76,16 @@ def land_raw(spark: SparkSession, landed: Mapping[str, DataFrame], target: str)
     return write_tables(spark, tables, target).withColumnRenamed("mart", "table")
 
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+# Text is written and read exactly: outer spaces and line breaks are part of it.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_csv(
@@ -79,18 +97,17 @@ def export_csv(
     empty field, and there is no index column.  ``single_file`` coalesces to
     one part file, which only suits small tables.
     """
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
+    written = {name: Observation() for name in tables}
 
     def write(name: str) -> None:
         out = tables[name].coalesce(1) if single_file else tables[name]
-        out.write.mode("overwrite").options(**CSV_OPTIONS).csv(paths[name])
+        out = out.observe(written[name], F.count("*").alias("rows"))
+        out.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir.rstrip('/')}/{name}")
 
     run_concurrently({n: (lambda n=n: write(n)) for n in tables}, workers)
-    readers = {n: read_csv_export(spark, paths[n], tables[n].schema) for n in tables}
-    counts = count_written(readers, "mart", "rows_written").collect()
-    return spark.createDataFrame([tuple(r) for r in counts], "mart string, rows_written bigint")
+    return spark.createDataFrame([(name, rows.get["rows"]) for name, rows in written.items()], "mart string, rows_written bigint")
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Reads an export back with the table's schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS | {"emptyValue": "", "multiLine": "true"}).schema(schema).csv(path)

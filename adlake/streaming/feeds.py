@@ -18,43 +18,34 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from adlake.sources.feeds import FEEDS, FeedSpec
+from adlake.sources.feeds import FEEDS, FEEDS_BY_PLATFORM, read_table, table_path
 
 
-def feed_stream(
-    spark: SparkSession,
-    folder: str,
-    spec: FeedSpec,
-    file_glob: str | None = None,
-    max_files: int | None = None,
-    recursive: bool = False,
-) -> DataFrame:
-    """A stream of one feed's landed rows from the Parquet files in ``folder``.
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """A stream of the rows in the Parquet files at ``path``, in sub-folders too.
 
-    ``file_glob`` restricts the files (for a folder shared by several feeds);
-    ``recursive`` also picks up files in sub-folders (such as one per load day).
+    ``path`` may be one file or a folder to which files are added.
     """
-    reader = spark.readStream.schema(spec.landing_schema())
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def table_stream(spark: SparkSession, base_dir: str, table: str, max_files: int | None = None) -> DataFrame:
+    return file_stream(spark, table_path(base_dir, table), read_table(spark, base_dir, table).schema, max_files)
 
 
 def table_streams(spark: SparkSession, base_dir: str, max_files: int | None = None) -> dict[str, DataFrame]:
-    """Streams of the three landed feed tables stored as ``<table>.parquet`` in base_dir."""
-    return {f.platform: feed_stream(spark, base_dir, f, f"{f.table}.parquet", max_files) for f in FEEDS}
+    """Streams of the three landed feed tables in base_dir."""
+    return {f.platform: file_stream(spark, table_path(base_dir, f.table), f.landing_schema(), max_files) for f in FEEDS}
 
 
 def folder_streams(spark: SparkSession, folders: Mapping[str, str], max_files: int | None = 1) -> dict[str, DataFrame]:
     """Streams of feeds whose rows arrive as files in one folder per platform."""
-    by_platform = {f.platform: f for f in FEEDS}
-    return {p: feed_stream(spark, path, by_platform[p], "*.parquet", max_files, recursive=True) for p, path in folders.items()}
+    return {p: file_stream(spark, path, FEEDS_BY_PLATFORM[p].landing_schema(), max_files) for p, path in folders.items()}
 
 
 def run_to_completion(
@@ -79,16 +70,3 @@ def overwrite_sink(path: str) -> Callable[[DataFrame, int], None]:
         batch.write.mode("overwrite").parquet(path)
 
     return write
-
-
-def lines_stream(spark: SparkSession, folder: str, file_glob: str | None, schema, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
-
-
-def with_load_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("load_date", F.to_date("loaded_at"))

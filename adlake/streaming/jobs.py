@@ -14,10 +14,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlake.functions.frames import union_all
 from adlake.operators import rollups
 from adlake.operators.restatements import CURRENT_COLUMNS
 from adlake.operators.staging import unified_from_raw
-from adlake.plans.incremental import PARTITION_COLUMN, merge_latest, month_of, table_exists
+from adlake.plans.incremental import PARTITION_COLUMN, bucket_of, merge_latest, month_of, read_merged
 from adlake.sources import csv_lines
 from adlake.sources.feeds import FEEDS, GRAIN
 from adlake.streaming.feeds import overwrite_sink, run_to_completion
@@ -31,14 +32,23 @@ def stream_platform_day_kpis(spark: SparkSession, streams: Mapping[str, DataFram
 
 
 def stream_campaign_spend(spark: SparkSession, streams: Mapping[str, DataFrame], table: str, checkpoint: str) -> DataFrame:
-    """Running rows, spend, conversions and latest load per (platform, campaign_id)."""
+    """Running rows, spend, conversions and latest load per (platform, campaign_id).
+
+    Each batch passes on the campaigns it changed, and only the buckets that hold
+    them are written again.
+    """
     per_campaign = unified_from_raw(streams, keep=("loaded_at",)).groupBy("platform", "campaign_id").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         *rollups.unit_sums(["spend", "conversions"]),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    run_to_completion(per_campaign, checkpoint, overwrite_sink(table), output_mode="complete")
-    stored = spark.read.parquet(table)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        bucketed = batch.withColumn("bucket", bucket_of("platform", "campaign_id"))
+        merge_latest(spark, bucketed, table, ["platform", "campaign_id"], order_col="rows", part_col="bucket")
+
+    run_to_completion(per_campaign, checkpoint, upsert)
+    stored = read_merged(spark, table, part_col="bucket")
     return stored.select("platform", "campaign_id", "rows", *rollups.from_units(["spend", "conversions"]), "last_loaded_at")
 
 
@@ -73,7 +83,7 @@ def stream_upsert_restatements(spark: SparkSession, streams: Mapping[str, DataFr
         merge_latest(spark, batch, table, GRAIN)
 
     run_to_completion(rows, checkpoint, upsert, output_mode="append")
-    return spark.read.parquet(table).select(*CURRENT_COLUMNS)
+    return read_merged(spark, table).select(*CURRENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- CSV uploads
@@ -96,66 +106,34 @@ def _common_form(landed: DataFrame, spec) -> DataFrame:
     )
 
 
-def _judge_and_land(spark: SparkSession, root: str, tag: str, upto_batch: int | None, watermark_delay: str | None) -> None:
-    """Judges complete, not yet judged files and lands the accepted ones under ``tag``.
-
-    A file is complete once the latest arrival time seen, minus the delay, has
-    passed its own last line; with no delay every pending file is complete.
-    """
-    stats = spark.read.parquet(f"{root}/file_stats")
-    pending = spark.read.parquet(f"{root}/pending")
-    if upto_batch is not None:
-        stats = stats.where(F.col("batch") <= upto_batch)
-        pending = pending.where(F.col("batch") <= upto_batch)
-    per_file = stats.groupBy("file_name").agg(F.max("last_received_at").alias("last_received_at"))
-    if watermark_delay:
-        horizon = stats.select((F.max("last_received_at") - F.expr(f"INTERVAL {watermark_delay}")).alias("h")).scalar()
-        per_file = per_file.where(F.col("last_received_at") <= horizon)
-    if table_exists(spark, f"{root}/judged"):
-        judged = spark.read.parquet(f"{root}/judged").where(F.col("tag") != F.lit(tag))
-        per_file = per_file.join(judged.select("file_name"), "file_name", "left_anti")
-    complete = per_file.select("file_name")
-    lines = pending.join(complete, "file_name", "left_semi")
-    lines = lines.checkpoint(eager=True)
-    for spec in FEEDS:
-        landed = csv_lines.land_feed_csv(lines, spec)
-        landed.write.mode("overwrite").parquet(f"{root}/landed/{spec.table}/tag={tag}")
-    complete.withColumn("tag", F.lit(tag)).write.mode("overwrite").parquet(f"{root}/judged/tag={tag}")
-
-
-def stream_land_feed_files(
-    spark: SparkSession, lines: DataFrame, root: str, checkpoint: str, watermark_delay: str = "1 HOUR"
-) -> DataFrame:
+def stream_land_feed_files(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Lands uploaded CSV lines continuously with the strict rules, file by file.
 
-    Each micro-batch appends its lines to a pending table and its per-file
-    arrival statistics to a small table; files whose last line is older than
-    the delay behind the newest arrival are judged and, if accepted, landed.
-    Every write is keyed by the batch id, so a replayed batch overwrites its
-    own output.  When the available input is exhausted the remaining files
-    are judged as well.
+    Each micro-batch stores its lines and then judges the files they belong to,
+    with all of those files' lines so far.  So a late line changes the verdict
+    on its file, however late it is: a file's latest verdict counts, and only the
+    rows landed with it.  Lines are stored in buckets by file, and a batch reads
+    the buckets of its files only.  Every write is keyed by the batch id, so a
+    replayed batch overwrites its own output.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/pending/batch={batch_id}")
-        stats = batch.groupBy("file_name").agg(F.max("received_at").alias("last_received_at"))
-        stats.write.mode("overwrite").parquet(f"{root}/file_stats/batch={batch_id}")
-        _judge_and_land(spark, root, f"b{batch_id}", batch_id, watermark_delay)
+        new = f"{root}/lines/batch={batch_id}"
+        batch.withColumn("bucket", bucket_of("file_name", buckets=256)).write.mode("overwrite").partitionBy("bucket").parquet(new)
+        touched = spark.read.parquet(new).select("bucket", "file_name").distinct()
+        buckets = [row[0] for row in touched.select("bucket").distinct().collect()]  # 256 at most
+        so_far = spark.read.parquet(f"{root}/lines").where((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets))
+        theirs = so_far.join(touched.select("file_name"), "file_name", "left_semi")
+        for spec in FEEDS:
+            csv_lines.land_feed_csv(theirs, spec).write.mode("overwrite").parquet(f"{root}/landed/{spec.table}/batch={batch_id}")
+        touched.select("file_name").write.mode("overwrite").parquet(f"{root}/judged/batch={batch_id}")
 
     run_to_completion(lines, checkpoint, process, output_mode="append")
-    if table_exists(spark, f"{root}/pending"):
-        _judge_and_land(spark, root, "drained", None, None)
     return landed_lines(spark, root)
 
 
 def landed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The rows landed so far, in the common form."""
-    parts = []
-    for spec in FEEDS:
-        path = f"{root}/landed/{spec.table}"
-        if table_exists(spark, path):
-            parts.append(_common_form(spark.read.parquet(path).drop("tag"), spec))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The rows landed so far, in the common form: those of each file's latest verdict."""
+    latest = spark.read.parquet(f"{root}/judged").groupBy("file_name").agg(F.max("batch").alias("batch"))
+    parts = [spark.read.parquet(f"{root}/landed/{spec.table}").join(latest, ["file_name", "batch"], "left_semi") for spec in FEEDS]
+    return union_all([_common_form(part, spec) for part, spec in zip(parts, FEEDS)])

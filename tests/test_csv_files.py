@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+
 from adlake.sources import csv_files, csv_lines
 from adlake.sources.feeds import FACEBOOK, GOOGLE
 from tests.test_csv_lines import CASES, lines_df
@@ -23,21 +25,37 @@ def write_cases(root):
 
 def test_files_read_as_lines(spark, tmp_path):
     write_cases(tmp_path)
-    lines = csv_files.read_upload_files(spark, str(tmp_path))
+    lines = csv_files.file_records(csv_files.read_upload_files(spark, str(tmp_path)))
     got = {(r["file_name"], r["line_no"]): r["text"] for r in lines.collect()}
     for name, texts in CASES.items():
         for i, t in enumerate(texts, start=1):
-            assert got[(name, i)] == t
+            assert got[(name, i)] == t.lstrip("\ufeff")
     assert got[("google/d/crlf.csv", 2)].endswith("0.6\r")
     assert ("google/d/crlf.csv", 3) not in got
 
 
 def test_folder_loading_matches_line_table_loading(spark, tmp_path):
     write_cases(tmp_path)
-    from_files = csv_files.load_csv_strict(spark, str(tmp_path), FACEBOOK).drop("loaded_at")
+    from_files = csv_files.load_feed_files(csv_files.read_upload_files(spark, str(tmp_path)), FACEBOOK).drop("loaded_at")
     from_table = csv_lines.land_feed_csv(lines_df(spark, CASES), FACEBOOK).drop("loaded_at")
     assert sorted(map(tuple, from_files.collect()), key=lambda t: (t[0], t[1])) == sorted(
         map(tuple, from_table.collect()), key=lambda t: (t[0], t[1])
     )
-    google = csv_files.load_csv_strict(spark, str(tmp_path), GOOGLE).collect()
+    google = csv_files.load_feed_files(csv_files.read_upload_files(spark, str(tmp_path)), GOOGLE).collect()
     assert len(google) == 1 and google[0]["search_impression_share"] == 0.6
+
+
+def test_compressed_files_and_line_breaks_in_text(spark, tmp_path):
+    """Invented reports: one with a line break in a name, plain and compressed, and one with an open quote."""
+    row = '2024-01-02,1,"Line\none, ""two""",11,y,10,1,2.50,0,5,0.1,8,1.2'
+    text = "\ufeff" + ",".join(FACEBOOK.raw_names) + "\r\n" + row + "\r\n" + row
+    folder = tmp_path / "facebook" / "d"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_bytes(text.encode())
+    (folder / "b.csv.gz").write_bytes(gzip.compress(text.encode()[:40]) + gzip.compress(text.encode()[40:]))
+    (folder / "open.csv").write_bytes((text + '\n2024-01-02,1,"open,11,y,10,1,2.50,0,5,0.1,8,1.2').encode())
+    rows = csv_files.load_csv_strict(csv_files.read_upload_files(spark, str(tmp_path))).collect()
+    assert sorted(r.file_name for r in rows) == ["facebook/d/a.csv"] * 2 + ["facebook/d/b.csv.gz"] * 2
+    assert {(r.platform, r.campaign_name, r.ad_group_id, str(r.spend), r.likes) for r in rows} == {
+        ("facebook", 'Line\none, "two"', "11", "2.5000", None)
+    }

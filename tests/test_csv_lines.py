@@ -8,8 +8,10 @@ import os
 import re
 from decimal import Decimal, InvalidOperation
 
+from pyspark.sql import functions as F
+
 from adlake.sources import csv_lines
-from adlake.sources.feeds import FACEBOOK, FEEDS_BY_PLATFORM
+from adlake.sources.feeds import FACEBOOK, FEEDS, FEEDS_BY_PLATFORM
 from tests.conftest import data_root
 
 HEADER = ",".join(FACEBOOK.raw_names)
@@ -117,3 +119,52 @@ def test_load_report_matches_python_csv(spark):
         entry[0] += 1
         entry[1] += python_line_is_bad(r["text"], headers[r["file_name"]], [t for _, t in spec.columns])
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_empty_fields_and_open_quotes_in_every_feed(spark):
+    """Made-up lines: empty fields anywhere are NULL, a quote that isn't closed makes the line bad."""
+    cases = {}
+    for spec in FEEDS:
+        header, width = ",".join(spec.raw_names), len(spec.columns)
+        cases[f"{spec.platform}/d/empty.csv"] = [header, "," * (width - 1), ",,," + " x " + "," * (width - 4), '""' + "," * (width - 2) + ","]
+        cases[f"{spec.platform}/d/open.csv"] = [header, '2024-01-02,1,"Brand' + "," * (width - 3)]
+        cases[f"{spec.platform}/d/tail.csv"] = [header, '2024-01-02,1,"Brand"x' + "," * (width - 3)]
+    lines = lines_df(spark, cases)
+    bad = {(r.file_name, r.line_no): r.reason for r in csv_lines.quarantine_bad_lines(lines).collect()}
+    for spec in FEEDS:
+        p = spec.platform
+        assert {k: v for k, v in bad.items() if k[0].startswith(p)} == {
+            (f"{p}/d/empty.csv", 4): "date: not a valid yyyy-mm-dd date ()",
+            (f"{p}/d/open.csv", 2): "malformed quoting",
+            (f"{p}/d/tail.csv", 2): "malformed quoting",
+        }
+        good = lines.where(F.col("line_no") < 4)
+        landed = csv_lines.land_feed_csv(good, spec).orderBy("line_no").collect()
+        assert [tuple(r)[2:-1] for r in landed] == [(None,) * len(spec.columns), (None,) * 3 + (" x ",) + (None,) * (len(spec.columns) - 4)]
+
+
+def test_announced_uploads_are_reconciled(spark):
+    lines = lines_df(spark, CASES)
+    manifest = spark.createDataFrame(
+        [("facebook/d/good.csv", 2), ("facebook/d/na.csv", 1), ("facebook/d/never.csv", 5), ("facebook/d/short.csv", None)],
+        "file_name string, expected_rows bigint",
+    )
+    rows = {r.file_name: tuple(r)[1:] for r in csv_lines.reconcile_load_counts(manifest, lines).collect()}
+    assert rows["facebook/d/good.csv"] == (2, 2, 2, True)
+    assert rows["facebook/d/na.csv"] == (1, 1, 0, False)
+    assert rows["facebook/d/never.csv"] == (5, None, None, False)
+    assert rows["facebook/d/short.csv"] == (None, 1, 0, False)
+    assert rows["facebook/d/quotedtoken.csv"] == (None, 1, 1, False)
+
+
+def test_inference_changes_no_value(spark):
+    """Made-up lines with ids that are no numbers: too long, or with leading zeros; bad lines don't count."""
+    row = "2024-01-02,{},x,{},y,10,1,{},0,5,0.1,8,1.2"
+    texts = [row.format("12345678901234567890123", "0042", "2.50"), row.format("7", "42", "3"), "2024-01-02,1,x,11,y,N/A,1,2,0,5,0.1,8,1"]
+    lines = lines_df(spark, {"facebook/d/a.csv": [HEADER, *texts]})
+    types = {r.column_name: r.inferred_type for r in csv_lines.infer_column_types(lines, FACEBOOK).collect()}
+    assert (types["campaign_id"], types["ad_set_id"], types["impressions"], types["spend"]) == ("string", "string", "bigint", "double")
+    assert types["date"] == "date"
+    first, second = csv_lines.load_csv_inferred(lines, FACEBOOK, types).orderBy("line_no").collect()
+    assert (first.campaign_id, first.ad_set_id, first.impressions, first.spend) == ("12345678901234567890123", "0042", 10, 2.5)
+    assert (second.campaign_id, second.date) == ("7", dt.date(2024, 1, 2))

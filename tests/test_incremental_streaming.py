@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from adlake.operators import approx, restatements, rollups, star
 from adlake.operators.staging import unified_from_raw
-from adlake.plans import incremental
-from adlake.sources.feeds import FEEDS, read_feeds
+from adlake.plans import incremental, jobs
+from adlake.sources import csv_lines
+from adlake.sources.feeds import FEEDS, read_feeds, read_table
 from adlake.streaming import feeds as stream_feeds
 from adlake.streaming import jobs as streaming
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
+from tests.fixtures import FACEBOOK_ROWS, feeds
+from tests.test_csv_lines import CASES, HEADER, lines_df
 
 
 @pytest.fixture(scope="module")
@@ -84,11 +89,8 @@ def test_stream_counts_match_batch(spark, base, tmp_path):
 
 
 def test_stream_landing_matches_batch_landing(spark, base, tmp_path):
-    from adlake.sources import csv_lines
-    from adlake.sources.feeds import read_table
-
     lines = read_table(spark, base, "feed_lines")
-    stream = stream_feeds.lines_stream(spark, base, "feed_lines.parquet", lines.schema)
+    stream = stream_feeds.table_stream(spark, base, "feed_lines")
     got = streaming.stream_land_feed_files(spark, stream, str(tmp_path / "land"), str(tmp_path / "land_ck"))
     want = None
     for f in FEEDS:
@@ -130,12 +132,94 @@ def test_plans_stay_on_the_jvm_and_avoid_needless_shuffles(spark, base):
 
 
 def test_stream_landing_restart_lands_nothing_twice(spark, base, tmp_path):
-    from adlake.sources.feeds import read_table
-
-    lines = read_table(spark, base, "feed_lines")
     root, ckpt = str(tmp_path / "land"), str(tmp_path / "land_ck")
-    first = streaming.stream_land_feed_files(spark, stream_feeds.lines_stream(spark, base, "feed_lines.parquet", lines.schema), root, ckpt)
+    first = streaming.stream_land_feed_files(spark, stream_feeds.table_stream(spark, base, "feed_lines"), root, ckpt)
     n = first.count()
-    again = streaming.stream_land_feed_files(spark, stream_feeds.lines_stream(spark, base, "feed_lines.parquet", lines.schema), root, ckpt)
+    again = streaming.stream_land_feed_files(spark, stream_feeds.table_stream(spark, base, "feed_lines"), root, ckpt)
     assert again.count() == n
     assert again.select("file_name", "line_no").distinct().count() == n
+
+
+def test_late_lines_change_the_verdict_on_their_file(spark, tmp_path):
+    """Made-up uploads whose lines arrive in three batches; the last one holds a bad line and a missing header."""
+    lines = lines_df(spark, {name: text for name, text in CASES.items() if name.endswith(("good.csv", "na.csv", "quotedtoken.csv"))})
+    good = "2024-01-05,1,x,11,y,10,1,2.50,0,5,0.1,8,1.2"
+    slow = lines_df(spark, {"facebook/d/slow.csv": [HEADER, good, good, good.replace("2.50", "N/A")], "facebook/d/late.csv": [HEADER, good]})
+    every = lines.unionByName(slow)
+    late_header = (F.col("file_name") == "facebook/d/late.csv") & (F.col("line_no") == 1)
+    batch = F.when(late_header | (F.col("line_no") == 4), 2).when(F.col("line_no") == 3, 1).otherwise(0)
+    every = every.withColumn("batch", batch)
+    folder, root, ckpt = str(tmp_path / "in"), str(tmp_path / "land"), str(tmp_path / "ck")
+    landed = []
+    for number in range(3):
+        every.where(F.col("batch") == number).drop("batch").coalesce(1).write.mode("append").parquet(folder)
+        stream = stream_feeds.file_stream(spark, folder, lines.schema)
+        got = streaming.stream_land_feed_files(spark, stream, root, ckpt)
+        landed.append({(r.file_name, r.line_no) for r in got.collect()})
+    assert ("facebook/d/slow.csv", 3) in landed[1] and ("facebook/d/late.csv", 2) not in landed[1]
+    want = csv_lines.land_feed_csv(every.drop("batch"), FEEDS[0])
+    assert landed[2] == {(r.file_name, r.line_no) for r in want.collect()}
+    assert ("facebook/d/late.csv", 2) in landed[2] and not any(name.endswith("slow.csv") for name, _ in landed[2])
+
+
+def test_no_load_is_lost_in_another_time_zone(spark, tmp_path):
+    """Made-up rows loaded in the first and last hours of a period."""
+    times = [dt.datetime(2024, 1, 1, 0, 30), dt.datetime(2024, 3, 31, 23, 30), dt.datetime(2024, 4, 1, 0, 0)]
+    rows = [(dt.date(2024, 1, 1 + i), *FACEBOOK_ROWS[0][1:-1], at) for i, at in enumerate(times)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            raw = feeds(spark, facebook=rows, google=[], tiktok=[])
+            for period in ("quarter", "day"):
+                path = tmp_path / name / period
+                got = incremental.incremental_fact_upsert(spark, raw, str(path / "fact"), str(path / "progress"), period)
+                assert got.count() == 3
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_merge_that_stopped_half_way_loses_nothing(spark, tmp_path):
+    path = str(tmp_path / "table")
+    row = "id int, value string, loaded_at int, ad_month string"
+    incremental.merge_latest(spark, spark.createDataFrame([(1, "a", 1, "m1"), (2, "b", 1, "m2")], row), path, ["id"])
+    # Files of a merge that never named its version as current.
+    spark.createDataFrame([(9, "lost", 9)], "id int, value string, loaded_at int").write.parquet(f"{path}/data/version=2/ad_month=m1")
+    assert {r.value for r in incremental.read_merged(spark, path).collect()} == {"a", "b"}
+    for _ in range(2):  # a replayed batch changes nothing
+        incremental.merge_latest(spark, spark.createDataFrame([(1, "new", 2, "m1"), (3, "old", 0, "m1")], row), path, ["id"])
+        assert {(r.id, r.value) for r in incremental.read_merged(spark, path).collect()} == {(1, "new"), (2, "b"), (3, "old")}
+
+
+STREAMS = ("stream_platform_day_kpis", "stream_campaign_spend", "stream_check_counts", "stream_upsert_restatements", "stream_land_feed_files")
+
+
+def test_streams_read_tables_of_part_files_and_resume(spark, base, tmp_path):
+    folder = str(tmp_path / "parts")
+    for table in [*(f.table for f in FEEDS), "feed_lines"]:
+        read_table(spark, base, table).repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    for name in STREAMS:
+        run = getattr(jobs, name)
+        whole, parts = run(spark, base), run(spark, folder)
+        key = [c for c in whole.columns if c in ("platform", "ad_date", "campaign_id", "ad_group_id", "load_date", "file_name", "line_no", "rows")]
+        assert_same_rows(rows(parts.select(*key)), rows(whole.select(*key)), key)
+    # More input is added to what was read before; replaced input starts afresh.
+    before = jobs.stream_check_counts(spark, folder).agg(F.sum("rows")).first()[0]
+    tiktok = read_table(spark, base, "raw_tiktok_ads")
+    tiktok.limit(10).write.mode("append").parquet(f"{folder}/raw_tiktok_ads.parquet")
+    assert jobs.stream_check_counts(spark, folder).agg(F.sum("rows")).first()[0] == before + 10
+    tiktok.limit(10).write.mode("overwrite").parquet(f"{folder}/raw_tiktok_ads.parquet")
+    assert jobs.stream_check_counts(spark, folder).agg(F.sum("rows")).first()[0] == before - tiktok.count() + 10
+
+
+def test_stream_check_counts_by_hand(spark, tmp_path):
+    """Made-up rows: one sound, one with a NULL key and more clicks than impressions, one refund a day later."""
+    first = FACEBOOK_ROWS[0]
+    odd = (first[0], None, *first[2:5], 10, 50, *first[7:])
+    refund = (*first[:7], Decimal("-1.00"), *first[8:-1], first[-1] + dt.timedelta(days=1))
+    for f in FEEDS:
+        raw = feeds(spark, facebook=[first, odd, refund], google=[], tiktok=[])[f.platform]
+        raw.coalesce(1).write.parquet(str(tmp_path / f"{f.table}.parquet"))
+    got = jobs.stream_check_counts(spark, str(tmp_path)).collect()
+    day = first[-1].date()
+    assert {tuple(r) for r in got} == {("facebook", day, 2, 1, 1), ("facebook", day + dt.timedelta(days=1), 1, 0, 1)}

@@ -25,3 +25,13 @@ def test_csv_export_round_trip(spark, tmp_path):
         assert written[name] == df.count()
         back = read_csv_export(spark, str(tmp_path / name), df.schema)
         assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in df.collect()], df.columns)
+
+
+def test_text_is_exported_exactly(spark, tmp_path):
+    """Made-up names with everything that CSV has trouble with."""
+    names = [" padded ", "  ", "a, b", 'say "hi"', "two\nlines", 'all, of "it"\n', "", None, "é漢", "\\", "NULL"]
+    table = spark.createDataFrame(list(enumerate(names)), "id int, name string")
+    written = export_csv(spark, {"names": table}, str(tmp_path)).collect()
+    assert [(r["mart"], r["rows_written"]) for r in written] == [("names", len(names))]
+    back = {r["id"]: r["name"] for r in read_csv_export(spark, str(tmp_path / "names"), table.schema).collect()}
+    assert back == dict(enumerate(names))
