@@ -109,5 +109,9 @@ def export_csv(
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Reads an export back with the table's schema."""
-    return spark.read.options(**CSV_OPTIONS | {"emptyValue": "", "multiLine": "true"}).schema(schema).csv(path)
+    """Reads an export back with the table's schema.
+
+    An empty field becomes a mark that no text contains, and so NULL; quoted empty text stays.
+    """
+    options = CSV_OPTIONS | {"emptyValue": "", "nullValue": "\x00", "multiLine": "true"}
+    return spark.read.options(**options).schema(schema).csv(path)
