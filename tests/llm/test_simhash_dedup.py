@@ -55,3 +55,9 @@ def test_groups_of_documents(spark):
     assert kept.schema == docs.schema
     assert {r.doc_id for r in kept.collect()} == {r.component_id for r in rows}
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_documents_without_an_id_or_with_a_shared_one(spark):
+    rows = [(None, prose(1)), (5, prose(2)), (5, prose(2)), (None, prose(2)), (7, prose(3))]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 0, 5, 5, 7]
