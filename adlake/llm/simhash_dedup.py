@@ -190,7 +190,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The document with the lowest id of each group, with its columns unchanged."""
+    """The document with the lowest id of each group, with its columns unchanged.
+
+    Rows that share an id stay or go together.  A null id counts as the highest.
+    """
     groups = near_duplicate_groups(docs, shingle, max_bits, id_col, text_col)
-    first = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col)).distinct()
-    return docs.join(first, id_col, "left_semi")
+    first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("first_id")).distinct()
+    return docs.join(first, docs[id_col].eqNullSafe(first["first_id"]), "left_semi")
