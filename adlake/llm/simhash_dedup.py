@@ -180,7 +180,7 @@ def near_duplicate_groups(
     """Per document: its id, ``fingerprint`` (a long) and ``component_id``, the lowest id of its group."""
     coded = stored(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle).alias("code")))
     codes = stored(coded.groupBy("code").agg(F.min("id").alias("first_id")))
-    reached = connected_components(code_links(codes, max_bits)).withColumnRenamed("node", "code")
+    reached = connected_components(stored(code_links(codes, max_bits))).withColumnRenamed("node", "code")
     grouped = codes.join(reached, "code", "left").withColumn("component", F.coalesce("component", "code"))
     firsts = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labelled = grouped.join(firsts, "component").select("code", "component_id")
