@@ -35,7 +35,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: White space beside a space, or at either end.
 SPACE_RUN = re.compile(r"\s | \s|^ | $")
 #: Characters of text that are encoded together.
-BATCH_CHARS = 12_000_000
+BATCH_CHARS = 6_000_000
 
 
 def byte_letters() -> list[str]:
@@ -225,3 +225,14 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
         return pd.Series([decode_ids(one, vocabulary) for one in packed], dtype=object)
 
     return F.pandas_udf(decoded, "string")(ids)
+
+
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of the packed ``ids`` of a text column and what they decode to, ``decoded``."""
+
+    def both(texts: pd.Series) -> pd.DataFrame:
+        values = texts.tolist()
+        ids = [one for part in by_size(values, BATCH_CHARS) for one in encode_texts(values[part], vocabulary)]
+        return pd.DataFrame({"ids": ids, "decoded": [decode_ids(one, vocabulary) for one in ids]})
+
+    return F.pandas_udf(both, "ids binary, decoded string")(text)

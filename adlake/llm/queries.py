@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.llm.bpe import Vocabulary, decode, encode
+from adlake.llm.bpe import Vocabulary, round_trip
 from adlake.llm.byte_dedup import drop_repeated_bytes
 from adlake.llm.hamming_search import nearest_codes, sign_code
 from adlake.llm.html_text import extract_text
@@ -50,8 +50,8 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
     ``tokenizer_dir`` holds byte_bpe_50k.json; it defaults to TOKENIZER_DIR.
     """
     vocabulary = Vocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = documents(spark, folder).select("doc_id", encode("text", vocabulary).alias("ids"))
-    return encoded.select("doc_id", "ids", decode("ids", vocabulary).alias("decoded")).select(
+    coded = documents(spark, folder).select("doc_id", round_trip("text", vocabulary).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
