@@ -2,7 +2,7 @@
 
 1. Each page's containers are scored: the share of the page's own words below
    them, more for elements that mark main content.  Menus, adverts, notices,
-   comments and the like never count.
+   comments and the like don't count, unless what is named so frames the article.
 2. The scores are votes for the containers' tag-class paths, with numbers in
    class names generalised (``div.post-#``), summed per host by Spark.
 3. Each page is extracted again from the first of its host's winning paths that
@@ -28,16 +28,21 @@ from adlake.llm.storage import sent_to_all, stored
 
 #: Elements whose text is never part of an article.
 APART = frozenset(
-    "head script style noscript template nav footer aside form button select textarea svg canvas iframe object dialog menu".split()
+    "head script style noscript template nav footer aside button select textarea svg canvas iframe object dialog menu".split()
 )
-#: Words in a class, id or role that mark the same.
+#: Words in a class, id or role that mark the same, if the container doesn't frame the article.
 APART_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo promotion banner cookie cookies consent notice alert "
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead comment comments disqus related "
     "share sharing social newsletter subscribe signup popup modal search login".split()
 )
+#: Names such as has-sidebar, no-comments and comments-open tell of the page, not of what the container holds.
+STATE_NAME = re.compile(r"(?:^|[-_])(?:has|no|with|without)[-_]|[-_](?:open|closed|on|off)$")
+COMMENT_WORDS = frozenset("comment comments disqus".split())
+#: Main text of up to so many characters may be a title only.
+TITLE_CHARS = 200
 #: Elements that hold blocks of text, and so can hold an article.
-CONTAINERS = frozenset("body main article section div header table tbody tr td ul ol dl figure blockquote".split()) | APART
+CONTAINERS = frozenset("body main article section div form header table tbody tr td ul ol dl figure blockquote".split()) | APART
 #: Elements that begin and end a block without holding others.
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd th pre address hr caption figcaption summary details html".split())
 MAIN_WORDS = frozenset("article main content post entry story body text".split())
@@ -47,9 +52,26 @@ WINNERS = 3
 BROADCAST_HOSTS = 50_000
 
 
-def label_words(attributes: dict[str, str | None]) -> set[str]:
+def label_names(attributes: dict[str, str | None]) -> list[str]:
     named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return set(re.split(r"[^a-z]+", named.lower()))
+    return [name for name in named.lower().split() if not STATE_NAME.search(name)]
+
+
+class SidePart:
+    """A container that is named like a side part, and what tells whether it frames the article instead."""
+
+    def __init__(self, names: list[str], words: set[str]) -> None:
+        self.named_main = not MAIN_WORDS.isdisjoint(names)
+        self.for_comments = not COMMENT_WORDS.isdisjoint(words)
+        self.holds_main = False
+        self.size = 0
+
+    def frames_article(self, page_size: int, main_beside: int) -> bool:
+        """``main_beside`` is the size of the main text outside all side parts."""
+        if self.holds_main and not main_beside:
+            return True
+        most = 2 * self.size > page_size
+        return most and (self.named_main or main_beside <= TITLE_CHARS and not self.for_comments)
 
 
 class BlockReader(HTMLParser):
@@ -57,8 +79,9 @@ class BlockReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # element, path, apart
+        self.open: list[tuple[str, str, bool, tuple[SidePart, ...]]] = []  # element, path, apart, side parts around
         self.blocks: list[tuple[str, str, int]] = []
+        self.around: list[tuple[SidePart, ...]] = []  # of each block
         self.main: set[str] = set()  # paths that mark main content
         self.parts: list[str] = []
         self.linked = 0
@@ -68,8 +91,23 @@ class BlockReader(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             self.blocks.append((self.open[-1][1] if self.open else "", text, self.linked))
+            self.around.append(self.open[-1][3] if self.open else ())
         self.parts, self.linked = [], 0
 
+    def drop_side_parts(self) -> None:
+        """Keeps the blocks whose side parts all frame the article, or every block if none would stay."""
+        page_size = main_beside = 0
+        for (path, text, linked), around in zip(self.blocks, self.around):
+            size = max(0, len(text) - linked)
+            page_size += size
+            for part in around:
+                part.size += size
+            if not around and in_any(path, self.main):
+                main_beside += size
+        frames = {part: part.frames_article(page_size, main_beside) for part in {part for around in self.around for part in around}}
+        kept = [block for block, around in zip(self.blocks, self.around) if all(frames[part] for part in around)]
+        self.blocks = kept or self.blocks
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self.in_link = True
@@ -82,15 +120,19 @@ class BlockReader(HTMLParser):
             if tag == "body":  # also ends a head that was left open
                 self.open.clear()
             attributes = dict(attrs)
-            words = label_words(attributes)
+            names = label_names(attributes)
+            words = set(re.split(r"[^a-z]+", " ".join(names)))
             classes = sorted(re.sub(r"\d+", "#", attributes.get("class") or "").split())
-            parent, parent_apart = self.open[-1][1:] if self.open else ("", False)
+            parent, parent_apart, around = self.open[-1][1:] if self.open else ("", False, ())
             path = f"{parent}/{'.'.join([tag, *classes])}"
-            apart = tag in APART or tag not in ("body", "main", "article") and bool(words & APART_WORDS)
-            apart = apart or tag == "header" and "/article" not in parent
+            if tag == "form" or tag == "header" and "/article" not in parent or tag not in ("body", "main", "article") and words & APART_WORDS:
+                around = (*around, SidePart(names, words))
             if tag in ("main", "article") or words & MAIN_WORDS:
                 self.main.add(path)
-            self.open.append((tag, path, apart or parent_apart))
+            if tag in ("main", "article") and not words & APART_WORDS:
+                for part in around:
+                    part.holds_main = True
+            self.open.append((tag, path, tag in APART or parent_apart, around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -114,11 +156,17 @@ class BlockReader(HTMLParser):
             self.linked += len(data) if self.in_link else 0
 
 
+def in_any(path: str, tops: set[str]) -> bool:
+    steps = path.split("/")
+    return any("/".join(steps[:depth]) in tops for depth in range(2, len(steps) + 1))
+
+
 def read_blocks(html: str | None) -> BlockReader:
     reader = BlockReader()
     reader.feed(html or "")
     reader.close()
     reader.end_block()
+    reader.drop_side_parts()
     return reader
 
 

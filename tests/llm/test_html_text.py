@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from adlake.llm.html_text import extract_text, host_of
+from adlake.llm.html_text import extract, extract_text, host_of
 from tests.llm.texts import with_clashing_columns
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
@@ -38,6 +38,23 @@ def test_articles_by_consensus_of_the_host(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_frames_named_like_side_parts_keep_the_article():
+    text = "a sentence of the article. " * 20
+    text = text.strip()
+    side = '<div class="sidebar"><p>Other things to read</p></div>'
+    for frame in ('div class="content has-sidebar"', 'div class="no-comments"', 'div class="sidebar-left"', 'form id="page"', 'div id="search-main"'):
+        assert extract(f"<body><{frame}><div><p>{text}</p></div>{side}</{frame.split()[0]}></body>", []) == text
+    short = '<body><div class="layout-sidebar"><article><p>Short news</p></article></div><div class="box">' + "other words " * 20 + "</div></body>"
+    assert "Short news" in extract(short, [])
+    assert extract("<body><div class='notice'><a href='/'>All there is</a></div></body>", []) == "All there is"
+
+
+def test_long_comments_stay_out():
+    """Made-up comments."""
+    comments = '<div class="comments"><article class="comment"><p>' + "I have read this. " * 90 + "</p></article></div>"
+    assert extract(f'<body><div class="post"><p>A short post</p>{comments}</div></body>', []) == "A short post"
+
+
 def test_hosts(spark):
     urls = {"http://A.b/c": "a.b", "//u:p@h.x:8/": "h.x", "mailto:x@y.z": "", "": "", None: ""}
     rows = spark.createDataFrame([(url,) for url in urls], "url string").select("url", host_of("url").alias("host")).collect()
