@@ -1,12 +1,15 @@
 """Main text of web pages, by consensus of all pages of a host.
 
-1. Each page's containers are scored: the share of the page's own words below
-   them, more for elements that mark main content.  Menus, adverts, notices,
-   comments and the like don't count, unless what is named so frames the article.
-2. The scores are votes for the containers' tag-class paths, with numbers in
-   class names generalised (``div.post-#``), summed per host by Spark.
+1. Each page votes for the container of its article: the outermost one that marks
+   main content and holds nearly all text, or else the smallest one that does.
+   Menus, adverts, notices, comments and the like don't count, unless what is
+   named so frames the article.
+2. The votes go to the containers' tag-class paths, with numbers in class names
+   generalised (``div.post-#``), and are counted per host by Spark.
 3. Each page is extracted again from the first of its host's winning paths that
-   it has, or from its own best container if it has none of them.
+   holds nearly all of the page's main text, or from its own choice if none does.
+   On a page that marks main content, text outside it is no reason to leave the
+   host's path.
 
 Defined results: null or empty HTML, and pages without text, give an empty text;
 pages without a host vote together; repeated pages give repeated rows.  Unclosed
@@ -16,7 +19,6 @@ and cut-off markup is read as far as it goes.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -46,8 +48,8 @@ CONTAINERS = frozenset("body main article section div form header table tbody tr
 #: Elements that begin and end a block without holding others.
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd th pre address hr caption figcaption summary details html".split())
 MAIN_WORDS = frozenset("article main content post entry story body text".split())
-MAIN_BONUS, DEPTH_BONUS = 0.3, 0.02
-LEAST_SHARE = 0.3
+#: The share of the text that the article's container must hold.
+NEARLY_ALL = 0.98
 WINNERS = 3
 BROADCAST_HOSTS = 50_000
 
@@ -81,6 +83,8 @@ class BlockReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool, tuple[SidePart, ...]]] = []  # element, path, apart, side parts around
         self.blocks: list[tuple[str, str, int]] = []
+        self.titles: set[tuple[str, str, int]] = set()  # blocks that are an h1
+        self.in_title = False
         self.around: list[tuple[SidePart, ...]] = []  # of each block
         self.main: set[str] = set()  # paths that mark main content
         self.parts: list[str] = []
@@ -92,7 +96,9 @@ class BlockReader(HTMLParser):
         if text:
             self.blocks.append((self.open[-1][1] if self.open else "", text, self.linked))
             self.around.append(self.open[-1][3] if self.open else ())
-        self.parts, self.linked = [], 0
+            if self.in_title:
+                self.titles.add(self.blocks[-1])
+        self.parts, self.linked, self.in_title = [], 0, False
 
     def drop_side_parts(self) -> None:
         """Keeps the blocks whose side parts all frame the article, or every block if none would stay."""
@@ -115,6 +121,7 @@ class BlockReader(HTMLParser):
             self.parts.append(" ")
         elif tag in BLOCKS:
             self.end_block()
+            self.in_title = tag == "h1"
         elif tag in CONTAINERS:
             self.end_block()
             if tag == "body":  # also ends a head that was left open
@@ -127,7 +134,7 @@ class BlockReader(HTMLParser):
             path = f"{parent}/{'.'.join([tag, *classes])}"
             if tag == "form" or tag == "header" and "/article" not in parent or tag not in ("body", "main", "article") and words & APART_WORDS:
                 around = (*around, SidePart(names, words))
-            if tag in ("main", "article") or words & MAIN_WORDS:
+            if tag in ("main", "article") or tag != "body" and words & MAIN_WORDS:
                 self.main.add(path)
             if tag in ("main", "article") and not words & APART_WORDS:
                 for part in around:
@@ -170,40 +177,52 @@ def read_blocks(html: str | None) -> BlockReader:
     return reader
 
 
-def score_containers(page: BlockReader) -> dict[str, float]:
-    """The score of each container path with a fair share of the page's unlinked text."""
-    below: defaultdict[str, int] = defaultdict(int)
-    for path, text, linked in page.blocks:
-        steps = path.split("/")
-        for depth in range(2, len(steps) + 1):
-            below["/".join(steps[:depth])] += max(0, len(text) - linked)
-    total = max([1, *below.values()])
-    return {
-        path: size / total + MAIN_BONUS * (path in page.main) + DEPTH_BONUS * path.count("/")
-        for path, size in below.items()
-        if size >= LEAST_SHARE * total
-    }
+def inside(path: str, top: str) -> bool:
+    return path == top or path.startswith(top + "/")
+
+
+def unlinked(blocks: list[tuple[str, str, int]]) -> int:
+    return sum(max(0, len(text) - linked) for _, text, linked in blocks)
+
+
+def holds(top: str, blocks: list[tuple[str, str, int]], titles: set[tuple[str, str, int]]) -> bool:
+    """Whether nearly all unlinked text of the blocks, and every title among them, is below ``top``."""
+    below = [block for block in blocks if inside(block[0], top)]
+    if not below or unlinked(below) < NEARLY_ALL * unlinked(blocks):
+        return False
+    return not any(block in titles and unlinked([block]) and not inside(block[0], top) for block in blocks)
+
+
+def article_container(page: BlockReader) -> str | None:
+    """The path that holds the page's article, empty for the whole page; None without text."""
+    if not page.blocks:
+        return None
+    elements = {path for path in page.main if path.rsplit("/", 1)[1].split(".")[0] in ("main", "article")}
+    marked = [block for block in page.blocks if in_any(block[0], elements)]
+    wanted = marked if 2 * unlinked(marked) > unlinked(page.blocks) else page.blocks
+    steps = max(wanted, key=lambda block: unlinked([block]))[0].split("/")
+    tops = ["/".join(steps[:depth]) for depth in range(1, len(steps) + 1)]
+    tops = [top for top in tops if holds(top, wanted, page.titles)]
+    return next((top for top in tops if top in page.main), tops[-1] if tops else "")
 
 
 def extract(html: str | None, winners: list[str]) -> str:
-    """The blocks below the first winning path on the page, in page order."""
+    """The blocks below the first winning path that holds the page's main text, in page order."""
     page = read_blocks(html)
-    paths = {path for path, _, _ in page.blocks}
-    inside = lambda path, top: path == top or path.startswith(top + "/")
-    top = next((w for w in winners if any(inside(path, w) for path in paths)), None)
+    wanted = [block for block in page.blocks if in_any(block[0], page.main)] or page.blocks
+    top = next((w for w in winners if holds(w, wanted, page.titles)), None)
     if top is None:
-        scores = score_containers(page)
-        top = max(scores, key=scores.get, default="")
+        top = article_container(page) or ""
     return "\n".join(text for path, text, _ in page.blocks if inside(path, top))
 
 
-def container_scores(html: Column | str) -> Column:
-    """An array of (path, score) for each page."""
+def chosen_container(html: Column | str) -> Column:
+    """The path of each page's article, null without text."""
 
-    def scores(pages: pd.Series) -> pd.Series:
-        return pd.Series([[{"path": p, "score": s} for p, s in score_containers(read_blocks(page)).items()] for page in pages])
+    def chosen(pages: pd.Series) -> pd.Series:
+        return pd.Series([article_container(read_blocks(page)) for page in pages], dtype=object)
 
-    return F.pandas_udf(scores, "array<struct<path string, score double>>")(html)
+    return F.pandas_udf(chosen, "string")(html)
 
 
 def host_of(url: Column | str) -> Column:
@@ -215,9 +234,10 @@ def host_of(url: Column | str) -> Column:
 def winning_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Per host: ``winners``, its paths with the most votes, best first."""
     votes = (
-        pages.select(host_of(url_col).alias("host"), F.explode(container_scores(html_col)).alias("vote"))
-        .groupBy("host", "vote.path")
-        .agg(F.sum("vote.score").alias("votes"))
+        pages.select(host_of(url_col).alias("host"), chosen_container(html_col).alias("path"))
+        .groupBy("host", "path")
+        .agg(F.count("path").alias("votes"))
+        .where("votes > 0")  # a filter on the path would choose it twice
     )
     best_first = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
     top = votes.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= WINNERS)

@@ -49,6 +49,22 @@ def test_frames_named_like_side_parts_keep_the_article():
     assert extract("<body><div class='notice'><a href='/'>All there is</a></div></body>", []) == "All there is"
 
 
+def test_the_whole_article_is_taken():
+    lead, text = "The lead of the article. " * 8, "a sentence of the article. " * 20
+    lead, text = lead.strip(), text.strip()
+    beside = f'<body><div><h1>Title</h1><p>{lead}</p><div class="text"><p>{text}</p></div></div></body>'
+    assert extract(beside, []) == f"Title\n{lead}\n{text}"
+    long = " ".join([text] * 20)
+    for outer in ("article", "div"):
+        assert extract(f'<body><{outer}><h1>Title</h1><div class="text"><p>{long}</p></div></{outer}></body>', []) == f"Title\n{long}"
+
+
+def test_a_host_path_with_little_of_the_article_is_passed_over():
+    text = "a sentence of the article. " * 20
+    page = f'<body><div class="post"><p>In short</p></div><article><p>{text}</p></article></body>'
+    assert text.strip() in extract(page, ["/body/div.post"])
+
+
 def test_long_comments_stay_out():
     """Made-up comments."""
     comments = '<div class="comments"><article class="comment"><p>' + "I have read this. " * 90 + "</p></article></div>"
