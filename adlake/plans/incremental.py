@@ -88,17 +88,22 @@ def fact_updates(unified_loaded: DataFrame) -> DataFrame:
     return fct_ad_performance(unified_loaded.withColumn(PARTITION_COLUMN, month_of()), carry=FACT_TABLE_EXTRAS)
 
 
-def load_periods(raw_feeds: dict[str, DataFrame], period: str = "quarter") -> list[tuple[dt.date, dt.date | None]]:
-    """Boundaries [start, end) of the loading periods present, oldest first.
+PROGRESS = "period string, period_start date, n_rows map<string,bigint>, last_merged_loaded_at timestamp_ntz"
 
-    Only the distinct first days reach the driver.  They are dates, so the
-    session's time zone plays no part.
+
+def load_periods(raw_feeds: dict[str, DataFrame], period: str = "quarter") -> dict[dt.date, dict[str, int]]:
+    """The first day of every loading period present, oldest first, with the rows that each feed has in it.
+
+    Only these counts reach the driver.  The days are dates, so the session's time
+    zone plays no part.
     """
     loaded = F.to_date("loaded_at")
     first_day = loaded if period == "day" else F.trunc(loaded, period)
-    days = {row[0] for raw in raw_feeds.values() for row in raw.select(first_day).distinct().collect()} - {None}
-    starts = sorted(days)
-    return list(zip(starts, [*starts[1:], None]))
+    periods: dict[dt.date, dict[str, int]] = {}
+    for platform, raw in raw_feeds.items():
+        for start, n_rows in raw.where("loaded_at is not null").groupBy(first_day).count().collect():
+            periods.setdefault(start, {})[platform] = n_rows
+    return dict(sorted(periods.items()))
 
 
 def incremental_fact_upsert(
@@ -110,19 +115,27 @@ def incremental_fact_upsert(
 ) -> DataFrame:
     """Merges the feeds into the stored fact one loading period at a time.
 
-    After each merged period the last merged loaded_at is appended to a small
-    progress table; a restarted run skips periods that ended before it.
+    After each merged period its row count per feed and the last merged loaded_at
+    are appended to a small progress table.  A later run skips the periods whose
+    counts are the same, and merges a period again if any feed has gained rows.
     """
-    done = None
+    merged = []
     if table_exists(spark, progress_path):
-        done = spark.read.parquet(progress_path).agg(F.to_date(F.max("last_merged_loaded_at"))).first()[0]
-    for start, end in load_periods(raw_feeds, period):
-        if done is not None and end is not None and end <= done:
+        done = spark.read.schema(PROGRESS).parquet(progress_path).where(F.col("period") == period)
+        merged = [(row["period_start"], row["n_rows"]) for row in done.collect()]  # a row per period and merge
+    periods = load_periods(raw_feeds, period)
+    starts = list(periods)
+    for start, end in zip(starts, [*starts[1:], None]):
+        if (start, periods[start]) in merged:
             continue
         within = F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz")
         if end is not None:
             within = within & (F.col("loaded_at") < F.lit(end).cast("timestamp_ntz"))
         rows = unified_from_raw({platform: raw.where(within) for platform, raw in raw_feeds.items()}, keep=("loaded_at",))
         merge_latest(spark, fact_updates(rows), fact_path, ["ad_performance_key"])
-        rows.agg(F.max("loaded_at").alias("last_merged_loaded_at")).write.mode("append").parquet(progress_path)
+        counts = F.create_map(*(F.lit(x) for pair in periods[start].items() for x in pair)).cast("map<string,bigint>")
+        progress = rows.agg(F.max("loaded_at").alias("last_merged_loaded_at")).select(
+            F.lit(period).alias("period"), F.lit(start).alias("period_start"), counts.alias("n_rows"), "last_merged_loaded_at"
+        )
+        progress.write.mode("append").parquet(progress_path)
     return read_merged(spark, fact_path).select(*FACT_COLUMNS)

@@ -57,6 +57,19 @@ def test_incremental_fact_equals_fact_of_current_rows(spark, base, tmp_path):
     assert again.count() == want.count()
 
 
+def test_a_feed_that_comes_late_is_merged(spark, base, tmp_path):
+    raw = read_feeds(spark, base)
+    paths = str(tmp_path / "fact"), str(tmp_path / "progress")
+    last = raw["google"].agg(F.max("loaded_at")).first()[0]
+    first = raw["google"].agg(F.min(F.date_trunc("quarter", "loaded_at"))).first()[0]
+    early = raw | {"google": raw["google"].where(F.date_trunc("quarter", "loaded_at") != F.lit(first))}
+    assert last > first
+    before = incremental.incremental_fact_upsert(spark, early, *paths).count()
+    want = star.fct_ad_performance(restatements.merge_restatements(unified_from_raw(raw, keep=("loaded_at",)))).count()
+    assert before < want
+    assert incremental.incremental_fact_upsert(spark, raw, *paths).count() == want
+
+
 def test_streams_over_many_files_match_batch(spark, base, tmp_path):
     folders = split_by_load_quarter(spark, base, str(tmp_path / "in"))
     streams = stream_feeds.folder_streams(spark, folders, max_files=2)
