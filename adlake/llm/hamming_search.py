@@ -13,8 +13,8 @@ Of rows with equal codes only the k + 1 lowest ids can appear in a result, so no
 more are indexed, and queries with equal codes are searched once.
 
 Defined results: neighbours come by distance and then id, never the query's own
-row; a null vector is neither found nor answered; fewer than k rows give what
-there is.
+row; a null vector is neither found nor answered; repeated rows count once;
+fewer than k rows give what there is.
 """
 
 from __future__ import annotations
@@ -138,11 +138,11 @@ def top_codes(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_codes(rows: DataFrame, is_query: Column, k: int, id_col: str, code: Column) -> DataFrame:
-    """For every row that ``is_query`` marks: query_id, neighbour_id, rank and distance of its k nearest rows."""
+    """For every different row that ``is_query`` marks: query_id, neighbour_id, rank and distance of its k nearest rows."""
     coded = stored(rows.select(F.col(id_col).alias("id"), code.alias("code"), is_query.alias("asks")).where("code is not null"))
     same_code = Window.partitionBy("code").orderBy("id")
-    index = stored(coded.select("id", "code", F.row_number().over(same_code).alias("n")).where(F.col("n") <= k + 1).drop("n"))
-    asking = coded.where("asks").select(F.col("id").alias("query_id"), F.col("code").alias("query"))
+    index = stored(coded.select("id", "code").distinct().select("id", "code", F.row_number().over(same_code).alias("n")).where(F.col("n") <= k + 1).drop("n"))
+    asking = coded.where("asks").select(F.col("id").alias("query_id"), F.col("code").alias("query")).distinct()
     best = top_codes(index, stored(asking.select("query").distinct()), k + 1)
     nearest_first = Window.partitionBy("query_id").orderBy("distance", "id")
     others = asking.join(best, "query").where(F.col("id") != F.col("query_id"))

@@ -25,6 +25,13 @@ def test_same_neighbours_as_brute_force(spark):
     assert found == {i: nearest_by_brute_force(codes, i, 5) for i in range(0, 360, 20)}
 
 
+def test_repeated_rows_count_once(spark):
+    vectors = {0: [1.0, 1.0, 1.0], 1: [1.0, 1.0, 1.0], 2: [1.0, 1.0, 1.0], 3: [1.0, 1.0, -1.0], 4: [1.0, -1.0, -1.0]}
+    rows = spark.createDataFrame([(i, v) for i, v in vectors.items() for _ in range(6 if i < 2 else 1)], "vec_id long, v array<double>")
+    found = nearest_codes(rows, F.col("vec_id") == 0, 4, "vec_id", sign_code("v")).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 0), (0, 2, 2, 0), (0, 3, 3, 1), (0, 4, 4, 2)]
+
+
 def test_few_or_no_rows(spark):
     rows = spark.createDataFrame([(0, [1.0, -1.0]), (1, [-1.0, -1.0]), (20, None)], "vec_id long, v array<double>")
     search = lambda rows: nearest_codes(rows, F.col("vec_id") % 20 == 0, 5, "vec_id", sign_code("v")).collect()
