@@ -6,7 +6,8 @@ document and each of its fixed chunks are compressed; a document is kept if
 its whole text and nearly all of its chunks fall inside their bands.
 
 Defined results: a null or empty text has no words and fails the base rules.
-Repeated rows are judged alike.  Every text is read whole.
+Repeated rows are judged alike.  Every text is read whole.  Below 256 bytes prose
+and encoded text compress alike, so no text is too incompressible there.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: (bytes from, lowest ratio, highest ratio) of text size over compressed size.
-RATIO_BANDS = ((0, 0.0, 2.0), (256, 1.15, 2.5), (1024, 1.35, 3.0), (4096, 1.45, 3.5), (32768, 1.5, 4.0))
+RATIO_BANDS = ((0, 0.0, 2.0), (256, 1.15, 2.5), (384, 1.25, 2.5), (512, 1.3, 2.5), (1024, 1.35, 3.0), (4096, 1.45, 3.5), (32768, 1.5, 4.0))
 CHUNK_BYTES = 4096
 #: The share of chunks that may lie outside their band.
 MAX_ODD_CHUNKS = 0.2

@@ -28,6 +28,16 @@ def test_counts_and_verdicts(spark):
     assert rows[3].n_words == rows[4].n_words == 0
 
 
+def test_short_encoded_text_is_dropped(spark):
+    """Made-up random words, as long as short documents."""
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choices(string.ascii_letters + string.digits + "+/", k=20))
+    noise = [" ".join(word() for _ in range(n)) for n in range(13, 49)]
+    clean = [prose(i, n) for i, n in enumerate(range(60, 150, 5))]
+    rows = sorted(judge_quality(documents(spark, noise + clean)).collect(), key=lambda r: r.doc_id)
+    assert [r.kept for r in rows] == [False] * len(noise) + [True] * len(clean)
+
+
 def test_columns_stay_and_empty_tables_work(spark):
     docs = with_clashing_columns(documents(spark, [prose(1), None, prose(1)]))
     kept = drop_low_quality(docs)
