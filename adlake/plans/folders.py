@@ -12,12 +12,13 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from adlake.session import shared_dir
 from adlake.sources.feeds import table_path
 from adlake.sources.sinks import table_exists
 
-SEEN = "path string, length long, modified timestamp"
+SEEN = "path string, length long, modified timestamp, generation int"
 
 
 def job_dir(spark: SparkSession, name: str, base_dir: str) -> str:
@@ -27,17 +28,18 @@ def job_dir(spark: SparkSession, name: str, base_dir: str) -> str:
 
 
 def state_dir(spark: SparkSession, name: str, base_dir: str, tables: Sequence[str]) -> str:
-    """The folder of a job that resumes: the last one, unless input files it has seen were replaced."""
+    """The folder of a job that resumes: the last one, unless input files it has seen were replaced.
+
+    Only the number of the last folder and whether a file is missing reach the driver.
+    """
     root = job_dir(spark, name, base_dir)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     files = reader.load([table_path(base_dir, table) for table in tables]).selectExpr("path", "length", "modificationTime AS modified")
-    present = {tuple(row) for row in files.collect()}  # names and sizes only; Spark lists them on the driver anyway
     generation = 0
     if table_exists(spark, f"{root}/seen"):
-        rows = spark.read.schema(f"{SEEN}, generation int").parquet(f"{root}/seen").collect()
-        generation = max(row["generation"] for row in rows)
-        before = {tuple(row)[:3] for row in rows if row["generation"] == generation}
-        generation += not before <= present
-    seen = spark.createDataFrame(sorted(present), SEEN)
-    seen.coalesce(1).write.mode("overwrite").parquet(f"{root}/seen/generation={generation}")
+        seen = spark.read.schema(SEEN).parquet(f"{root}/seen")
+        generation = seen.agg(F.max("generation")).first()[0] or 0
+        before = seen.where(F.col("generation") == generation)
+        generation += not before.join(files, ["path", "length", "modified"], "left_anti").isEmpty()
+    files.write.mode("overwrite").parquet(f"{root}/seen/generation={generation}")
     return f"{root}/{generation}"

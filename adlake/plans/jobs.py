@@ -223,11 +223,13 @@ def video_funnel_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merges the report rows into the stored current-state table (one row per grain) and returns it."""
-    path = f"{state_dir(spark, 'current', base_dir, FEED_TABLES)}/ads_current"
-    rows = unified(spark, base_dir, keep=("loaded_at",)).withColumn(incremental.PARTITION_COLUMN, incremental.month_of())
-    incremental.merge_latest(spark, rows, path, GRAIN)
-    return incremental.read_merged(spark, path).select(*restatements.CURRENT_COLUMNS)
+    """Merges newly loaded report rows into the stored current-state table (one row per grain) and returns it."""
+    run = state_dir(spark, "current", base_dir, FEED_TABLES)
+    feeds = read_feeds(spark, base_dir)
+    table = incremental.merge_new_loads(
+        spark, feeds, incremental.with_month, f"{run}/ads_current", f"{run}/progress", "month", together=True
+    )
+    return table.select(*restatements.CURRENT_COLUMNS)
 
 
 def restatement_report(spark: SparkSession, base_dir: str) -> DataFrame:

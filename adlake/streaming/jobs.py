@@ -21,6 +21,7 @@ from adlake.operators.staging import unified_from_raw
 from adlake.plans.incremental import PARTITION_COLUMN, bucket_of, merge_latest, month_of, read_merged
 from adlake.sources import csv_lines
 from adlake.sources.feeds import FEEDS, GRAIN
+from adlake.sources.sinks import table_exists
 from adlake.streaming.feeds import overwrite_sink, run_to_completion
 
 
@@ -43,12 +44,13 @@ def stream_campaign_spend(spark: SparkSession, streams: Mapping[str, DataFrame],
         F.max("loaded_at").alias("last_loaded_at"),
     )
 
+    bucketed = per_campaign.withColumn("bucket", bucket_of("platform", "campaign_id"))
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        bucketed = batch.withColumn("bucket", bucket_of("platform", "campaign_id"))
-        merge_latest(spark, bucketed, table, ["platform", "campaign_id"], order_col="rows", part_col="bucket")
+        merge_latest(spark, batch, table, ["platform", "campaign_id"], order_col="rows", part_col="bucket")
 
-    run_to_completion(per_campaign, checkpoint, upsert)
-    stored = read_merged(spark, table, part_col="bucket")
+    run_to_completion(bucketed, checkpoint, upsert)
+    stored = read_merged(spark, table, part_col="bucket", schema=bucketed.schema)
     return stored.select("platform", "campaign_id", "rows", *rollups.from_units(["spend", "conversions"]), "last_loaded_at")
 
 
@@ -83,7 +85,7 @@ def stream_upsert_restatements(spark: SparkSession, streams: Mapping[str, DataFr
         merge_latest(spark, batch, table, GRAIN)
 
     run_to_completion(rows, checkpoint, upsert, output_mode="append")
-    return read_merged(spark, table).select(*CURRENT_COLUMNS)
+    return read_merged(spark, table, schema=rows.schema).select(*CURRENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- CSV uploads
@@ -118,6 +120,8 @@ def stream_land_feed_files(spark: SparkSession, lines: DataFrame, root: str, che
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         new = f"{root}/lines/batch={batch_id}"
         batch.withColumn("bucket", bucket_of("file_name", buckets=256)).write.mode("overwrite").partitionBy("bucket").parquet(new)
         touched = spark.read.parquet(new).select("bucket", "file_name").distinct()
@@ -129,6 +133,9 @@ def stream_land_feed_files(spark: SparkSession, lines: DataFrame, root: str, che
         touched.select("file_name").write.mode("overwrite").parquet(f"{root}/judged/batch={batch_id}")
 
     run_to_completion(lines, checkpoint, process, output_mode="append")
+    if not table_exists(spark, f"{root}/judged"):
+        nothing = spark.createDataFrame([], lines.schema)
+        return union_all([_common_form(csv_lines.land_feed_csv(nothing, spec), spec) for spec in FEEDS])
     return landed_lines(spark, root)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pathlib
 from decimal import Decimal
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from adlake.operators import approx, restatements, rollups, star
 from adlake.operators.staging import unified_from_raw
 from adlake.plans import incremental, jobs
+from adlake.plans.folders import job_dir
 from adlake.sources import csv_lines
 from adlake.sources.feeds import FEEDS, read_feeds, read_table
 from adlake.streaming import feeds as stream_feeds
@@ -197,13 +199,58 @@ def test_a_merge_that_stopped_half_way_loses_nothing(spark, tmp_path):
     row = "id int, value string, loaded_at int, ad_month string"
     incremental.merge_latest(spark, spark.createDataFrame([(1, "a", 1, "m1"), (2, "b", 1, "m2")], row), path, ["id"])
     # Files of a merge that never named its version as current.
-    spark.createDataFrame([(9, "lost", 9)], "id int, value string, loaded_at int").write.parquet(f"{path}/data/version=2/ad_month=m1")
+    spark.createDataFrame([(9, "lost", 9)], "id int, value string, loaded_at int").write.parquet(f"{path}/data/ad_month=m1/slot=1")
     assert {r.value for r in incremental.read_merged(spark, path).collect()} == {"a", "b"}
     for _ in range(2):  # a replayed batch changes nothing
         incremental.merge_latest(spark, spark.createDataFrame([(1, "new", 2, "m1"), (3, "old", 0, "m1")], row), path, ["id"])
         assert {(r.id, r.value) for r in incremental.read_merged(spark, path).collect()} == {(1, "new"), (2, "b"), (3, "old")}
 
 
+def stored_bytes(folder) -> int:
+    return sum(path.stat().st_size for path in folder.rglob("*.parquet"))
+
+
+def test_merging_again_writes_nothing_and_old_versions_go(spark, tmp_path):
+    """Made-up loads of the same rows, each a day later with other spend."""
+    sizes = []
+    for day in range(4):
+        later = [(*row[:7], Decimal(day), *row[8:-1], row[-1] + dt.timedelta(days=day)) for row in FACEBOOK_ROWS]
+        for f in FEEDS:
+            feeds(spark, facebook=later)[f.platform].coalesce(1).write.mode("append").parquet(str(tmp_path / "in" / f"{f.table}.parquet"))
+        run = jobs.merge_restatements(spark, str(tmp_path / "in"))
+        assert {r.spend for r in run.where("platform = 'facebook'").collect()} == {float(day)}
+        folder = pathlib.Path(job_dir(spark, "current", str(tmp_path / "in")), "0", "ads_current")
+        sizes.append(stored_bytes(folder))
+        jobs.merge_restatements(spark, str(tmp_path / "in"))
+        assert stored_bytes(folder) == sizes[-1]
+    assert max(sizes) < 2.5 * sizes[0]
+
+
+def test_ids_with_dashes_stay_apart(spark, tmp_path):
+    """Made-up rows whose ids, joined by dashes, are the same."""
+    row = FACEBOOK_ROWS[0]
+    odd = [(row[0], campaign, row[2], group, *row[4:]) for campaign, group in (("a-b", "c"), ("a", "b-c"))]
+    got = incremental.incremental_fact_upsert(spark, feeds(spark, facebook=odd, google=[], tiktok=[]), str(tmp_path / "f"), str(tmp_path / "p"))
+    assert {r.ad_group_id for r in got.collect()} == {"c", "b-c"}
+
+
+def test_feeds_without_rows_give_empty_tables_and_later_rows_are_merged(spark, tmp_path):
+    names = ("merge_restatements", "incremental_fact_upsert", "stream_campaign_spend", "stream_upsert_restatements", "stream_land_feed_files")
+    for f in FEEDS:
+        feeds(spark, [], [], [])[f.platform].coalesce(1).write.parquet(str(tmp_path / f"{f.table}.parquet"))
+    header_only = lines_df(spark, {"facebook/d/some.csv": [HEADER, "2024-01-05,1,x,11,y,10,1,2.50,0,5,0.1,8,1.2"]})
+    header_only.limit(0).coalesce(1).write.parquet(str(tmp_path / "feed_lines.parquet"))
+    empty = {name: getattr(jobs, name)(spark, str(tmp_path)) for name in names}
+    assert all(df.count() == 0 for df in empty.values())
+    for f in FEEDS:
+        feeds(spark)[f.platform].coalesce(1).write.mode("append").parquet(str(tmp_path / f"{f.table}.parquet"))
+    header_only.coalesce(1).write.mode("append").parquet(str(tmp_path / "feed_lines.parquet"))
+    for name, df in empty.items():
+        later = getattr(jobs, name)(spark, str(tmp_path))
+        assert later.columns == df.columns and [t for _, t in later.dtypes] == [t for _, t in df.dtypes]
+        assert later.count() == {"stream_campaign_spend": 4, "stream_land_feed_files": 1}.get(name, 5)
+
+
 STREAMS = ("stream_platform_day_kpis", "stream_campaign_spend", "stream_check_counts", "stream_upsert_restatements", "stream_land_feed_files")
 
 
