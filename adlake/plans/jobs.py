@@ -23,7 +23,7 @@ from adlake.plans.folders import job_dir, state_dir
 from adlake.sources import csv_files, csv_lines
 from adlake.session import shared_dir
 from adlake.sources.feeds import FACEBOOK, FEEDS, GOOGLE, GRAIN, TIKTOK, FeedSpec, read_feed, read_feeds, read_table
-from adlake.sources.sinks import export_csv, land_raw, write_table, write_tables
+from adlake.sources.sinks import export_csv, land_raw, stored, write_table, write_tables
 from adlake.streaming import feeds as stream_feeds
 from adlake.streaming import jobs as streaming
 
@@ -286,10 +286,8 @@ def rebuild_marts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_named_marts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stores the nine marts under their names and describes every column found there."""
-    target = job_dir(spark, "marts", base_dir)
-    marts.rebuild_marts(spark, read_feeds(spark, base_dir), target)
-    marts.open_named_marts(spark, target)
+    """Stores the nine marts as named tables and describes every column found there."""
+    marts.publish_named_marts(spark, read_feeds(spark, base_dir), f"{job_dir(spark, 'named', base_dir)}/daily_sums")
     return marts.describe_marts(spark)
 
 
@@ -297,8 +295,7 @@ def build_marts_from_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     """From uploaded report files to the nine stored marts; returns the daily KPIs per platform."""
     root = job_dir(spark, "uploads", base_dir)
     files = read_table(spark, base_dir, "feed_files")
-    landed = {spec.platform: csv_files.load_feed_files(files, spec) for spec in FEEDS}
-    land_raw(spark, landed, root)
+    land_raw(spark, csv_files.load_feed_files(files), root)
     raw = {spec.platform: spark.read.parquet(f"{root}/{spec.table}") for spec in FEEDS}
     marts.rebuild_marts(spark, raw, f"{root}/marts")
     return spark.read.parquet(f"{root}/marts/agg_platform_day")
@@ -326,7 +323,8 @@ def export_marts_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 def _land(spark: SparkSession, base_dir: str, spec: FeedSpec) -> DataFrame:
     lines = read_table(spark, base_dir, "feed_lines")
     path = f"{job_dir(spark, 'landing', base_dir)}/{spec.table}"
-    write_table(csv_lines.land_feed_csv(lines, spec), path)
+    judged = stored(csv_lines.judge_records(csv_lines.of_feed(lines, spec), (spec,)))
+    write_table(csv_lines.typed_rows(judged, spec), path)
     return spark.read.parquet(path)
 
 
@@ -352,9 +350,9 @@ def feed_file_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes bad lines to a quarantine table, lands the good files, returns the quarantine."""
     run = job_dir(spark, "quarantine", base_dir)
-    lines = read_table(spark, base_dir, "feed_lines")
-    tables = {"quarantine": csv_lines.quarantine_bad_lines(lines)}
-    tables.update({spec.table: csv_lines.land_feed_csv(lines, spec) for spec in FEEDS})
+    judged = stored(csv_lines.judge_records(read_table(spark, base_dir, "feed_lines")))
+    tables = {"quarantine": csv_lines.bad_lines(judged)}
+    tables.update({spec.table: csv_lines.typed_rows(judged, spec) for spec in FEEDS})
     write_tables(spark, tables, run)
     return spark.read.parquet(f"{run}/quarantine")
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from adlake.functions.frames import union_all
 from adlake.sources import csv_lines
 from adlake.sources.feeds import FEEDS, UNIFIED_COLUMNS, FeedSpec
+from adlake.sources.sinks import stored
 
 # Fields in double quotes (only a field's first character opens them), other fields, and commas.
 RECORD = re.compile(r'(?:(?<![^,\n])"[^"]*+(?:""[^"]*+)*+"|[^,\n]++|,)*+')
@@ -47,15 +48,23 @@ def read_upload_files(spark: SparkSession, folder: str, pattern: str = "*.{csv,c
     return files.select(name.alias("file_name"), "content", F.col("modificationTime").alias("uploaded_at"))
 
 
-def unpacked(name: str, content: bytes) -> str:
-    """The file's text.  A gzip file may hold several members, one after the other."""
+def unpacked(name: str, content: bytes) -> str | None:
+    """The file's text, None if it is a gzip file that is cut off or corrupt.
+
+    A gzip file may hold several members, one after the other, and end in zeros.
+    """
     if not name.endswith(".gz"):
         return content.decode("utf-8", "replace")
     parts = []
-    while content:
+    while content or not parts:
         member = zlib.decompressobj(wbits=31)
-        parts.append(member.decompress(content))
-        content = member.unused_data
+        try:
+            parts.append(member.decompress(content))
+        except zlib.error:
+            return None
+        if not member.eof:
+            return None
+        content = member.unused_data.lstrip(b"\0")
     return b"".join(parts).decode("utf-8", "replace")
 
 
@@ -69,13 +78,17 @@ def cut_records(text: str) -> Iterator[str]:
 
 
 def file_records(files: DataFrame) -> DataFrame:
-    """All records of a table of files: file_name, line_no (from 1), text and received_at."""
+    """All records of a table of files: file_name, line_no (from 1), text and received_at.
+
+    A file that can't be unpacked gives one data record without text.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, content, received in zip(batch["file_name"], batch["content"], batch["received_at"]):
-                rows = []
-                for number, text in enumerate(cut_records(unpacked(name, content)), 1):
+                whole = unpacked(name, content)
+                rows = [(name, 2, None, received)] if whole is None else []
+                for number, text in enumerate(cut_records(whole or ""), 1):
                     rows.append((name, number, text, received))
                     if len(rows) == RECORDS_AT_ONCE:
                         yield pd.DataFrame(rows, columns=["file_name", "line_no", "text", "received_at"])
@@ -87,16 +100,21 @@ def file_records(files: DataFrame) -> DataFrame:
     return records.select(F.xxhash64("file_name", "line_no").alias("line_id"), "*")
 
 
-def load_feed_files(files: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Typed rows of one feed's accepted files, by the rules of the line-table loader."""
-    return csv_lines.land_feed_csv(file_records(csv_lines.of_feed(files, spec)), spec)
+def load_feed_files(files: DataFrame, feeds: tuple[FeedSpec, ...] = FEEDS) -> dict[str, DataFrame]:
+    """Typed rows of each feed's accepted files by platform, by the rules of the line-table loader.
+
+    Records and verdicts are stored, so each file is unpacked and judged once.
+    """
+    judged = stored(csv_lines.judge_records(stored(file_records(files)), feeds))
+    return {spec.platform: csv_lines.typed_rows(judged, spec) for spec in feeds}
 
 
 def load_csv_strict(files: DataFrame, feeds: tuple[FeedSpec, ...] = FEEDS) -> DataFrame:
     """Accepted rows of all feeds in the unified columns, with their file_name; money stays exact."""
+    loaded = load_feed_files(files, feeds)
     parts = []
     for spec in feeds:
-        rows = load_feed_files(files, spec)
+        rows = loaded[spec.platform]
         own = {spec.renames.get(name, name): name for name in spec.raw_names if name not in spec.dropped}
         money = {"spend", "conversion_value"}
         columns = [

@@ -90,12 +90,13 @@ def judge_records(records: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> Data
 
     One pass serves all feeds: the field checks are written once and applied to
     (value, column) pairs, so the generated code doesn't grow with the columns.
+    A record without text stands for a file that can't be read.
     """
     keep = [c for c in RECORD_COLUMNS if c in records.columns]
     split = (
         records.withColumn("clean", clean_record(F.col("text"), F.col("line_no")))
         .withColumn("raw", raw_fields(F.col("clean")))
-        .select(*keep, "raw", (F.array_join("raw", ",") == F.col("clean")).alias("well_formed"))
+        .select(*keep, "raw", (F.array_join("raw", ",") == F.col("clean")).alias("well_formed"), F.col("text").isNull().alias("unreadable"))
     )
     headers = split.where("line_no = 1").groupBy("file_name").agg(F.max(F.size("raw")).alias("expected"))
     data = (
@@ -110,6 +111,7 @@ def judge_records(records: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> Data
     n, expected = F.size("raw"), F.col("expected")
     reason = (
         F.when(F.col("columns").isNull(), "unknown feed")
+        .when(F.col("unreadable"), "file is incomplete or corrupt")
         .when(expected.isNull(), "file has no header line")
         .when(~F.col("well_formed"), "malformed quoting")
         .when(n != expected, F.format_string("has %d fields, header has %d", n, expected))
@@ -119,9 +121,8 @@ def judge_records(records: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> Data
     return data.select(*keep, "feed", "values", reason.alias("reason"))
 
 
-def accepted_records(records: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
+def accepted_records(judged: DataFrame) -> DataFrame:
     """The judged records of all files without a bad one."""
-    judged = judge_records(records, feeds)
     rejected = judged.where("reason is not null").select("file_name").distinct()
     return judged.join(rejected, "file_name", "left_anti")
 
@@ -135,15 +136,24 @@ def of_feed(records: DataFrame, spec: FeedSpec) -> DataFrame:
     return records.where(F.col("file_name").startswith(f"{spec.platform}/"))
 
 
-def land_feed_csv(lines: DataFrame, spec: FeedSpec, loaded_at: Column | None = None) -> DataFrame:
+def typed_rows(judged: DataFrame, spec: FeedSpec, loaded_at: Column | None = None) -> DataFrame:
     """Typed rows of the feed's accepted files (a file with any bad line is rejected)."""
-    good = accepted_records(of_feed(lines, spec), (spec,))
+    good = accepted_records(of_feed(judged, spec))
     # Load times are zone-free wall-clock times, like those of the landed tables.
     stamp = loaded_at if loaded_at is not None else F.localtimestamp()
     line_no = F.col("line_no").cast("int").alias("line_no")
     return good.select("file_name", line_no, *typed_columns(spec), stamp.cast("timestamp_ntz").alias("loaded_at"))
 
 
+def land_feed_csv(lines: DataFrame, spec: FeedSpec, loaded_at: Column | None = None) -> DataFrame:
+    """Judges the feed's lines and types those of its accepted files.
+
+    Both the rows and the rejected files come from the judged lines, so on large
+    uploads store those first and take ``typed_rows`` of them.
+    """
+    return typed_rows(judge_records(of_feed(lines, spec), (spec,)), spec, loaded_at)
+
+
 def feed_file_load_report(lines: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
     """Per uploaded file: platform, data rows, bad rows and whether it is accepted."""
     files = lines.select("file_name").distinct()
@@ -160,10 +170,14 @@ def feed_file_load_report(lines: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -
     )
 
 
+def bad_lines(judged: DataFrame) -> DataFrame:
+    bad = judged.where(F.col("reason").isNotNull())
+    return bad.select("line_id", "file_name", F.col("line_no").cast("int").alias("line_no"), "text", "reason")
+
+
 def quarantine_bad_lines(lines: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
     """Every data line that cannot be loaded, with the reason in words."""
-    bad = judge_records(lines, feeds).where(F.col("reason").isNotNull())
-    return bad.select("line_id", "file_name", F.col("line_no").cast("int").alias("line_no"), "text", "reason")
+    return bad_lines(judge_records(lines, feeds))
 
 
 def reconcile_load_counts(manifest: DataFrame, lines: DataFrame, feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.functions.frames import union_all
+from adlake.session import shared_dir
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -25,6 +26,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the session's checkpoint folder."""
+    shared_dir(df.sparkSession)  # sets the context's checkpoint folder where it is unset
+    return df.checkpoint()
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replaces the Parquet table at ``path`` with ``df``."""
     w = df.write.mode("overwrite")

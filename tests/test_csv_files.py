@@ -36,12 +36,12 @@ def test_files_read_as_lines(spark, tmp_path):
 
 def test_folder_loading_matches_line_table_loading(spark, tmp_path):
     write_cases(tmp_path)
-    from_files = csv_files.load_feed_files(csv_files.read_upload_files(spark, str(tmp_path)), FACEBOOK).drop("loaded_at")
+    from_files = csv_files.load_feed_files(csv_files.read_upload_files(spark, str(tmp_path)))["facebook"].drop("loaded_at")
     from_table = csv_lines.land_feed_csv(lines_df(spark, CASES), FACEBOOK).drop("loaded_at")
     assert sorted(map(tuple, from_files.collect()), key=lambda t: (t[0], t[1])) == sorted(
         map(tuple, from_table.collect()), key=lambda t: (t[0], t[1])
     )
-    google = csv_files.load_feed_files(csv_files.read_upload_files(spark, str(tmp_path)), GOOGLE).collect()
+    google = csv_files.load_feed_files(csv_files.read_upload_files(spark, str(tmp_path)))["google"].collect()
     assert len(google) == 1 and google[0]["search_impression_share"] == 0.6
 
 
@@ -59,3 +59,22 @@ def test_compressed_files_and_line_breaks_in_text(spark, tmp_path):
     assert {(r.platform, r.campaign_name, r.ad_group_id, str(r.spend), r.likes) for r in rows} == {
         ("facebook", 'Line\none, "two"', "11", "2.5000", None)
     }
+
+
+def test_cut_off_and_corrupt_files_are_rejected_whole(spark, tmp_path):
+    """Invented reports: a sound file, the same cut in half and one with damaged bytes."""
+    row = "2024-01-02,1,some campaign,{},y,10,1,2.50,0,5,0.1,8,1.2"
+    text = "\n".join([",".join(FACEBOOK.raw_names), *(row.format(i * 7919 % 10007) for i in range(2000))])
+    packed = gzip.compress(text.encode())
+    folder = tmp_path / "facebook" / "d"
+    folder.mkdir(parents=True)
+    (folder / "good.csv.gz").write_bytes(packed + b"\0" * 10)
+    (folder / "half.csv.gz").write_bytes(packed[: len(packed) // 2])
+    (folder / "damaged.csv.gz").write_bytes(packed[:200] + bytes(b ^ 255 for b in packed[200:220]) + packed[220:])
+    files = csv_files.read_upload_files(spark, str(tmp_path))
+    assert [tuple(r) for r in csv_files.load_csv_strict(files).groupBy("file_name").count().collect()] == [("facebook/d/good.csv.gz", 2000)]
+    bad = csv_lines.quarantine_bad_lines(csv_files.file_records(files)).collect()
+    assert {(r.file_name, r.reason) for r in bad} == {
+        (f"facebook/d/{name}.csv.gz", "file is incomplete or corrupt") for name in ("half", "damaged")
+    }
+    assert csv_files.unpacked("empty.csv.gz", b"") is None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from adlake.operators import approx, budget, rollups, star
 from adlake.operators.staging import unified_from_raw
 from adlake.plans import jobs
 from adlake.plans.folders import job_dir
-from adlake.plans.marts import MART_NAMES, build_layers, open_named_marts
+from adlake.plans.marts import MART_DATABASE, MART_NAMES, build_layers, open_named_marts, publish_named_marts
 from adlake.sources.feeds import FEEDS, read_feeds
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
@@ -47,12 +48,30 @@ def test_a_second_rebuild_replaces_the_first(spark, tmp_path):
 def test_marts_are_found_by_name(spark, base):
     described = {(r["mart"], r["column_name"]): r for r in jobs.publish_named_marts(spark, base).collect()}
     assert {mart for mart, _ in described} == set(MART_NAMES)
-    later = spark.newSession()
-    open_named_marts(later, job_dir(spark, "marts", base))
-    fact = later.table("fct_ad_performance")
+    fact = spark.newSession().table(f"{MART_DATABASE}.fct_ad_performance")
     row = described["fct_ad_performance", "date_key"]
     assert (row["position"], row["data_type"], row["row_count"]) == (2, "int", fact.count())
     assert row["non_null_rows"] == fact.where("date_key is not null").count()
+    # A catalog that has forgotten the tables finds them again.
+    spark.sql(f"DROP TABLE {MART_DATABASE}.dim_date")
+    open_named_marts(spark)
+    assert spark.table(f"{MART_DATABASE}.dim_date").count() == described["dim_date", "date_key"]["row_count"]
+
+
+def test_tables_of_others_are_left_alone(spark, tmp_path):
+    """Made-up tables named like marts: one in the default database, one in the marts' own."""
+    database = f"marts_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/{database}'")
+    foreign = spark.createDataFrame([(1, "theirs")], "id int, note string")
+    foreign.write.option("path", f"{tmp_path}/theirs").saveAsTable(f"default.dim_date_{database}")
+    publish_named_marts(spark, feeds(spark), str(tmp_path / "sums"), database)
+    assert spark.table(f"{database}.dim_campaign").count() == 4
+    spark.sql(f"DROP TABLE {database}.dim_date")
+    foreign.write.option("path", f"{tmp_path}/theirs2").saveAsTable(f"{database}.dim_date")
+    with pytest.raises(ValueError, match="another table"):
+        publish_named_marts(spark, feeds(spark), str(tmp_path / "sums"), database)
+    assert spark.table(f"{database}.dim_date").first()["note"] == "theirs"
+    assert spark.table(f"default.dim_date_{database}").first()["note"] == "theirs"
 
 
 def test_marts_from_uploaded_files(spark, base):
