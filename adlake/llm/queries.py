@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.llm.bpe import Vocabulary, round_trip
@@ -17,9 +17,12 @@ from adlake.llm.html_text import extract_text
 from adlake.llm.language_id import fit_languages, language
 from adlake.llm.mixing import mix_sizes
 from adlake.llm.passage_dedup import drop_repeated_passages
+from adlake.llm.periodic_runs import find_runs
 from adlake.llm.quality_rules import judge_quality
-from adlake.llm.secrets import KINDS, is_certain, listed, scan_secrets
+from adlake.llm.secrets import KINDS, Kind, is_certain, listed, scan_secrets
 from adlake.llm.simhash_dedup import near_duplicate_groups
+from adlake.llm.term_divergence import source_divergence
+from adlake.llm.vector_search import nearest_vectors
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,11 +81,12 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets of every document: how many of each certain kind, and all spans."""
     spans = F.col("spans")
-    certain = [kind for kind in KINDS if kind.certain]
-    counts = [
-        F.size(F.filter(spans, lambda s, i=KINDS.index(kind): s["kind"] == i)).cast("long").alias(f"n_{kind.name}")
-        for kind in certain
-    ]
+
+    def count(kind: Kind) -> Column:
+        place = KINDS.index(kind)  # a second parameter of the lambda would be the span's position
+        return F.size(F.filter(spans, lambda span: span["kind"] == place)).cast("long").alias(f"n_{kind.name}")
+
+    counts = [count(kind) for kind in KINDS if kind.certain]
     return scan_secrets(documents(spark, folder)).select(
         "doc_id", *counts, F.sha2(listed(F.filter(spans, is_certain)), 256).alias("base_sha256"), listed(spans).alias("spans")
     )
@@ -104,3 +108,40 @@ def similar_vectors(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k nearest rows, by the signs of their vectors, of every twentieth embedding."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return nearest_codes(vectors, F.col("vec_id") % 20 == 0, k, "vec_id", sign_code("embedding"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The k rows with the largest inner product, as far as found, for every twentieth embedding."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    found = nearest_vectors(vectors, F.col("vec_id") % 20 == 0, k, "vec_id", "embedding")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def repetitions(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the most repetitive one, and digests of all runs and of the text without them."""
+    found = docs.select("doc_id", find_runs("text").alias("found"))
+    runs = F.arrays_zip(F.col("found.starts").alias("start"), F.col("found.lengths").alias("length"), F.col("found.periods").alias("period"))
+    found = found.select("doc_id", runs.alias("runs"), "found.collapsed")
+
+    def better(best: Column, run: Column) -> Column:
+        # Fractions are compared crosswise, so exactly.  Runs come by start, and then period.
+        return F.when(best.isNotNull() & (best["length"] * run["period"] >= run["length"] * best["period"]), best).otherwise(run)
+
+    run_type = "struct<start:bigint,length:bigint,period:bigint>"
+    most = F.aggregate("runs", F.lit(None).cast(run_type), lambda best, run: better(best, run).cast(run_type))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"), F.array_join(lines, "").alias("lines"), "collapsed"
+    ).select(
+        "doc_id",
+        "n_runs",
+        "most.*",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.col("lines").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of every two sources of a language lie apart, and the terms that mark each source."""
+    return source_divergence(documents(spark, folder))
