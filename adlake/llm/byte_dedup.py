@@ -9,8 +9,10 @@ digit of a suffix is its least block: of all blocks of BLOCK bytes in its first
 ``size`` bytes, the one with the lowest hash.  It depends on those bytes only.
 Suffixes in a row with the same block in the same place form a run.
 
-1. The first pass groups runs by their least block, then by all bytes that the
-   run's strings cover.  Runs that agree in all of it repeat as a whole.
+1. The first pass groups runs by their least block.  Each batch of texts sends a
+   block once, with the hash of all bytes that the run's strings cover, or a mark
+   if its own runs differ there.  If all runs with a block agree, they repeat as a
+   whole; a line that every text has costs each batch one item.
 2. Where runs agree in the block only, the second pass orders their suffixes one
    by one, by the hash of all ``size`` bytes.
 
@@ -30,8 +32,12 @@ from adlake.llm.repeats import NO_ID, RunHashes, among, ask, byte_values, covere
 
 SIZE = 200
 BLOCK = 64
+#: A batch takes some 70 times its bytes while its suffixes are cut into runs.  By chance
+#: batches are up to a quarter larger than this; beyond 2 ** 20 bytes they take more.
+BATCH_BYTES = 800_000
 RUNS = np.dtype([("digit", "<u8"), ("rest", "<u8"), ("state", "u1")])
-WHOLE, PARTLY = 1, 2  # states: the run repeats; some of its suffixes may
+#: How runs with one digit compare: there is one, all are equal, or they differ.
+ONE, EQUAL, DIFFERENT = 0, 1, 2
 SUFFIXES = np.dtype("<u8")
 
 
@@ -57,32 +63,44 @@ class Suffixes:
             self.starts = self.counts = at
             self.digits = self.rests = np.zeros(0, dtype=np.uint64)
             return
-        block = min(BLOCK, size)
+        n, block = len(at), min(BLOCK, size)
         blocks = self.hashes.all_of(block)
         least = sliding_min(blocks, size - block + 1)
         # A run ends with its text, with another least block, or as its own block is left behind.
-        before, here = at[:-1], at[1:]
-        ends = (here != before + 1) | (least[here] != least[before]) | (blocks[before] == least[before])
-        text_starts = starts_of(long_enough)[long_enough > 0]
-        ends[text_starts[text_starts > 0] - 1] = True
-        firsts = np.r_[0, np.flatnonzero(ends) + 1]
+        ends = np.r_[least[1:] != least[:-1], True]
+        ends |= blocks[: len(least)] == least
+        del blocks
+        ends = ends[at]
+        ends[np.cumsum(long_enough[long_enough > 0]) - 1] = True
+        firsts = np.r_[0, np.flatnonzero(ends[:-1]) + 1]
         self.starts = at[firsts]
-        self.counts = np.diff(np.r_[firsts, len(at)])
+        del at, ends
+        self.counts = np.diff(np.r_[firsts, n])
         self.digits = least[self.starts]
         self.rests = self.hashes.of(self.starts, self.counts + size - 1)
 
 
+def compare_runs(digits: np.ndarray, rests: np.ndarray, states: np.ndarray | None = None) -> np.ndarray:
+    """A row of RUNS per distinct digit, by digit."""
+    order = np.argsort(digits)
+    digits, rests = digits[order], rests[order]
+    firsts = np.flatnonzero(np.r_[True, digits[1:] != digits[:-1]][: len(digits)])
+    found = np.zeros(len(firsts), dtype=RUNS)
+    if len(firsts):
+        found["digit"], found["rest"] = digits[firsts], np.minimum.reduceat(rests, firsts)
+        differ = np.maximum.reduceat(rests, firsts) != found["rest"]
+        found["state"] = np.where(differ, DIFFERENT, np.diff(np.r_[firsts, len(digits)]) > 1)
+        if states is not None:
+            found["state"] = np.maximum(found["state"], np.maximum.reduceat(states[order], firsts))
+    return found
+
+
 def first_pass(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marks runs that repeat as a whole, and those that share only their first digit with others."""
-    order = np.lexsort((runs["rest"], runs["digit"]))
-    digit, rest = runs["digit"][order], runs["rest"][order]
-    new_digit = np.r_[True, digit[1:] != digit[:-1]]
-    new_rest = new_digit | np.r_[True, rest[1:] != rest[:-1]]
-    of_digit, of_rest = np.cumsum(new_digit) - 1, np.cumsum(new_rest) - 1
-    state = WHOLE * (np.bincount(of_rest)[of_rest] > 1) + PARTLY * (np.bincount(of_digit[new_rest])[of_digit] > 1)
+    """Tells each batch how the runs of all batches compare, where there is more than one."""
+    found = compare_runs(runs["digit"], runs["rest"], runs["state"])
     marked = runs.copy()
-    marked["state"][order] = state
-    return marked, marked["state"] > 0
+    marked["state"] = found["state"][np.searchsorted(found["digit"], runs["digit"])]
+    return marked, marked["state"] > ONE
 
 
 def in_groups(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,33 +110,28 @@ def in_groups(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def drop_repeated_bytes(docs: DataFrame, size: int = SIZE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: the id, n_bytes, n_removed, n_spans and ``kept``, its remaining bytes."""
-    batches, n_bytes = text_batches(docs, id_col, text_col)
+    batches, n_bytes = text_batches(docs, id_col, text_col, BATCH_BYTES)
 
     def send_runs(rows: pd.DataFrame, _: list) -> tuple[np.ndarray, np.ndarray]:
         found = Suffixes(rows, size)
-        order = np.lexsort((found.rests, found.digits))
-        items = np.zeros(len(order), dtype=RUNS)
-        items["digit"], items["rest"] = found.digits[order], found.rests[order]
-        third = np.zeros(len(items), dtype=bool)  # two of a kind are enough to count to two
-        third[2:] = items[2:] == items[:-2]
-        return items["digit"][~third], items[~third]
-
-    def open_suffixes(found: Suffixes, runs: np.ndarray) -> np.ndarray:
-        """Where the suffixes start that the first pass leaves open."""
-        chosen = among(found.rests, runs["rest"][runs["state"] & PARTLY > 0])
+        items = compare_runs(found.digits, found.rests)
+        return items["digit"], items
+
+    def suffixes_in(found: Suffixes, runs: np.ndarray, state: int) -> np.ndarray:
+        """Where the suffixes start whose runs the first pass found in this state."""
+        chosen = among(found.digits, runs["digit"][runs["state"] == state])
         return ranges(found.starts[chosen], found.counts[chosen])
 
     def send_suffixes(rows: pd.DataFrame, heard: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         found = Suffixes(rows, size)
-        keys = keys_and_repeats(found.hashes.of(open_suffixes(found, heard[0]), size))
+        keys = keys_and_repeats(found.hashes.of(suffixes_in(found, heard[0], DIFFERENT), size))
         return keys, keys
 
     def remove(rows: pd.DataFrame, heard: list[np.ndarray]) -> pd.DataFrame:
         found = Suffixes(rows, size)
-        whole = among(found.rests, heard[0]["rest"][heard[0]["state"] & WHOLE > 0])
-        at = open_suffixes(found, heard[0])
+        at = suffixes_in(found, heard[0], DIFFERENT)
         at = at[among(found.hashes.of(at, size), heard[1])]
-        at = np.union1d(at, ranges(found.starts[whole], found.counts[whole]))
+        at = np.r_[at, suffixes_in(found, heard[0], EQUAL)]  # a run has one state, so none twice
         data = np.frombuffer(found.data, dtype=np.uint8)
         gone = covered(at, size, len(data))
         result = []

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 2_000_000
-BATCHES_PER_PARTITION = 6
+PARTITION_BYTES = 12_000_000
 KEYS_PER_BLOCK = 1_000_000
 #: Stands for a null id, and so comes first.
 NO_ID = -(1 << 63)
@@ -66,16 +66,16 @@ def byte_values(data: bytes) -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(MULTIPLIER))[np.frombuffer(data, dtype=np.uint8)]
 
 
-def text_batches(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+def text_batches(docs: DataFrame, id_col: str, text_col: str, batch_bytes: int = BATCH_BYTES) -> tuple[DataFrame, int]:
     """Rows (batch, id, data) dealt by batch, and the bytes of all texts."""
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    n = size // BATCH_BYTES + 1
+    n = size // batch_bytes + 1
     rows = docs.select(
         F.pmod(F.xxhash64(id_col, text_col), F.lit(n)).alias("batch"),
         F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"),
     )
-    return rows.repartition(n // BATCHES_PER_PARTITION + 1, "batch"), size
+    return rows.repartition(n * batch_bytes // PARTITION_BYTES + 1, "batch"), size
 
 
 Read = Callable[[pd.DataFrame, list[np.ndarray]], object]

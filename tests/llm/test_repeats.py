@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
+
+from adlake.llm import byte_dedup
 from adlake.llm.byte_dedup import drop_repeated_bytes
 from adlake.llm.passage_dedup import drop_repeated_passages
 from tests.llm.texts import documents, prose, with_clashing_columns
@@ -77,3 +81,18 @@ def test_rows_with_equal_or_null_ids(spark):
     rows = drop_repeated_passages(docs).collect()
     assert sorted(((r.doc_id or 0), r.n_removed) for r in rows) == [(0, 0), (7, 40), (7, 40)]
     assert all(r.n_removed == r.n_bytes for r in drop_repeated_bytes(docs).collect())
+
+
+def test_a_line_that_every_text_has_costs_each_batch_one_item(spark, monkeypatch):
+    """Made-up texts that share a line of 120 bytes, and some of them everything."""
+    line = prose(77, 60)[:120]
+    made = [f"{prose(300 + i % 90, 50)}\n{line}\n{prose(500 + i % 80, 50)}" for i in range(200)]
+    monkeypatch.setattr(byte_dedup, "BATCH_BYTES", 20_000)
+    rows = sorted(drop_repeated_bytes(documents(spark, made)).collect(), key=lambda r: r.doc_id)
+    assert [(r.n_removed, r.n_spans, bytes(r.kept)) for r in rows] == bytes_left(made, 200)
+    sent = []
+    for part in (made[:100], made[100:]):
+        found = byte_dedup.Suffixes(pd.DataFrame({"data": [text.encode() for text in part]}), 200)
+        sent.append(byte_dedup.compare_runs(found.digits, found.rests))
+        assert len(sent[-1]) == len(set(found.digits.tolist())) < len(found.digits)
+    assert len(np.intersect1d(sent[0]["digit"], sent[1]["digit"])) > 0
