@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlake.session import shared_dir
+from adlake.session import run_dir, shared_dir
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -17,6 +17,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like ``stored``, as a compressed table: for many rows that are read several times."""
+    path = run_dir(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def sent_to_all(df: DataFrame, most_rows: int) -> DataFrame:
     """A stored table marked for broadcast while it has up to most_rows rows, else as it is.
 

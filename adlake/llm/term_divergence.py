@@ -3,11 +3,11 @@
 Texts are factored into chunks between white space, since the same chunks come again
 and again:
 
-1. Spark counts each chunk per document, and so per language and source: its
-   occurrences and the documents that have it.
+1. Chunks are counted per document, and so per language and source: occurrences, and
+   the documents that have each.  Spark brings all counts of a chunk together.
 2. Every chunk that occurs anywhere is split into terms once.
-3. The terms are joined back to the counts and summed.  Sources are compared by the
-   shares that a language's frequent terms have in them.
+3. The terms go back to the chunk's counts, which are summed per term.  Sources are
+   compared by the shares that a language's frequent terms have in them.
 
 How many documents have a term follows from the chunks' documents only within bounds:
 ``it`` and ``it,`` may share documents or not.  Where the bounds leave open whether a
@@ -22,17 +22,21 @@ repeated rows are separate documents.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from adlake.llm.storage import stored
+from adlake.llm.arrays import by_size
+from adlake.llm.storage import stored, written
 
-#: White space between chunks; a term is a run of ASCII letters and all other characters beyond ASCII.
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+#: A run of ASCII letters and all characters beyond ASCII; in UTF-8 bytes that is the second pattern.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+TERM_BYTES = re.compile(rb"[A-Za-z\x80-\xFF]+")
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
@@ -42,39 +46,68 @@ SCALE = 1_000_000_000
 #: Terms and sources that one task compares at once.
 TERMS_AT_ONCE = 2_000
 SOURCES_AT_ONCE = 1_000
-#: Up to this size, chunks to be counted again are sent to every executor.
-BROADCAST_BYTES = 16_000_000
-
-
-def chunk_counts(chunked: DataFrame) -> DataFrame:
-    """Per lang, source and chunk: ``n`` occurrences, and ``docs``, the documents that have it."""
-    in_order = chunked.select("lang", "source", F.sort_array("chunks").alias("chunks"))
-    first = lambda chunk, i: (i == 0) | (chunk != F.get("chunks", i - 1))
-    marked = F.transform("chunks", lambda chunk, i: F.struct(chunk.alias("chunk"), first(chunk, i).cast("int").alias("first")))
-    return in_order.select("lang", "source", F.inline(marked)).groupBy("lang", "source", "chunk").agg(F.count("*").alias("n"), F.sum("first").alias("docs"))
+#: Characters of text whose chunks are counted together.
+CHARS_AT_ONCE = 12_000_000
+#: Up to so many terms, those to be counted again are sent to every executor.
+TERMS_TO_ALL = 300_000
+
+
+def chunk_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per lang, source and chunk of some documents: ``n`` occurrences, and ``docs``, the documents that have it."""
+    for batch in batches:
+        for part in by_size(batch["text"], CHARS_AT_ONCE):
+            rows = batch.iloc[part]
+            split = [text.encode().split() for text in rows["text"]]  # bytes: ASCII white space only
+            every = np.empty(sum(map(len, split)), dtype=object)
+            every[:] = [chunk for chunks in split for chunk in chunks]
+            doc = np.repeat(np.arange(len(split)), [len(chunks) for chunks in split])
+            code, chunks = pd.factorize(every)
+            if not len(chunks):
+                continue
+            per_doc, n = np.unique(doc * len(chunks) + code, return_counts=True)
+            doc, code = np.divmod(per_doc, len(chunks))
+            group = rows.groupby(["lang", "source"]).ngroup().to_numpy()
+            keys, at, place = np.unique(group[doc] * len(chunks) + code, return_index=True, return_inverse=True)
+            yield pd.DataFrame({
+                "lang": rows["lang"].to_numpy()[doc[at]],
+                "source": rows["source"].to_numpy()[doc[at]],
+                "chunk": chunks[code[at]],
+                "n": np.bincount(place, weights=n).astype(np.int64),
+                "docs": np.bincount(place),
+            })
+
+
+def candidate_terms(plain: DataFrame, least: int) -> DataFrame:
+    """Per lang, source and term: ``n`` occurrences; and of the whole language ``n_lang`` and ``low``.
+
+    At least ``low`` documents of the language have the term.  Terms that too few can
+    have are left out.
+    """
+    counted = plain.mapInPandas(chunk_counts, "lang string, source string, chunk binary, n long, docs long")
+    # All that is known of a chunk meets in one partition, so only this step and the next shuffle moves it.
+    counts = counted.repartition("chunk").groupBy("chunk", "lang", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    uses = counts.groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "n", "docs")).alias("uses"))  # a use per source
+    found = F.regexp_extract_all(F.col("chunk").cast("string"), F.lit(TERM), F.lit(0))
+    terms = uses.select("uses", F.explode(found).alias("term")).select(F.translate("term", CAPITALS, SMALL).alias("term"), F.inline("uses"))
+    per_source = terms.repartition("term").groupBy("term", "lang", "source").agg(
+        F.sum("n").alias("n"), F.max("docs").alias("low"), F.sum("docs").alias("high")
+    )
+    whole = Window.partitionBy("term", "lang")
+    totals = {name: F.sum(column).over(whole).alias(name) for name, column in (("n_lang", "n"), ("low", "low"), ("high", "high"))}
+    return per_source.select("lang", "source", "term", "n", *totals.values()).where(F.col("high") >= least).drop("high")
 
 
-def chunk_terms(counts: DataFrame) -> DataFrame:
-    """Each distinct chunk's terms: (chunk, term, times)."""
-    found = F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))
-    split = counts.select("chunk").distinct().select("chunk", F.explode(found).alias("term"))
-    return split.groupBy("chunk", F.translate("term", CAPITALS, SMALL).alias("term")).agg(F.count("*").alias("times"))
+def counted_again(plain: DataFrame, unsure: DataFrame, least: int) -> DataFrame:
+    """Those of the (lang, term) ``unsure`` that at least so many documents of the language have."""
+    few = unsure.limit(TERMS_TO_ALL + 1).select("term").toPandas()["term"]
+    known = None if len(few) > TERMS_TO_ALL else {term.encode() for term in few}
 
+    def terms_of(texts: pd.Series) -> pd.Series:
+        found = (set(TERM_BYTES.findall(text.encode().lower())) for text in texts)  # lower() changes ASCII letters only
+        return pd.Series([[term.decode() for term in (terms if known is None else terms & known)] for terms in found], dtype=object)
 
-def frequent_terms(chunked: DataFrame, counts: DataFrame, terms: DataFrame, per_source: DataFrame, least: int) -> DataFrame:
-    """The (lang, term) that at least so many documents of the language have, with ``n_lang`` occurrences there."""
-    bounds = per_source.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"), F.sum("at_least").alias("low"), F.sum("at_most").alias("high"))
-    bounds = stored(bounds.where(F.col("high") >= least))
-    unsure = bounds.where(F.col("low") < least).select("lang", "term")
-    chunks = stored(counts.select("lang", "chunk").distinct().join(terms, "chunk").join(unsure, ["lang", "term"]).select("lang", "chunk", "term"))
-    size = chunks.agg(F.sum(F.octet_length("chunk") + F.octet_length("term") + 50)).first()[0] or 0
-    certain = bounds.where(F.col("low") >= least).select("lang", "term", "n_lang")
-    if not size:
-        return certain
-    each = chunked.select("lang", F.monotonically_increasing_id().alias("doc"), F.explode(F.array_distinct("chunks")).alias("chunk"))
-    having = each.join(F.broadcast(chunks) if size <= BROADCAST_BYTES else chunks, ["lang", "chunk"])
-    exact = having.groupBy("lang", "term").agg(F.count_distinct("doc").alias("docs")).where(F.col("docs") >= least)
-    return certain.unionByName(bounds.join(exact, ["lang", "term"]).select("lang", "term", "n_lang"))
+    having = plain.select("lang", F.explode(F.pandas_udf(terms_of, "array<string>")("text")).alias("term"))
+    return having.join(unsure, ["lang", "term"]).groupBy("lang", "term").count().where(F.col("count") >= least).select("lang", "term")
 
 
 def share(n: str, total: str) -> Column:
@@ -143,19 +176,15 @@ def source_divergence(
     """
     texts = {"lang": lang_col, "source": source_col, "text": text_col}
     plain = docs.select(*(F.coalesce(F.col(column), F.lit("")).alias(name) for name, column in texts.items()))
-    chunked = plain.select("lang", "source", F.split("text", WHITE_SPACE, -1).alias("chunks"))  # an empty text has one empty chunk
-    counts = stored(chunk_counts(chunked))
-    terms = chunk_terms(counts)
-    per_source = stored(
-        counts.join(terms, "chunk").groupBy("lang", "source", "term").agg(
-            F.sum(F.col("n") * F.col("times")).alias("n"), F.max("docs").alias("at_least"), F.sum("docs").alias("at_most")
-        )
-    )
-    kept = stored(frequent_terms(chunked, counts, terms, per_source, least))
-    used = stored(per_source.join(kept, ["lang", "term"]).select("lang", "source", "term", "n", "n_lang"))
+    candidates = written(candidate_terms(plain, least))
+    unsure = stored(candidates.where(F.col("low") < least).select("lang", "term").distinct())
+    confirmed = stored(counted_again(plain, unsure, least))
+    certain = candidates.where(F.col("low") >= least)
+    used = certain.unionByName(candidates.join(confirmed, ["lang", "term"])).drop("low")
     of_source = used.groupBy("lang", "source").agg(F.sum("n").alias("n_source"))
+    kept = used.select("lang", "term", "n_lang").distinct()
     of_lang = kept.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("n_lang").alias("total_lang"))
-    groups = counts.select("lang", "source").distinct().join(of_source, ["lang", "source"], "left").join(of_lang, "lang", "left")
+    groups = plain.select("lang", "source").distinct().join(of_source, ["lang", "source"], "left").join(of_lang, "lang", "left")
     groups = stored(groups.fillna(0, ["n_source", "n_terms", "total_lang"]))
     shares = used.join(groups, ["lang", "source"]).withColumn("share", share("n", "n_source"))
     more = F.col("share") - share("n_lang", "total_lang")

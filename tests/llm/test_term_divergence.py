@@ -53,10 +53,10 @@ def test_divergence_equals_a_direct_computation(spark, monkeypatch):
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS)).repartition(5)
     want = by_hand(rows, 8, 10)
     assert {tuple(r) for r in source_divergence(docs, least=8, top=10).collect()} == want
-    # Many small blocks of terms and tiles of sources, and no broadcast, give the same.
+    # Many small blocks of terms and tiles of sources, and no terms sent to all, give the same.
     monkeypatch.setattr(term_divergence, "TERMS_AT_ONCE", 7)
     monkeypatch.setattr(term_divergence, "SOURCES_AT_ONCE", 3)
-    monkeypatch.setattr(term_divergence, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(term_divergence, "TERMS_TO_ALL", 0)
     assert {tuple(r) for r in source_divergence(docs, least=8, top=10).collect()} == want
 
 
