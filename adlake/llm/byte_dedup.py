@@ -28,13 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlake.llm.arrays import ranges, starts_of
-from adlake.llm.repeats import NO_ID, RunHashes, among, ask, byte_values, covered, keys_and_repeats, text_batches, with_answers
+from adlake.llm.repeats import NO_ID, RunHashes, among, ask, byte_values, covered, keys_and_repeats, mix, text_batches, with_answers
 
 SIZE = 200
 BLOCK = 64
-#: A batch takes some 70 times its bytes while its suffixes are cut into runs.  By chance
-#: batches are up to a quarter larger than this; beyond 2 ** 20 bytes they take more.
-BATCH_BYTES = 800_000
+#: A batch takes some 60 times its bytes while its suffixes are cut into runs.  By chance
+#: batches are up to a quarter larger than this; beyond 2 ** 21 bytes they take more.
+BATCH_BYTES = 1_600_000
 RUNS = np.dtype([("digit", "<u8"), ("rest", "<u8"), ("state", "u1")])
 #: How runs with one digit compare: there is one, all are equal, or they differ.
 ONE, EQUAL, DIFFERENT = 0, 1, 2
@@ -76,7 +76,7 @@ class Suffixes:
         self.starts = at[firsts]
         del at, ends
         self.counts = np.diff(np.r_[firsts, n])
-        self.digits = least[self.starts]
+        self.digits = mix(least[self.starts])  # the least hashes are all low, and blocks of the key space go by height
         self.rests = self.hashes.of(self.starts, self.counts + size - 1)
 
 
