@@ -7,7 +7,8 @@ bits in one segment.  So the search looks up all segment values at radius 0, 1,
 as its k-th distance is covered by the radius.  Only open queries go on.
 
 A segment's index is dealt out by the leading bits of its values, so that a part
-holds about PART_SIZE codes; a query visits the parts within the radius.
+holds about PART_SIZE codes; a query visits the parts within the radius.  Where many
+codes share a segment, their part is split into blocks, and a query visits them all.
 
 Of rows with equal codes only the k + 1 lowest ids can appear in a result, so no
 more are indexed, and queries with equal codes are searched once.
@@ -110,6 +111,9 @@ def top_codes(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return F.shiftright(value, SEGMENT_BITS - part_bits)
 
     parts = index.withColumn("segment", F.explode(segments)).withColumn("part", part("code"))
+    sizes = parts.groupBy("segment", "part").count().select("segment", "part", (F.col("count") / (2 * PART_SIZE)).cast("int").alias("more_blocks"))
+    sizes = F.broadcast(stored(sizes))  # SEGMENTS * 2 ** SEGMENT_BITS rows at most
+    parts = parts.join(sizes, ["segment", "part"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("more_blocks") + 1)).drop("more_blocks")
     best = None
     still_open = queries.withColumn("bound", F.lit(BITS))
     for radius in range(SEGMENT_BITS + 1):
@@ -118,9 +122,13 @@ def top_codes(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             still_open.withColumn("segment", F.explode(segments))
             .withColumn("flip", F.explode(F.array(*(F.lit(f).cast("long") for f in leading))))
             .select("query", "bound", "segment", part("query").bitwiseXOR(F.col("flip")).alias("part"))
+            .join(sizes, ["segment", "part"])
+            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("more_blocks").cast("long"))))
+            .drop("more_blocks")
         )
 
-        found = parts.groupBy("segment", "part").cogroup(visits.groupBy("segment", "part")).applyInPandas(searcher(radius, k), FOUND)
+        keys = ["segment", "part", "block"]
+        found = parts.groupBy(*keys).cogroup(visits.groupBy(*keys)).applyInPandas(searcher(radius, k), FOUND)
         found = found if best is None else found.unionByName(best)
         by_distance = Window.partitionBy("query").orderBy("distance", "id")
         distinct = found.groupBy("query", "id").agg(F.min("distance").alias("distance"))

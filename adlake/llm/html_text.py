@@ -19,6 +19,7 @@ and cut-off markup is read as far as it goes.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -47,6 +48,8 @@ TITLE_CHARS = 200
 CONTAINERS = frozenset("body main article section div form header table tbody tr td ul ol dl figure blockquote".split()) | APART
 #: Elements that begin and end a block without holding others.
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd th pre address hr caption figcaption summary details html".split())
+#: Cells, rows and row groups end where the next one begins: what each one ends, and what it doesn't look beyond.
+ENDED_BY = {"td": ({"td"}, {"tr", "table"}), "tr": ({"td", "tr"}, {"tbody", "table"}), "tbody": ({"td", "tr", "tbody"}, {"table"})}
 MAIN_WORDS = frozenset("article main content post entry story body text".split())
 #: The share of the text that the article's container must hold.
 NEARLY_ALL = 0.98
@@ -103,17 +106,29 @@ class BlockReader(HTMLParser):
     def drop_side_parts(self) -> None:
         """Keeps the blocks whose side parts all frame the article, or every block if none would stay."""
         page_size = main_beside = 0
+        in_main = below_any([path for path, _, _ in self.blocks], self.main)
         for (path, text, linked), around in zip(self.blocks, self.around):
             size = max(0, len(text) - linked)
             page_size += size
             for part in around:
                 part.size += size
-            if not around and in_any(path, self.main):
+            if not around and in_main[path]:
                 main_beside += size
         frames = {part: part.frames_article(page_size, main_beside) for part in {part for around in self.around for part in around}}
         kept = [block for block, around in zip(self.blocks, self.around) if all(frames[part] for part in around)]
         self.blocks = kept or self.blocks
 
+    def end_cells(self, tag: str) -> None:
+        ended, stops = ENDED_BY[tag]
+        first = None
+        for i in reversed(range(len(self.open))):
+            if self.open[i][0] in stops:
+                break
+            if self.open[i][0] in ended:
+                first = i
+        if first is not None:
+            del self.open[first:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self.in_link = True
@@ -124,6 +139,8 @@ class BlockReader(HTMLParser):
             self.in_title = tag == "h1"
         elif tag in CONTAINERS:
             self.end_block()
+            if tag in ENDED_BY:
+                self.end_cells(tag)
             if tag == "body":  # also ends a head that was left open
                 self.open.clear()
             attributes = dict(attrs)
@@ -163,9 +180,17 @@ class BlockReader(HTMLParser):
             self.linked += len(data) if self.in_link else 0
 
 
-def in_any(path: str, tops: set[str]) -> bool:
-    steps = path.split("/")
-    return any("/".join(steps[:depth]) in tops for depth in range(2, len(steps) + 1))
+def below_any(paths: list[str], tops: set[str]) -> dict[str, bool]:
+    """Whether each path is one of ``tops`` or below one.  What is known of a path serves all below it."""
+    known = {"": False}
+    for path in paths:
+        new = []
+        while path not in known and path not in tops:
+            new.append(path)
+            path = path.rpartition("/")[0]
+        known.setdefault(path, True)
+        known.update(dict.fromkeys(new, known[path]))
+    return known
 
 
 def read_blocks(html: str | None) -> BlockReader:
@@ -198,18 +223,21 @@ def article_container(page: BlockReader) -> str | None:
     if not page.blocks:
         return None
     elements = {path for path in page.main if path.rsplit("/", 1)[1].split(".")[0] in ("main", "article")}
-    marked = [block for block in page.blocks if in_any(block[0], elements)]
+    in_elements = below_any([path for path, _, _ in page.blocks], elements)
+    marked = [block for block in page.blocks if in_elements[block[0]]]
     wanted = marked if 2 * unlinked(marked) > unlinked(page.blocks) else page.blocks
     steps = max(wanted, key=lambda block: unlinked([block]))[0].split("/")
     tops = ["/".join(steps[:depth]) for depth in range(1, len(steps) + 1)]
-    tops = [top for top in tops if holds(top, wanted, page.titles)]
+    # What a container holds its parent holds too, so the last one that holds the text can be bisected.
+    tops = tops[: bisect_left(tops, True, key=lambda top: not holds(top, wanted, page.titles))]
     return next((top for top in tops if top in page.main), tops[-1] if tops else "")
 
 
 def extract(html: str | None, winners: list[str]) -> str:
     """The blocks below the first winning path that holds the page's main text, in page order."""
     page = read_blocks(html)
-    wanted = [block for block in page.blocks if in_any(block[0], page.main)] or page.blocks
+    in_main = below_any([path for path, _, _ in page.blocks], page.main)
+    wanted = [block for block in page.blocks if in_main[block[0]]] or page.blocks
     top = next((w for w in winners if holds(w, wanted, page.titles)), None)
     if top is None:
         top = article_container(page) or ""

@@ -181,9 +181,10 @@ def near_duplicate_groups(
     coded = stored(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle).alias("code")))
     codes = stored(coded.groupBy("code").agg(F.min("id").alias("first_id")))
     reached = connected_components(stored(code_links(codes, max_bits))).withColumnRenamed("node", "code")
+    # Both tables are stored, so that Spark can split the join where one group or text has a large share.
     grouped = codes.join(reached, "code", "left").withColumn("component", F.coalesce("component", "code"))
-    firsts = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labelled = grouped.join(firsts, "component").select("code", "component_id")
+    firsts = stored(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")))
+    labelled = stored(grouped.join(firsts, "component").select("code", "component_id"))
     return coded.join(labelled, "code").select(F.col("id").alias(id_col), F.col("code").alias("fingerprint"), "component_id")
 
 

@@ -47,7 +47,7 @@ SCALE = 1_000_000_000
 TERMS_AT_ONCE = 2_000
 SOURCES_AT_ONCE = 1_000
 #: Characters of text whose chunks are counted together.
-CHARS_AT_ONCE = 12_000_000
+CHARS_AT_ONCE = 3_000_000
 #: Up to so many terms, those to be counted again are sent to every executor.
 TERMS_TO_ALL = 300_000
 

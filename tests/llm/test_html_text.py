@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import time
+
 from adlake.llm.html_text import extract, extract_text, host_of
 from tests.llm.texts import with_clashing_columns
 
@@ -75,3 +77,17 @@ def test_hosts(spark):
     urls = {"http://A.b/c": "a.b", "//u:p@h.x:8/": "h.x", "mailto:x@y.z": "", "": "", None: ""}
     rows = spark.createDataFrame([(url,) for url in urls], "url string").select("url", host_of("url").alias("host")).collect()
     assert {r.url: r.host for r in rows} == urls
+
+
+def test_cells_without_end_tags_and_deep_nesting():
+    """Made-up pages: HTML lets cells and rows end where the next one begins, and containers may lie very deep."""
+    rows = "".join(f"<tr><td>name {i}<td>value {i}" for i in range(10_000))
+    page = f"<body><article><h1>Figures</h1><table><tbody>{rows}</table><p>That is all.</p></article></body>"
+    began = time.process_time()
+    lines = extract(page, []).split("\n")
+    assert time.process_time() - began < 5  # some 0.3 seconds on an idle machine; nested cells took minutes
+    assert lines == ["Figures", *(f"{what} {i}" for i in range(10_000) for what in ("name", "value")), "That is all."]
+    inner = "<table><tr><td>a<table><tr><td>b<td>c</table>d<td>e</table>"
+    assert extract(f"<article>{inner}</article>", []).split() == list("abcde")
+    deep = "".join(f"<div>level {i}" for i in range(2_000))
+    assert extract(f"<article>{deep}</article>", []).count("\n") == 1_999
