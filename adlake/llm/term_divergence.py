@@ -107,7 +107,7 @@ def counted_again(plain: DataFrame, unsure: DataFrame, least: int) -> DataFrame:
         return pd.Series([[term.decode() for term in (terms if known is None else terms & known)] for terms in found], dtype=object)
 
     having = plain.select("lang", F.explode(F.pandas_udf(terms_of, "array<string>")("text")).alias("term"))
-    return having.join(unsure, ["lang", "term"]).groupBy("lang", "term").count().where(F.col("count") >= least).select("lang", "term")
+    return having.groupBy("lang", "term").count().where(F.col("count") >= least).join(unsure, ["lang", "term"]).select("lang", "term")
 
 
 def share(n: str, total: str) -> Column:
