@@ -6,6 +6,7 @@ Each function takes (spark, folder) and returns one row per input row.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,12 +105,27 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def similar_vectors(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def similar_codes(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k nearest rows, by the signs of their vectors, of every twentieth embedding."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return nearest_codes(vectors, F.col("vec_id") % 20 == 0, k, "vec_id", sign_code("embedding"))
 
 
+def similar_vectors(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k nearest rows of every embedding, by the signs of up to 64 numbers.
+
+    Only vectors of equal length are compared.  Those that are null or empty or hold a
+    null or NaN take no part.
+    """
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    vectors = vectors.where((F.size("embedding") > 0) & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)))
+    lengths = sorted(row[0] for row in vectors.select(F.size("embedding")).distinct().limit(65).collect())
+    if lengths and lengths[-1] > 64:
+        raise ValueError(f"a sign code has 64 bits, and there are vectors of {lengths[-1]} numbers")
+    found = [nearest_codes(vectors.where(F.size("embedding") == n), F.lit(True), k, "vec_id", sign_code("embedding")) for n in lengths or [1]]
+    return reduce(DataFrame.unionByName, found).select(F.col("query_id").alias("vec_id"), "rank", "neighbour_id", "distance")
+
+
 def nearest_embeddings(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k rows with the largest inner product, as far as found, for every twentieth embedding."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
