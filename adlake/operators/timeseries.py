@@ -8,13 +8,14 @@ ending today" is a range frame over days, not a count of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlake.functions.calendar import week_start
 from adlake.functions.classify import campaign_objective
-from adlake.functions.ratios import safe_ratio, units_to_money
+from adlake.functions.ratios import money_units, safe_ratio, units_to_money
 from adlake.operators.rollups import from_units, unit_sums
+from adlake.operators.star import dim_campaign
 
 
 def daily_series(unified: DataFrame, by: list[str], measures: list[str]) -> DataFrame:
@@ -154,3 +155,60 @@ def monthly_platform_spend_share(unified: DataFrame) -> DataFrame:
         safe_ratio(units_to_money("spend"), "conversions").alias("cpa"),
         safe_ratio("spend", month_total).alias("spend_pct_of_month"),
     )
+
+
+# ---------------------------------------------------------------- causes of a change in CPA
+
+
+def cpa_change_causes(unified: DataFrame) -> DataFrame:
+    """Each month's change in cost per conversion, split into shifted budget and changed rates.
+
+    The split is made between platforms, objectives and campaigns.  ``expected`` are
+    the conversions that this month's budget would have brought at last month's rates;
+    a unit without spend last month counts with its actual conversions.
+    """
+    month = F.trunc("ad_date", "month").alias("month")
+    sums = [F.coalesce(F.sum(money_units("spend")), F.lit(0)).alias("spend"), F.coalesce(F.sum("conversions"), F.lit(0)).alias("conversions")]
+    monthly = unified.where("ad_date is not null").groupBy("platform", "campaign_id", month).agg(*sums)
+    objectives = dim_campaign(unified).select(F.col("platform").alias("p"), F.col("campaign_id").alias("c"), "campaign_objective")
+    monthly = monthly.join(objectives, (F.col("platform") == F.col("p")) & F.col("campaign_id").eqNullSafe(F.col("c")))
+    nothing = F.lit(None).cast("string")
+    units = {"platform": ("platform", nothing), "objective": ("campaign_objective", nothing), "campaign": ("platform", "campaign_id")}
+    named = F.array(*(F.struct(F.lit(level).alias("level"), F.struct(F.col(a).alias("a"), (F.col(b) if isinstance(b, str) else b).alias("b")).alias("unit")) for level, (a, b) in units.items()))
+    per_unit = monthly.select("month", "spend", "conversions", F.inline(named)).groupBy("level", "unit", "month").agg(
+        F.sum("spend").alias("spend"), F.sum("conversions").alias("conversions")
+    )
+
+    def previous(column: str, by: list[str]) -> Column:
+        months = Window.partitionBy(*by).orderBy("month")
+        return F.when(F.lag("month").over(months) == F.add_months("month", -1), F.lag(column).over(months))
+
+    by_unit = ["level", "unit"]
+    rates = per_unit.withColumn("old_spend", previous("spend", by_unit)).withColumn("old_conversions", previous("conversions", by_unit))
+    at_old_rate = F.when(F.col("old_spend") > 0, F.col("spend") * F.col("old_conversions") / F.col("old_spend")).otherwise(F.col("conversions"))
+    totals = rates.groupBy("level", "month").agg(
+        units_to_money(F.sum("spend")).alias("spend"), F.sum("conversions").alias("conversions"), F.sum(at_old_rate).alias("expected")
+    )
+    cpa = totals.withColumn("cpa", safe_ratio("spend", "conversions")).withColumn("at_old_rates", safe_ratio("spend", "expected"))
+    cpa = cpa.withColumn("previous_cpa", previous("cpa", ["level"]))
+    mix = F.col("at_old_rates") - F.col("previous_cpa")
+    rate = F.when(F.col("previous_cpa").isNotNull(), F.col("cpa") - F.col("at_old_rates"))
+    effects = [F.round(effect, 4).cast("decimal(38,4)").alias(name) for name, effect in (("mix_effect", mix), ("rate_effect", rate))]
+    return cpa.select("level", "month", "cpa", "previous_cpa", *effects)
+
+
+# ---------------------------------------------------------------- gaps in delivery
+
+
+def silences(deliveries: DataFrame, hours: int = 36) -> DataFrame:
+    """Per platform, the times without a delivery for more than ``hours``.
+
+    ``deliveries`` holds first and last load times (platform, first, last) of any
+    stretches without a long gap.  A silence that lasts has no ``resumed_at``; the
+    present is the latest load of any platform.
+    """
+    times = deliveries.select("platform", F.explode(F.array("first", "last")).alias("silent_from")).distinct()
+    now = deliveries.select(F.max("last")).scalar()
+    resumed = F.lead("silent_from").over(Window.partitionBy("platform").orderBy("silent_from"))
+    gaps = times.withColumn("resumed_at", resumed).withColumn("until", F.coalesce("resumed_at", now))
+    return gaps.where(F.col("silent_from") + F.expr(f"INTERVAL {hours} HOURS") < F.col("until")).drop("until")

@@ -73,24 +73,31 @@ def merge_latest(
     keys: Sequence[str],
     order_col: str = "loaded_at",
     part_col: str = PARTITION_COLUMN,
+    pick: Callable[[DataFrame, Sequence[str], str], DataFrame] = latest_per_grain,
+    also: Callable[[int, DataFrame | None, DataFrame], None] | None = None,
 ) -> None:
     """Upserts ``updates`` into the table at ``path``: per key, the greatest order_col wins.
 
     ``updates`` must carry ``part_col``, a text; rows of one key must always map
-    to the same part.
+    to the same part.  ``also(merge, before, now)`` may store what follows from the
+    touched parts' rows, under the number of the merge; it becomes current with them.
     """
     touched = [row[0] for row in updates.select(part_col).distinct().collect()]  # bounded by the calendar or the buckets
     if not touched:
         return
     last, parts = current_parts(spark, path)
-    rows = updates
+    rows, before = updates, None
     if stored := {part: parts[part] for part in touched if part in parts}:
-        rows = rows.unionByName(read_merged(spark, path, stored, part_col).select(*updates.columns))
+        before = read_merged(spark, path, stored, part_col).select(*updates.columns)
+        rows = rows.unionByName(before)
     in_slot_1 = F.col(part_col).isin([part for part, slot in stored.items() if slot == 0])
-    merged = latest_per_grain(rows, tuple(keys), order_col).withColumn("slot", in_slot_1.cast("int"))
+    merged = pick(rows, tuple(keys), order_col).withColumn("slot", in_slot_1.cast("int"))
     writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")  # replaces the slots written to
     writer.partitionBy(part_col, "slot").parquet(f"{path}/data")
-    parts |= {part: 1 - stored.get(part, 1) for part in touched}
+    written = {part: 1 - stored.get(part, 1) for part in touched}
+    if also:
+        also(last + 1, before, read_merged(spark, path, written, part_col))
+    parts |= written
     current = spark.createDataFrame([(part, slot, last + 1) for part, slot in sorted(parts.items())], CURRENT)
     current.coalesce(1).write.mode("overwrite").parquet(f"{path}/current/half={(last + 1) % 2}")
 
@@ -146,10 +153,11 @@ def merge_new_loads(
     progress_path: str,
     period: str = "quarter",
     together: bool = False,
+    **how: Callable,
 ) -> DataFrame:
     """Merges the loading periods not merged yet into the table at ``path``, by grain, and returns the table.
 
-    ``to_stored`` turns unified rows into the table's.  Periods are merged one by
+    ``to_stored`` turns unified rows into the table's; ``how`` goes to merge_latest.  Periods are merged one by
     one, or ``together``.  After each merge its row counts per feed are noted.  A
     later run skips periods with the same counts, and merges a period again if any
     feed has gained rows in it; without new rows nothing is written.
@@ -164,7 +172,7 @@ def merge_new_loads(
         for load in batch[1:]:
             within = within | load.within()
         rows = unified_from_raw({platform: raw.where(within) for platform, raw in raw_feeds.items()}, keep=("loaded_at",))
-        merge_latest(spark, to_stored(rows), path, GRAIN)
+        merge_latest(spark, to_stored(rows), path, GRAIN, **how)
         notes = [(period, load.start, load.n_rows, load.last_loaded_at) for load in batch]
         spark.createDataFrame(notes, PROGRESS).coalesce(1).write.mode("append").parquet(progress_path)
     schema = to_stored(unified_from_raw(raw_feeds, keep=("loaded_at",))).schema

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.functions.frames import union_all
-from adlake.operators import approx, audits, budget, quality, restatements, rollups, star, timeseries
+from adlake.operators import approx, audits, budget, campaigns, quality, restatements, rollups, star, timeseries
 from adlake.operators.staging import stage, unified_from_raw
-from adlake.plans import incremental, marts
+from adlake.plans import incremental, live_rollups, marts
 from adlake.plans.folders import job_dir, state_dir
 from adlake.sources import csv_files, csv_lines
 from adlake.session import shared_dir
@@ -458,3 +458,52 @@ def dim_campaign_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reported_vs_final_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return restatements.reported_and_final_kpis(unified(spark, base_dir, keep=("loaded_at",)))
+
+
+# ---------------------------------------------------------------- campaigns over time
+
+
+def fact_with_campaign_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return campaigns.with_campaign_version(unified(spark, base_dir, keep=("loaded_at",)))
+
+
+def refresh_rollups_by_load(spark: SparkSession, base_dir: str, period: str = "month") -> DataFrame:
+    """Merges new loads into the stored daily and campaign rollups and returns them."""
+    run = state_dir(spark, "live_rollups", base_dir, FEED_TABLES)
+    return live_rollups.refresh_rollups(spark, read_feeds(spark, base_dir), f"{run}/table", f"{run}/progress", period)
+
+
+def campaign_mart_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Campaigns that the latest month's loads added or changed in the mart.
+
+    Both versions are stored, each in place of the one before, so only two are kept.
+    """
+    root = job_dir(spark, "campaign_versions", base_dir)
+    loaded = unified(spark, base_dir, keep=("loaded_at",))
+    this_month = loaded.select(F.trunc(F.to_date(F.max("loaded_at")), "month")).scalar()
+    versions = {"before": loaded.where(F.to_date("loaded_at") < this_month), "now": loaded}
+    write_tables(spark, {name: campaigns.campaign_version(rows) for name, rows in versions.items()}, root)
+    return campaigns.campaign_changes(spark.read.parquet(f"{root}/before"), spark.read.parquet(f"{root}/now"))
+
+
+def match_campaigns_across_platforms(spark: SparkSession, base_dir: str) -> DataFrame:
+    return campaigns.matching_campaigns(unified(spark, base_dir))
+
+
+def cpa_change_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeseries.cpa_change_causes(unified(spark, base_dir))
+
+
+def campaign_spend_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return campaigns.campaign_spend_levels(unified(spark, base_dir))
+
+
+def active_ad_groups_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores a summary per platform and month, and answers every range of months from those."""
+    path = f"{job_dir(spark, 'active_ad_groups', base_dir)}/sketches"
+    write_table(approx.monthly_ad_group_sketches(unified(spark, base_dir)), path)
+    return approx.active_ad_groups_by_period(spark.read.parquet(path))
+
+
+def silent_platforms(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _stream_feeds(spark, base_dir, streaming.silent_platforms)

@@ -18,6 +18,7 @@ from adlake.functions.frames import union_all
 from adlake.operators import rollups
 from adlake.operators.restatements import CURRENT_COLUMNS
 from adlake.operators.staging import unified_from_raw
+from adlake.operators.timeseries import silences
 from adlake.plans.incremental import PARTITION_COLUMN, bucket_of, merge_latest, month_of, read_merged
 from adlake.sources import csv_lines
 from adlake.sources.feeds import FEEDS, GRAIN
@@ -77,6 +78,22 @@ def stream_check_counts(spark: SparkSession, streams: Mapping[str, DataFrame], t
     return spark.read.parquet(table)
 
 
+def silent_platforms(spark: SparkSession, streams: Mapping[str, DataFrame], table: str, checkpoint: str, hours: int = 36) -> DataFrame:
+    """Alerts for platforms that deliver nothing for more than ``hours``, with the time each resumed.
+
+    The state is the first and last load time per platform and hour.  The alerts are
+    written anew with every batch, so a silence is reported while it lasts.
+    """
+    loads = unified_from_raw(streams, keep=("loaded_at",)).where("loaded_at is not null")
+    hourly = loads.groupBy("platform", F.date_trunc("hour", "loaded_at").alias("hour")).agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        silences(batch, hours).write.mode("overwrite").parquet(table)
+
+    run_to_completion(hourly, checkpoint, alert, output_mode="complete")
+    return spark.read.parquet(table)
+
+
 def stream_upsert_restatements(spark: SparkSession, streams: Mapping[str, DataFrame], table: str, checkpoint: str) -> DataFrame:
     """Current version of every report row, merged batch by batch (latest loaded_at wins)."""
     rows = unified_from_raw(streams, keep=("loaded_at",)).withColumn(PARTITION_COLUMN, month_of("ad_date"))
