@@ -174,6 +174,22 @@ def code_links(codes: DataFrame, max_bits: int) -> DataFrame:
     return meeting.groupBy("segment", "bucket", "i", "j").applyInPandas(links, "a long, b long")
 
 
+def lowest_ids(grouped: DataFrame) -> DataFrame:
+    """Per ``code``: ``component_id``, the lowest ``first_id`` of its component.
+
+    The codes of a large component are dealt to several tasks, and its lowest id goes to each.
+    """
+    blocks = F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks")
+    firsts = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"), blocks)
+    # Sent to all: one row for at least BLOCK_SIZE codes.
+    large = F.broadcast(firsts.where("blocks > 1").select("component", "blocks"))
+    block = F.pmod(F.xxhash64("code"), F.coalesce("blocks", F.lit(1)))
+    dealt = grouped.join(large, "component", "left").select("code", "component", block.alias("block"))
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    firsts = firsts.select("component", "component_id", every_block.alias("block"))
+    return dealt.join(firsts, ["component", "block"]).select("code", "component_id")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -182,8 +198,7 @@ def near_duplicate_groups(
     codes = stored(coded.groupBy("code").agg(F.min("id").alias("first_id")))
     reached = connected_components(stored(code_links(codes, max_bits))).withColumnRenamed("node", "code")
     grouped = codes.join(reached, "code", "left").withColumn("component", F.coalesce("component", "code"))
-    firsts = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labelled = grouped.join(firsts, "component").select("code", "component_id")
+    labelled = lowest_ids(grouped)
     return coded.join(labelled, "code").select(F.col("id").alias(id_col), F.col("code").alias("fingerprint"), "component_id")
 
 

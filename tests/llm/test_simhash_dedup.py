@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from adlake.llm import simhash_dedup
 from adlake.llm.simhash_dedup import drop_near_duplicates, link_codes, near_duplicate_groups, simhash
 from tests.llm.texts import documents, prose, with_clashing_columns
 
@@ -57,6 +58,15 @@ def test_groups_of_documents(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_large_groups_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(simhash_dedup, "BLOCK_SIZE", 5)
+    texts = [f"{prose(1, 400)} end{i}" for i in range(40)] + [prose(i, 400) for i in range(2, 12)]
+    rows = sorted(near_duplicate_groups(documents(spark, texts)).collect(), key=lambda r: r.doc_id)
+    wanted = groups_by_brute_force([simhash(text) for text in texts], 4)
+    assert wanted.count(0) > 10
+    assert [r.component_id for r in rows] == wanted
+
+
 def test_documents_without_an_id_or_with_a_shared_one(spark):
     rows = [(None, prose(1)), (5, prose(2)), (5, prose(2)), (None, prose(2)), (7, prose(3))]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
