@@ -34,6 +34,8 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces credentials in the texts; every document stays."""
     redacted = redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
