@@ -42,3 +42,10 @@ def test_an_empty_corpus_stays_empty(spark, tmp_path):
         stage(spark, docs, "").write.parquet(str(tmp_path / str(number)))
         docs = spark.read.parquet(str(tmp_path / str(number)))
     assert docs.count() == 0
+
+
+def test_secrets_are_hidden_without_a_column_of_lengths(spark):
+    docs = documents(spark, ["made up: token = 0123456789abcdef", None]).drop("n_chars")
+    hidden = corpus_pipeline.hide_secrets(spark, docs, "")
+    assert hidden.columns == docs.columns
+    assert {r.text for r in hidden.collect()} == {"made up: [SECRET]", None}
