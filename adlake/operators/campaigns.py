@@ -95,9 +95,9 @@ def similar_names(names: DataFrame) -> DataFrame:
     every match, at most k places away from its own.  So only names that share a piece
     near the same place are compared.
     """
-    sized = names.withColumn("length", F.length("name")).withColumn("k", F.expr(f"length div {TOLERANCE}"))
+    sized = names.withColumn("length", F.length("name")).withColumn("k", F.expr(f"cast(length div {TOLERANCE} as int)"))
     at = lambda i: F.floor(i * F.col("length") / (F.col("k") + 1)).cast("int")
-    numbers = F.sequence(F.lit(0), F.col("k").cast("int"))
+    numbers = F.sequence(F.lit(0), F.col("k"))
     piece = lambda i: F.struct(at(i).alias("at"), F.substring(F.col("name"), at(i) + 1, at(i + 1) - at(i)).alias("piece"))
     longer = sized.where("k > 0").select("name", "length", "k", F.inline(F.transform(numbers, piece)))
     # Pieces have TOLERANCE / 2 to TOLERANCE characters, whatever the name's length.
@@ -110,8 +110,10 @@ def similar_names(names: DataFrame) -> DataFrame:
         .withColumn("piece", F.substring(F.col("other"), F.col("own_at") + 1, F.col("size")))
     )
     near = (F.col("own_length") <= F.col("length")) & (F.col("length") - F.col("own_length") <= F.col("k")) & (F.abs(F.col("at") - F.col("own_at")) <= F.col("k"))
-    pairs = longer.join(shorter, "piece").where(near & (F.col("name") != F.col("other"))).select("name", "other", "k").distinct()
-    found = pairs.withColumn("distance", F.levenshtein("name", "other")).where(F.col("distance") <= F.col("k")).select("name", "other", "distance")
+    # The distance is taken where a pair meets, so that only matches are shuffled again.
+    pairs = longer.join(shorter, "piece").where(near & (F.col("name") != F.col("other")))
+    distance = F.expr("levenshtein(name, other, k)")  # -1 beyond k
+    found = pairs.withColumn("distance", distance).where("distance >= 0").select("name", "other", "distance")
     return found.union(found.select("other", "name", "distance")).distinct()
 
 

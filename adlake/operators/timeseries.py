@@ -185,7 +185,7 @@ def cpa_change_causes(unified: DataFrame) -> DataFrame:
 
     by_unit = ["level", "unit"]
     rates = per_unit.withColumn("old_spend", previous("spend", by_unit)).withColumn("old_conversions", previous("conversions", by_unit))
-    at_old_rate = F.when(F.col("old_spend") > 0, F.col("spend") * F.col("old_conversions") / F.col("old_spend")).otherwise(F.col("conversions"))
+    at_old_rate = F.when(F.col("old_spend") > 0, F.col("spend").cast("double") * F.col("old_conversions") / F.col("old_spend")).otherwise(F.col("conversions"))
     totals = rates.groupBy("level", "month").agg(
         units_to_money(F.sum("spend")).alias("spend"), F.sum("conversions").alias("conversions"), F.sum(at_old_rate).alias("expected")
     )
