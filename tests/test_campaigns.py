@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adlake.operators import campaigns, star
 from adlake.operators.staging import unified_from_raw
-from adlake.operators.timeseries import silences
+from adlake.operators.timeseries import cpa_change_causes, silences
 from adlake.plans import jobs
 from adlake.sources.feeds import FEEDS, read_feeds
 from tests.compare import assert_same_rows, close
@@ -194,6 +194,17 @@ def test_causes_of_cpa_changes(spark, base, rows):
     assert seen == got.keys()
 
 
+def test_causes_of_cpa_changes_on_very_large_totals(spark):
+    """Invented totals whose product exceeds a 64-bit number."""
+    first, last = list(FACEBOOK_ROWS[0]), list(FACEBOOK_ROWS[0])
+    first[0], first[7], first[8] = dt.date(2024, 2, 2), Decimal("10000000000.00"), 1_000_000_000
+    last[7], last[8] = Decimal("20000000000.00"), 1_000_000_000
+    made = feeds(spark, facebook=[tuple(first), tuple(last)], google=[], tiktok=[])
+    got = {(r.level, r.month.month): (r.cpa, r.mix_effect, r.rate_effect) for r in cpa_change_causes(unified_from_raw(made)).collect()}
+    for level in ("platform", "objective", "campaign"):
+        assert got[level, 2] == (10.0, None, None) and got[level, 3] == (20.0, 0, 10)
+
+
 def levels_by_hand(spend: list[int]) -> list[tuple[int, int]]:
     def deviations(part):
         return sum((x - Fraction(sum(part), len(part))) ** 2 for x in part)
