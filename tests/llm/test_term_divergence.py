@@ -60,5 +60,19 @@ def test_divergence_equals_a_direct_computation(spark, monkeypatch):
     assert {tuple(r) for r in source_divergence(docs, least=8, top=10).collect()} == want
 
 
+def test_terms_are_never_sent_to_all(spark, monkeypatch):
+    """However small their files are: only tables counted as small may be."""
+    joined = []
+    real = term_divergence.source_distances
+    monkeypatch.setattr(term_divergence, "source_distances", lambda shares, groups: joined.append(shares) or real(shares, groups))
+    docs = spark.createDataFrame(made_up_rows(), DOCUMENTS)
+    for most, join in ((50_000, "BroadcastHashJoin"), (0, "SortMergeJoin")):  # with the confirmed terms, and with the groups
+        monkeypatch.setattr(term_divergence, "ROWS_TO_ALL", most)
+        source_divergence(docs, least=8, top=10)
+        plan = joined.pop()._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("Join [") == plan.count(f"{join} [") == 2, plan
+        assert "BuildLeft" not in plan
+
+
 def test_no_documents(spark):
     assert source_divergence(spark.createDataFrame([], DOCUMENTS)).collect() == []
