@@ -58,6 +58,26 @@ def test_keys_in_many_repositories_of_one_owner_are_examples(spark):
     assert [len(r.spans) for r in rows] == [0] * 40 + [1] * 2
 
 
+def test_keys_count_and_show_inside_certain_spans_too(spark):
+    # An example that most repositories assign, one key assigned and used, and a key that goes on after an access id.
+    texts = [f"token={KEY}"] * 3 + [f"see {KEY}", f"secret: {KEY[::-1]}", f"use {KEY[::-1]}", f"{ACCESS}/{KEY[5:]}"]
+    docs = documents(spark, texts, ["a", "b", "c", "d", "a", "b", "a"])
+    rows = {r.doc_id: r for r in scan_secrets(docs).withColumn("found", listed("spans")).collect()}
+    found = {i: r.found for i, r in rows.items()}
+    end = len(ACCESS) + 1 + len(KEY) - 5
+    assert found == {
+        **{i: f"assign:0:{6 + len(KEY)}" for i in range(3)},
+        3: "",
+        4: f"assign:0:{8 + len(KEY)},key:8:{8 + len(KEY)}",
+        5: f"key:4:{4 + len(KEY)}",
+        6: f"access:0:{len(ACCESS)},key:0:{end}",
+    }
+    assert {(s.n_repositories, s.n_owners) for i in range(3) for s in rows[i].spans} == {(4, 4)}
+    assert {(s.n_repositories, s.n_owners) for i in (4, 5) for s in rows[i].spans} == {(2, 2)}
+    texts = {r.doc_id: r.text for r in redact_secrets(docs).collect()}
+    assert (texts[3], texts[6]) == (f"see {KEY}", "[SECRET]")
+
+
 def test_urls_and_paths_are_no_keys(spark):
     plain = [
         "see https://example.com/Docs/Guide2024/getting-started",
