@@ -25,7 +25,7 @@ from adlake.functions.frames import union_all
 from adlake.operators.restatements import latest_per_grain
 from adlake.operators.staging import unified_from_raw
 from adlake.operators.star import FACT_COLUMNS, fct_ad_performance
-from adlake.sources.feeds import GRAIN
+from adlake.sources.feeds import GRAIN, UNIFIED_TYPES
 from adlake.sources.sinks import table_exists
 
 PARTITION_COLUMN = "ad_month"
@@ -93,6 +93,7 @@ def merge_latest(
     in_slot_1 = F.col(part_col).isin([part for part, slot in stored.items() if slot == 0])
     merged = pick(rows, tuple(keys), order_col).withColumn("slot", in_slot_1.cast("int"))
     writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")  # replaces the slots written to
+    writer = writer.option("compression", "zstd")  # hexadecimal keys take half the space
     writer.partitionBy(part_col, "slot").parquet(f"{path}/data")
     written = {part: 1 - stored.get(part, 1) for part in touched}
     if also:
@@ -196,6 +197,17 @@ def fact_updates(unified_loaded: DataFrame) -> DataFrame:
     return fct_ad_performance(with_month(unified_loaded), carry=FACT_TABLE_EXTRAS)
 
 
+def latest_facts(fact_rows: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """The latest fact row per key.
+
+    Only reported columns are shuffled: surrogate keys and ratios are more than half of
+    a fact row, and follow from the others.
+    """
+    reported = [c for c in fact_rows.columns if c in UNIFIED_TYPES or c in FACT_TABLE_EXTRAS]
+    latest = latest_per_grain(fact_rows.select(*reported), tuple(keys), order_col)
+    return fct_ad_performance(latest, carry=FACT_TABLE_EXTRAS)
+
+
 def incremental_fact_upsert(
     spark: SparkSession,
     raw_feeds: dict[str, DataFrame],
@@ -204,4 +216,4 @@ def incremental_fact_upsert(
     period: str = "quarter",
 ) -> DataFrame:
     """Merges the feeds into the stored fact one loading period at a time."""
-    return merge_new_loads(spark, raw_feeds, fact_updates, fact_path, progress_path, period).select(*FACT_COLUMNS)
+    return merge_new_loads(spark, raw_feeds, fact_updates, fact_path, progress_path, period, pick=latest_facts).select(*FACT_COLUMNS)
