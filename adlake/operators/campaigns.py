@@ -81,6 +81,8 @@ def campaign_changes(before: DataFrame, now: DataFrame) -> DataFrame:
 
 #: Names match if their edit distance is at most a tenth of the longer one's length.
 TOLERANCE = 10
+#: From this length on, a piece can have moved to so many places that names are compared by their length alone.
+LONG = 100
 
 
 def comparable_name(name: Column) -> Column:
@@ -91,32 +93,49 @@ def comparable_name(name: Column) -> Column:
 def similar_names(names: DataFrame) -> DataFrame:
     """(name, other, distance) of all different names within the tolerance; ``names`` are distinct.
 
-    A name with k edits allowed is cut into k + 1 pieces.  One of them is left whole in
-    every match, at most k places away from its own.  So only names that share a piece
-    near the same place are compared.
+    The distance is taken where a pair meets, so that only matches are shuffled again.
     """
-    sized = names.withColumn("length", F.length("name")).withColumn("k", F.expr(f"cast(length div {TOLERANCE} as int)"))
-    at = lambda i: F.floor(i * F.col("length") / (F.col("k") + 1)).cast("int")
-    numbers = F.sequence(F.lit(0), F.col("k"))
-    piece = lambda i: F.struct(at(i).alias("at"), F.substring(F.col("name"), at(i) + 1, at(i + 1) - at(i)).alias("piece"))
-    longer = sized.where("k > 0").select("name", "length", "k", F.inline(F.transform(numbers, piece)))
-    # Pieces have TOLERANCE / 2 to TOLERANCE characters, whatever the name's length.
-    sizes = F.explode(F.sequence(F.lit(TOLERANCE // 2), F.lit(TOLERANCE)))
-    starts = F.sequence(F.lit(0), F.col("own_length") - F.col("size"))
-    shorter = (
-        sized.select(F.col("name").alias("other"), F.col("length").alias("own_length"), sizes.alias("size"))
-        .where("own_length >= size")
-        .withColumn("own_at", F.explode(starts))
-        .withColumn("piece", F.substring(F.col("other"), F.col("own_at") + 1, F.col("size")))
-    )
-    near = (F.col("own_length") <= F.col("length")) & (F.col("length") - F.col("own_length") <= F.col("k")) & (F.abs(F.col("at") - F.col("own_at")) <= F.col("k"))
-    # The distance is taken where a pair meets, so that only matches are shuffled again.
-    pairs = longer.join(shorter, "piece").where(near & (F.col("name") != F.col("other")))
+    sized = names.select("name", F.length("name").alias("length"))
+    pairs = names_sharing_a_piece(sized).union(long_names_of_like_length(sized)).where("name <> other")
     distance = F.expr("levenshtein(name, other, k)")  # -1 beyond k
     found = pairs.withColumn("distance", distance).where("distance >= 0").select("name", "other", "distance")
     return found.union(found.select("other", "name", "distance")).distinct()
 
 
+def names_sharing_a_piece(sized: DataFrame) -> DataFrame:
+    """(name, other, k) of names below ``LONG``, and names no longer than those, that may be k edits apart.
+
+    A name with k edits allowed is cut into k + 1 pieces, one of which every match has
+    whole.  Take the first piece i for which that holds with at most i edits before it and
+    k - i after it: these bound how far it has moved.  So another name is cut only at those
+    few places, for each length that a longer match can have.
+    """
+    k = F.expr(f"cast(length div {TOLERANCE} as int)").alias("k")
+    parts = F.expr("explode(sequence(0, k))").alias("part")
+    start = F.expr("cast(part * length div (k + 1) as int)").alias("start")
+    size = F.expr("cast((part + 1) * length div (k + 1) - part * length div (k + 1) as int)").alias("size")
+    cut = lambda rows: rows.where(f"length >= {TOLERANCE} and length < {LONG}").select("*", k).select("*", parts).select("*", start, size)
+    longer = cut(sized).select("name", "k", "length", "part", F.expr("substring(name, start + 1, size)").alias("piece"))
+    lengths = F.expr(f"explode(sequence(own_length, cast(own_length * {TOLERANCE} div {TOLERANCE - 1} as int)))").alias("length")
+    moved = F.expr("explode(sequence(greatest(-part, own_length - length - k + part), least(part, own_length - length + k - part)))").alias("moved")
+    shorter = (
+        cut(sized.select(F.col("name").alias("other"), F.col("length").alias("own_length")).select("*", lengths))
+        .select("*", moved)
+        .where("start + moved >= 0 and start + moved + size <= own_length")
+        .select("other", "length", "part", F.expr("substring(other, start + moved + 1, size)").alias("piece"))
+    )
+    return longer.join(shorter, ["length", "part", "piece"]).select("name", "other", "k")
+
+
+def long_names_of_like_length(sized: DataFrame) -> DataFrame:
+    """(name, other, k) of names from ``LONG`` on, and names up to k characters shorter."""
+    k = F.expr(f"cast(length div {TOLERANCE} as int)").alias("k")
+    near = F.expr("explode(sequence((length - k) div 10, length div 10))").alias("tens")
+    longer = sized.where(f"length >= {LONG}").select("*", k).select("*", near)
+    others = sized.select(F.col("name").alias("other"), F.col("length").alias("own_length"), F.expr("length div 10").alias("tens"))
+    return longer.join(others, "tens").where("own_length between length - k and length").select("name", "other", "k")
+
+
 def matching_campaigns(unified: DataFrame) -> DataFrame:
     """For each campaign and other platform, the campaign there with the nearest name within the tolerance."""
     named = dim_campaign(unified).dropna(subset=["campaign_id", "campaign_name"]).select(*CAMPAIGN, "campaign_name")

@@ -146,6 +146,17 @@ def test_similar_names_equal_a_comparison_of_all(spark):
     assert {tuple(r) for r in got.collect()} == want and len(want) > 100
 
 
+def test_long_names_meet_once(spark):
+    """Invented names of about 300 characters and few words, so that their pieces recur at many places."""
+    draw = random.Random(4)
+    names = {" ".join(draw.choices(["all", "men", "mobile", "uk"], k=70))[: draw.randint(270, 330)] for _ in range(30)} | {"mobile uk all men"}
+    sized = spark.createDataFrame([(n, len(n)) for n in names], "name string, length int")
+    assert campaigns.names_sharing_a_piece(sized).where("length(name) > 100").isEmpty()
+    met = [(r.name, r.other) for r in campaigns.long_names_of_like_length(sized).collect()]
+    want = {(a, b) for a in names for b in names if len(a) > 100 and 0 <= len(a) - len(b) <= len(a) // 10}
+    assert len(met) == len(want) and set(met) == want
+
+
 def test_matching_campaigns(spark):
     """Invented campaigns: the match ignores case and separators, and ties go to the smallest id."""
     name = lambda row, campaign, text: (row[0], campaign, text, *row[3:])
