@@ -14,6 +14,7 @@ from adlake.plans import jobs
 from adlake.plans.folders import job_dir
 from adlake.plans.marts import MART_DATABASE, MART_NAMES, build_layers, open_named_marts, publish_named_marts
 from adlake.sources.feeds import FEEDS, read_feeds
+from adlake.sources.sinks import read_csv_export
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 from tests.fixtures import FACEBOOK_ROWS, feeds
@@ -45,6 +46,19 @@ def test_a_second_rebuild_replaces_the_first(spark, tmp_path):
         assert stored.count() == len(rows) + 3
 
 
+def test_an_export_stores_only_its_csv_folders(spark, tmp_path):
+    for f in FEEDS:
+        feeds(spark)[f.platform].write.parquet(f"{tmp_path}/{f.table}.parquet")
+    report = {r["mart"]: r["rows_written"] for r in jobs.export_marts_csv(spark, str(tmp_path)).collect()}
+    out = job_dir(spark, "exports", str(tmp_path)).removeprefix("file:")
+    assert os.listdir(out) == ["csv"] and set(os.listdir(f"{out}/csv")) == set(MART_NAMES)
+    layers = build_layers(read_feeds(spark, str(tmp_path)))
+    for name in MART_NAMES:
+        stored = read_csv_export(spark, f"{out}/csv/{name}", layers[name].schema)
+        assert report[name] == stored.count()
+        assert_same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in layers[name].collect()], stored.columns)
+
+
 def test_marts_are_found_by_name(spark, base):
     described = {(r["mart"], r["column_name"]): r for r in jobs.publish_named_marts(spark, base).collect()}
     assert {mart for mart, _ in described} == set(MART_NAMES)
